@@ -1,0 +1,39 @@
+"""The prepared inputs that many jobs start from."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roadcast.plans import accidents, road_map, slots, weather
+from roadcast.plans.weather import VARIABLES
+from roadcast.sources.tables import read_table
+
+
+def read_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the accidents with typed dates and times."""
+    return accidents.typed_accidents(read_table(spark, data_dir, "accidents"))
+
+
+def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the raw weather lines."""
+    return read_table(spark, data_dir, "weather_readings")
+
+
+def read_series(spark: SparkSession, data_dir: str, columns: Sequence[str] = VARIABLES) -> DataFrame:
+    """Read each station's clean weather series, numbered in time order."""
+    return weather.numbered_series(read_readings(spark, data_dir), columns)
+
+
+def read_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read all training slots with typed times."""
+    return slots.typed_slots(read_table(spark, data_dir, "training_slots"))
+
+
+def read_usable_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the training slots that the accident model can use, numbered per station."""
+    return slots.usable_slots(read_slots(spark, data_dir))
+
+
+def read_road_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the valid features of the saved road map."""
+    return road_map.typed_roads(read_table(spark, data_dir, "road_features"))
