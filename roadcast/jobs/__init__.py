@@ -2,5 +2,6 @@
 
 Every job takes a Spark session and the folder of its input, and returns its result as a DataFrame.
 Jobs that store something take `output_dir` and write named tables inside it. Without one they write
-to shared scratch space that lasts as long as the application.
+to shared scratch space that lasts as long as the application. Jobs that apply a stored model look
+for it in `model_dir`, or else in the data folder.
 """

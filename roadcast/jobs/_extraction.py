@@ -25,12 +25,14 @@ _LEDGER = "station_id bigint, page_date date, page_id bigint, body_rows int, obs
 class Extraction:
     """An output folder of the page extraction.
 
-    `lines/batch=N/station_id=S/` holds the weather files, and `days/batch=N/` the ledger of the days
-    in them. A batch counts once its ledger is complete. A restart takes the number of a batch that
-    was cut short, and so replaces its half-written files.
+    `lines/batch=N/station_id=S/` holds the weather files, and `days/batch=N/` the ledger of their
+    days. A batch counts once its ledger is complete. A restart takes the number of a batch that was
+    cut short, and so replaces its half-written files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days_per_batch: int = DAYS_PER_BATCH) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, days_per_batch: int = DAYS_PER_BATCH
+    ) -> None:
         self.spark, self.folder, self.days_per_batch = spark, folder, days_per_batch
 
     def start_over(self) -> None:
@@ -51,7 +53,9 @@ class Extraction:
             end = min(start + timedelta(self.days_per_batch - 1), last_day)
             due = pages.in_period(stored_pages, start, end)
             if self._complete_batches():
-                due = lookup(due, self.completed_days().select(STATION_DAY), STATION_DAY, "left_anti")
+                due = lookup(
+                    due, self.completed_days().select(STATION_DAY), STATION_DAY, "left_anti"
+                )
             parsed = materialize(pages.latest_pages(pages.parse_pages(due)))
             if not parsed.isEmpty():
                 self._write_batch(parsed)
@@ -69,19 +73,27 @@ class Extraction:
         layout, root = csv_files.WEATHER_FILE, f"{self.folder}/lines"
         schema = ", ".join([*(f"`{name}` string" for name in layout.headings), "station_id bigint"])
         paths = [f"{root}/{batch}" for batch in self._complete_batches()]
-        reader = self.spark.read.options(**csv_files.DIALECT, basePath=root)
+        reader = self.spark.read.options(**csv_files.DIALECT)
+        if paths:
+            reader = reader.option("basePath", root)
         return reader.csv(paths, schema).withColumnsRenamed(layout.headings).drop("batch")
 
     def _complete_batches(self) -> list[str]:
         names = files.list_names(self.spark, f"{self.folder}/days")
-        return [name for name in names if files.is_complete(self.spark, f"{self.folder}/days/{name}")]
+        return [
+            name for name in names if files.is_complete(self.spark, f"{self.folder}/days/{name}")
+        ]
 
     def _write_batch(self, parsed: DataFrame) -> None:
         batch = f"batch={len(self._complete_batches())}"
         # The days of a batch bound what one station can put into a task.
-        lines = pages.observations(parsed).repartition(*STATION).sortWithinPartitions(*STATION_DAY, "row_no")
+        lines = pages.observations(parsed).repartition(*STATION).sortWithinPartitions(
+            *STATION_DAY, "row_no"
+        )
         columns = csv_files.file_columns(csv_files.WEATHER_FILE)
-        csv_files.write_csv(lines.select(*STATION, *columns), f"{self.folder}/lines/{batch}", STATION)
+        csv_files.write_csv(
+            lines.select(*STATION, *columns), f"{self.folder}/lines/{batch}", STATION
+        )
         save_table(pages.row_counts(parsed).drop("fetched_at"), f"{self.folder}/days/{batch}")
 
     def _report(self, stored_pages: DataFrame, first_day: date, last_day: date) -> None:

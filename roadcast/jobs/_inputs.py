@@ -19,7 +19,9 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_readings")
 
 
-def read_series(spark: SparkSession, data_dir: str, columns: Sequence[str] = VARIABLES) -> DataFrame:
+def read_series(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = VARIABLES
+) -> DataFrame:
     """Read each station's clean weather series, numbered in time order."""
     return weather.numbered_series(read_readings(spark, data_dir), columns)
 

@@ -30,10 +30,12 @@ PANELS = {
 }
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish every dashboard panel as a snapshot table, and give each one's size and checksum.
 
-    The panels are built side by side. Readers see a panel's earlier table until the new one is whole.
+    Panels are built side by side. Readers see the earlier table until the new one is whole.
     """
     folder = output_folder(spark, output_dir)
 

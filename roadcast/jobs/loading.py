@@ -8,7 +8,9 @@ from roadcast.sources import csv_files
 from roadcast.sources.outputs import save_output
 
 
-def _read_raw(spark: SparkSession, csv_dir: str, table: str, station_id: int | None, multi_line: bool) -> DataFrame:
+def _read_raw(
+    spark: SparkSession, csv_dir: str, table: str, station_id: int | None, multi_line: bool
+) -> DataFrame:
     lines = csv_files.read_csv(spark, csv_dir, csv_files.LAYOUTS[table], multi_line)
     return csv_files.as_raw_table(lines, table, station_id)
 
@@ -34,9 +36,11 @@ def import_csv(
 def load_accident_files(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, multi_line: bool = True
 ) -> DataFrame:
-    """Load accident files with Thai headers into the table `typed_accidents`, keeping every line."""
+    """Load accident files with Thai headers into `typed_accidents`, keeping every line."""
     raw = _read_raw(spark, csv_dir, "accidents", None, multi_line)
-    return save_output(accidents.accident_listing(raw).hint("rebalance"), output_dir, "typed_accidents")
+    return save_output(
+        accidents.accident_listing(raw).hint("rebalance"), output_dir, "typed_accidents"
+    )
 
 
 def load_weather_files(

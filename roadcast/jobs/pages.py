@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.numbers import total
-from roadcast.jobs.extraction import DAYS_PER_BATCH, Extraction
+from roadcast.jobs._extraction import DAYS_PER_BATCH, Extraction
 from roadcast.plans import pages, weather
 from roadcast.plans.pages import FIRST_DAY, LAST_DAY
 from roadcast.sources.outputs import output_folder

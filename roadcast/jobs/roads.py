@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.jobs.inputs import read_accidents, read_road_map
+from roadcast.jobs._inputs import read_accidents, read_road_map
 from roadcast.plans import road_map, road_network
 from roadcast.plans.accidents import MAIN_ROAD
 from roadcast.plans.road_network import HIGHWAY_CLASSES, NEAR_ROAD_M, TARGET_ROADS
@@ -30,7 +30,9 @@ def import_geojson(
     return save_output(numbered, output_dir, "road_features")
 
 
-def road_geojson_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def road_geojson_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Type the saved road features as `typed_roads`, and write the lines back to `roads.geojson`.
 
     Text that is not valid JSON goes to `quarantine/`.
@@ -43,7 +45,9 @@ def road_geojson_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return roads
 
 
-def road_map_layers(spark: SparkSession, data_dir: str, selected: str | None = MAIN_ROAD) -> DataFrame:
+def road_map_layers(
+    spark: SparkSession, data_dir: str, selected: str | None = MAIN_ROAD
+) -> DataFrame:
     """Flatten the saved map into paths: every road in grey, and the selected one again in red."""
     return road_map.map_layers(read_road_map(spark, data_dir), selected)
 
@@ -73,7 +77,9 @@ def road_network_build(
     ids = ["province_id", "way_id"]
     if not files.is_complete(spark, path):
         provinces = read_table(spark, data_dir, "provinces")
-        built = road_network.province_highways(*_ways_and_nodes(spark, data_dir), provinces, roads, classes)
+        built = road_network.province_highways(
+            *_ways_and_nodes(spark, data_dir), provinces, roads, classes
+        )
         lines = built.withColumns({"geometry_type": F.lit("LineString"), "paths": F.array("path")})
         geojson.write_features(lines, dict(zip(ids, ids)) | road_map.ROAD_PROPERTIES, path)
     feature = F.col("feature")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.times import month_name
-from roadcast.jobs.inputs import read_slots, read_usable_slots
+from roadcast.jobs._inputs import read_slots, read_usable_slots
 from roadcast.operators.encoding import one_hot
 from roadcast.operators.samples import Sampling, with_history
 from roadcast.plans import baselines, slots
@@ -43,7 +43,9 @@ def slot_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def condition_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def condition_one_hot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Encode each slot's condition as indicators, and save their order as `indicator_names`."""
     typed, condition = read_slots(spark, data_dir), F.col("condition_text")
     kept = slots.indicator_conditions(typed)
@@ -52,10 +54,14 @@ def condition_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None
     path = table_path(output_folder(spark, output_dir), "indicator_names")
     files.write_small_parquet(spark, path, pa.table(names, schema=schema))
     hot_name = F.when(condition.isin(kept), F.concat(F.lit(slots.INDICATOR_PREFIX), condition))
-    return typed.select("slot_id", one_hot(condition, kept).alias("indicators"), hot_name.alias("hot_name"))
+    return typed.select(
+        "slot_id", one_hot(condition, kept).alias("indicators"), hot_name.alias("hot_name")
+    )
 
 
-def accident_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def accident_feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give each slot's scaled features and targets; save `feature_scaler` and `target_scaler`."""
     folder = output_folder(spark, output_dir)
     data = slots.training_data(read_usable_slots(spark, data_dir))
@@ -64,14 +70,20 @@ def accident_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str
     return data.scaled().select("slot_id", *STATION, "idx", "features", "targets")
 
 
-def accident_sequences(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
+def accident_sequences(
+    spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()
+) -> DataFrame:
     """Make the accident model's samples: the preceding feature rows `x` predict a slot's `y`."""
     scaled = slots.training_data(read_usable_slots(spark, data_dir)).scaled()
     samples = sampling.label(with_history(scaled, STATION, "features", sampling.sequence_length))
-    return samples.select("slot_id", *STATION, "sample_no", "split_name", "x", F.col("targets").alias("y"))
+    return samples.select(
+        "slot_id", *STATION, "sample_no", "split_name", "x", F.col("targets").alias("y")
+    )
 
 
-def sequence_split_batches(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
+def sequence_split_batches(
+    spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()
+) -> DataFrame:
     """Split each station's samples by time into training and test sets of ordered batches."""
     return slots.batches(read_usable_slots(spark, data_dir), sampling)
 
@@ -88,6 +100,8 @@ def accident_baseline_report(
     return report
 
 
-def batch_mean_loss(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
+def batch_mean_loss(
+    spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()
+) -> DataFrame:
     """Give the loss of repeating the last slot as a mean of batch means, beside the plain mean."""
     return baselines.accident_batch_losses(read_usable_slots(spark, data_dir), sampling)

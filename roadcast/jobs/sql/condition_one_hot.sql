@@ -3,6 +3,7 @@ WITH vocabulary AS (
 )
 SELECT
     slot_id,
-    list_transform(kept, lambda label: (label IS NOT DISTINCT FROM condition_text)::INT) AS indicators,
+    list_transform(kept, lambda label: (label IS NOT DISTINCT FROM condition_text)::INT)
+        AS indicators,
     if(list_contains(kept, condition_text), 'cond_' || condition_text, NULL) AS hot_name
 FROM (SELECT *, (SELECT kept FROM vocabulary) AS kept FROM training_slots)

@@ -1,4 +1,5 @@
--- uses: road_map_layers, road_risk_scores, weather_day_profile, monthly_vehicles_on_road, vehicle_type_totals
+-- uses: road_map_layers, road_risk_scores, weather_day_profile
+-- uses: monthly_vehicles_on_road, vehicle_type_totals
 SELECT 'road_map_layers' AS panel, count(*) AS row_count, coalesce(fsum(width), 0) AS measure_sum
 FROM road_map_layers
 UNION ALL

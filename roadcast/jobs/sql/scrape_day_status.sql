@@ -1,6 +1,8 @@
 -- uses: used_pages, page_rows
 WITH calendar AS (
-    SELECT station_id, unnest(range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY))::DATE AS page_date
+    SELECT
+        station_id,
+        unnest(range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY))::DATE AS page_date
     FROM (SELECT DISTINCT station_id FROM weather_pages)
 )
 SELECT

@@ -18,7 +18,8 @@ WITH texts AS (
 SELECT
     raw,
     to_seconds(
-        past_hour + 3600 * CASE part.half WHEN 'AM' THEN h % 12 WHEN 'PM' THEN h % 12 + 12 ELSE h END
+        past_hour
+        + 3600 * CASE part.half WHEN 'AM' THEN h % 12 WHEN 'PM' THEN h % 12 + 12 ELSE h END
     ) AS elapsed
 FROM fields
 WHERE CASE WHEN part.half = '' THEN h <= 23 ELSE h BETWEEN 1 AND 12 END

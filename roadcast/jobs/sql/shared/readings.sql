@@ -11,7 +11,8 @@ WITH lines AS (
                 replace(pressure_in, 'in', '')
             ],
             lambda bare: TRY_CAST(
-                regexp_extract(bare, '^[\pZ\t-\r\x85]*([+-]?\d+(\.\d+)?)[\pZ\t-\r\x85]*$', 1) AS DOUBLE
+                regexp_extract(bare, '^[\pZ\t-\r\x85]*([+-]?\d+(\.\d+)?)[\pZ\t-\r\x85]*$', 1)
+                AS DOUBLE
             )
         ) AS numbers
     FROM weather_readings

@@ -1,7 +1,9 @@
 WITH latest AS (
     SELECT run_id, epoch_no, metric_tag, if(isfinite(metric_value), metric_value, NULL) AS amount
     FROM training_logs
-    QUALIFY row_number() OVER (PARTITION BY run_id, metric_tag, epoch_no ORDER BY logged_at DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, metric_tag, epoch_no ORDER BY logged_at DESC
+    ) = 1
 )
 SELECT
     run_id,

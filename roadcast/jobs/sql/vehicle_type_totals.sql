@@ -1,6 +1,7 @@
 -- uses: dates
 WITH periods AS (
-    SELECT unnest(string_split('All Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec', ' ')) AS period
+    SELECT unnest(string_split('All Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec', ' '))
+        AS period
 ), dated AS (
     SELECT * FROM traffic_slots LEFT JOIN dates ON dates.raw = slot_date
 ), sums AS (

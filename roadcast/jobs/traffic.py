@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadcast.jobs.inputs import read_accidents
+from roadcast.jobs._inputs import read_accidents
 from roadcast.plans import traffic
 from roadcast.sources.outputs import save_output
 from roadcast.sources.tables import read_table
@@ -23,7 +23,9 @@ def traffic_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.sheet_discrepancies(read_table(spark, data_dir, "traffic_counts"))
 
 
-def accident_days_with_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def accident_days_with_traffic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the table `accident_days`: each road's accident days with its traffic totals."""
     counts = read_table(spark, data_dir, "traffic_counts")
     days = traffic.accident_days(read_accidents(spark, data_dir), counts)

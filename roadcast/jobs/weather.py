@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.jobs.inputs import read_readings, read_series
+from roadcast.jobs._inputs import read_readings, read_series
 from roadcast.operators.samples import Sampling, last_window
 from roadcast.plans import weather, weather_summaries
 from roadcast.plans.weather import OBSERVED, STATION, VARIABLES
@@ -29,7 +29,7 @@ def weather_strict_validation(
 
 
 def weather_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "month"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "week"
 ) -> DataFrame:
     """Merge each month's delivery of readings into the snapshot table `current_readings`.
 
@@ -76,7 +76,9 @@ def weather_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_head_tail(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """Preview every station's series by its first and last readings."""
-    return weather_summaries.head_and_tail(weather.clean_series(read_readings(spark, data_dir)), rows)
+    return weather_summaries.head_and_tail(
+        weather.clean_series(read_readings(spark, data_dir)), rows
+    )
 
 
 def weather_last_window(

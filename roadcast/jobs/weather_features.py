@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.jobs.inputs import read_readings, read_series
+from roadcast.jobs._inputs import read_readings, read_series
 from roadcast.operators import encoding
 from roadcast.operators.samples import Sampling, with_history
 from roadcast.operators.scaling import Scaler
@@ -14,7 +14,9 @@ from roadcast.sources.scratch import materialize
 from roadcast.sources.tables import table_path
 
 
-def weather_minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weather_minmax_scale(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Scale the readings of all stations to the range 0 to 1, and save `weather_scaler`."""
     series = materialize(weather.clean_series(read_readings(spark, data_dir)))
     scaler = Scaler.fit(series, VARIABLES)
@@ -29,21 +31,27 @@ def weather_scale_train_only(
     output_dir: str | None = None,
     train_fraction: float = Sampling.train_fraction,
 ) -> DataFrame:
-    """Scale each station by its earlier readings only, and restore from the saved `station_scalers`."""
+    """Scale each station by its earlier readings only, and back again with `station_scalers`."""
     series = read_series(spark, data_dir)
     fitted = weather_features.station_scalers(series, train_fraction)
     scalers = save_output(fitted, output_dir, "station_scalers")
     return weather_features.scale_per_station(series, scalers, train_fraction)
 
 
-def weather_sequences(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
+def weather_sequences(
+    spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()
+) -> DataFrame:
     """Make the weather model's samples: the preceding scaled readings `x` predict the next, `y`."""
     scaled = weather_features.training_data(read_series(spark, data_dir)).scaled()
     samples = sampling.label(with_history(scaled, STATION, "features", sampling.sequence_length))
-    return samples.select(*STATION, "sample_no", "ts", "split_name", "x", F.col("features").alias("y"))
+    return samples.select(
+        *STATION, "sample_no", "ts", "split_name", "x", F.col("features").alias("y")
+    )
 
 
-def condition_label_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def condition_label_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn conditions into class codes and back, through the saved `condition_dictionary`."""
     typed = weather.typed_readings(read_readings(spark, data_dir))
     fitted = encoding.label_dictionary(typed, "condition_text")
@@ -59,7 +67,9 @@ def condition_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_features.condition_examples(read_series(spark, data_dir, OBSERVED))
 
 
-def weather_baseline_errors(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
+def weather_baseline_errors(
+    spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()
+) -> DataFrame:
     """Give the test errors of repeating the last reading, as a yardstick for the weather model."""
     tested = sampling.test_rows(read_series(spark, data_dir), context=1)
     errors = baselines.repeat_errors(tested, VARIABLES, "variable")

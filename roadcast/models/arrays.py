@@ -1,8 +1,17 @@
 """Moving between Arrow list columns and NumPy arrays without touching single values."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+def schema_with(df: DataFrame, kept: Sequence[str], added: str) -> StructType:
+    """Describe the result of an Arrow function that keeps some columns and adds others."""
+    return StructType([*(df.schema[name] for name in kept), *StructType.fromDDL(added)])
 
 
 def to_numbers(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,10 +1,11 @@
 """The arithmetic that one task does for a stacked LSTM with a linear head on the last step.
 
-Follows Hochreiter and Schmidhuber (1997) with the forget gate of Gers et al. (2000). Inside this
-module arrays are laid out as (step, unit, sample), which keeps each gate contiguous.
+Follows Hochreiter and Schmidhuber (1997) with the forget gate of Gers et al. (2000). Between
+layers, signals are laid out as (step, sample, unit).
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -30,7 +31,9 @@ class Network:
         random, limit = np.random.default_rng(seed), hidden**-0.5
         widths = [inputs] + [hidden] * (depth - 1)
         shapes = [(4 * hidden, width + hidden + 1) for width in widths] + [(outputs, hidden + 1)]
-        *layers, head = (random.uniform(-limit, limit, shape).astype(np.float32) for shape in shapes)
+        *layers, head = (
+            random.uniform(-limit, limit, shape).astype(np.float32) for shape in shapes
+        )
         for layer in layers:
             layer.reshape(4, hidden, -1)[_FORGET, :, -1] = 1
         return cls(layers, head)
@@ -61,99 +64,107 @@ class Network:
         predictions = np.empty((len(windows), len(self.head)), self.head.dtype)
         for start in range(0, len(windows), _PREDICTION_CHUNK):
             chunk = slice(start, start + _PREDICTION_CHUNK)
-            signal = windows[chunk].transpose(1, 2, 0)
-            for layer in self.layers:
-                signal = _LayerPass(layer, signal, for_training=False).outputs
-            predictions[chunk] = self._apply_head(signal[-1]).T
+            signal = windows[chunk].swapaxes(0, 1)
+            for layer in self._runners:
+                signal = layer.forward(signal, for_training=False)
+            predictions[chunk] = self._apply_head(signal[-1])
         return predictions
 
     def loss_and_gradient(
         self, windows: np.ndarray, targets: np.ndarray, dropout: float, random: np.random.Generator
     ) -> tuple[float, np.ndarray]:
         """Give a batch's mean squared error and its flat gradient, with dropout between layers."""
-        passes, masks = [_LayerPass(self.layers[0], windows.transpose(1, 2, 0))], []
-        for layer in self.layers[1:]:
-            below = passes[-1].outputs
-            kept = random.random(below.shape, np.float32) >= dropout
-            masks.append(kept * below.dtype.type(1 / (1 - dropout)))
-            passes.append(_LayerPass(layer, below * masks[-1]))
-        top = passes[-1].outputs
-        error = self._apply_head(top[-1]) - targets.T
+        lowest, *higher = self._runners
+        signal, masks = lowest.forward(windows.swapaxes(0, 1)), []
+        for layer in higher:
+            kept = random.random(signal.shape, np.float32) >= dropout
+            masks.append(kept * signal.dtype.type(1 / (1 - dropout)))
+            signal = layer.forward(signal * masks[-1])
+        error = self._apply_head(signal[-1]) - targets
 
         slope = error * (2 / error.size)
-        head = np.column_stack([slope @ top[-1].T, slope.sum(axis=1)])
-        of_outputs, layers = np.zeros_like(top), []
-        of_outputs[-1] = self.head[:, :-1].T @ slope
-        for layer_pass in reversed(passes):
-            layers.insert(0, layer_pass.backward(of_outputs))
+        head = np.column_stack([slope.T @ signal[-1], slope.sum(axis=0)])
+        of_outputs, layers = np.zeros_like(signal), []
+        of_outputs[-1] = slope @ self.head[:, :-1]
+        for layer in reversed(self._runners):
+            layers.insert(0, layer.backward(of_outputs))
             if masks:
-                of_outputs = layer_pass.input_gradient() * masks.pop()
+                of_outputs = layer.input_gradient() * masks.pop()
         return float(np.mean(error**2)), Network(layers, head).flat()
 
+    @cached_property
+    def _runners(self) -> list["_LayerRunner"]:
+        return [_LayerRunner(layer) for layer in self.layers]
+
     def _apply_head(self, final_output: np.ndarray) -> np.ndarray:
-        return self.head[:, :-1] @ final_output + self.head[:, -1:]
+        return final_output @ self.head[:, :-1].T + self.head[:, -1]
 
 
-class _LayerPass:
-    """One layer run over all steps of a batch. For training it keeps every step's gates.
+class _LayerRunner:
+    """Runs one layer over all steps of a batch, reusing its buffers from batch to batch."""
 
-    Products are taken gate by gate, because BLAS has a much faster path for matrices that small.
-    """
+    def __init__(self, weights: np.ndarray) -> None:
+        self.weights = weights.reshape(4, len(weights) // 4, -1)
+        self.hidden = self.weights.shape[1]
+        self.width = self.weights.shape[2] - self.hidden - 1
+        self._allocate(steps=0, kept=0, samples=0)
+
+    def _allocate(self, steps: int, kept: int, samples: int) -> None:
+        self.sizes, dtype = (steps, kept, samples), self.weights.dtype
+        self.fed = np.zeros((steps + 1, samples, self.width + self.hidden + 1), dtype)
+        self.fed[:, :, -1] = 1
+        self.gates, self.terms = np.empty((2, kept, 4, samples, self.hidden), dtype)
+        self.of_gates = np.empty((steps, samples, 4, self.hidden), dtype)
 
-    def __init__(self, weights: np.ndarray, inputs: np.ndarray, for_training: bool = True) -> None:
-        steps, width, samples = inputs.shape
-        hidden, dtype, kept = len(weights) // 4, weights.dtype, steps if for_training else 1
-        self.weights, self.width = weights, width
-        self.fed = np.empty((steps + 1, width + hidden + 1, samples), dtype)
-        self.fed[:-1, :width], self.fed[0, width:], self.fed[:, -1] = inputs, 0, 1
-        self.outputs = self.fed[1:, width:-1]
-        self.gates = np.empty((kept, 4, hidden, samples), dtype)
-        self.terms = np.empty((kept, 3, hidden, samples), dtype)
+    def forward(self, inputs: np.ndarray, for_training: bool = True) -> np.ndarray:
+        """Give the outputs, valid until the next call. Training keeps every step's gates."""
+        steps, samples, _ = inputs.shape
+        kept = steps if for_training else 1
+        if self.sizes != (steps, kept, samples):
+            self._allocate(steps, kept, samples)
+        self.fed[:-1, :, : self.width], outputs = inputs, self.fed[1:, :, self.width : -1]
 
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four gates.
-        half = np.array([0.5, 0.5, 1, 0.5], dtype).reshape(4, 1, 1)
-        halved, factor = weights.reshape(4, hidden, -1) * half, np.ones_like(self.gates[0]) * half
-        offset, cell = 1 - factor, np.zeros((hidden, samples), dtype)
+        half = np.array([0.5, 0.5, 1, 0.5], self.weights.dtype).reshape(4, 1, 1)
+        halved, factor = (self.weights * half).swapaxes(1, 2).copy(), np.ones_like(
+            self.gates[0]
+        ) * half
+        offset, cell = 1 - factor, np.zeros_like(factor[0])
         for step in range(steps):
-            gates = np.matmul(halved, self.fed[step], out=self.gates[step % kept])
+            gates = np.matmul(self.fed[step], halved, out=self.gates[step % kept])
             np.tanh(gates, out=gates)
             gates *= factor
             gates += offset
-            added, retained, squashed = self.terms[step % kept]
+            added, retained, squashed, output = self.terms[step % kept]
             np.multiply(gates[_INPUT], gates[_CANDIDATE], out=added)
             np.multiply(gates[_FORGET], cell, out=retained)
             np.tanh(np.add(added, retained, out=cell), out=squashed)
-            np.multiply(gates[_OUTPUT], squashed, out=self.outputs[step])
+            outputs[step] = np.multiply(gates[_OUTPUT], squashed, out=output)
+        return outputs
 
     def backward(self, of_outputs: np.ndarray) -> np.ndarray:
-        """Backpropagate the gradient of the outputs through time and give that of the weights.
-
-        Each step's gates are overwritten with the gradient of their pre-activations.
-        """
-        steps, _, hidden, samples = self.gates.shape
-        recurrent = np.ascontiguousarray(self.weights[:, self.width : -1].T)
-        of_weights = np.zeros_like(self.weights).reshape(4, hidden, -1)
-        of_cell, of_output = np.zeros((2, hidden, samples), self.weights.dtype)
-        for step in reversed(range(steps)):
-            gates, terms, output = self.gates[step], self.terms[step], self.outputs[step]
-            added, _, squashed = terms
+        """Backpropagate the gradient of the outputs through time and give that of the weights."""
+        recurrent = self.weights[:, :, self.width : -1].reshape(-1, self.hidden).copy()
+        of_cell, of_output = np.zeros_like(self.gates[0, :2])
+        for step in reversed(range(len(of_outputs))):
+            gates, terms = self.gates[step], self.terms[step]
+            added, _, squashed, output = terms
             of_output += of_outputs[step]
             of_cell += of_output * (gates[_OUTPUT] - output * squashed)
-            of_earlier_cell = of_cell * gates[_FORGET]
-            candidate_slope = gates[_INPUT] - added * gates[_CANDIDATE]
-            np.subtract(1, gates, out=gates)
-            gates[:_CANDIDATE] *= terms[:_CANDIDATE]
-            gates[_CANDIDATE] = candidate_slope
-            gates[:_OUTPUT] *= of_cell
-            gates[_OUTPUT] *= of_output * output
-            of_weights += gates @ self.fed[step].T.copy()
-            of_cell, of_output = of_earlier_cell, recurrent @ gates.reshape(-1, samples)
-        return of_weights.reshape(self.weights.shape)
+            slopes = 1 - gates
+            slopes *= terms
+            np.subtract(gates[_INPUT], added * gates[_CANDIDATE], out=slopes[_CANDIDATE])
+            slopes[:_OUTPUT] *= of_cell
+            slopes[_OUTPUT] *= of_output
+            self.of_gates[step] = slopes.swapaxes(0, 1)
+            of_output = self.of_gates[step].reshape(-1, len(recurrent)) @ recurrent
+            of_cell *= gates[_FORGET]
+        fed = self.fed[:-1].reshape(-1, self.fed.shape[2])
+        return self.of_gates.reshape(len(fed), -1).T @ fed
 
     def input_gradient(self) -> np.ndarray:
         """Give the gradient of the layer's inputs, once `backward` has run."""
-        steps, _, _, samples = self.gates.shape
-        return self.weights[:, : self.width].T.copy() @ self.gates.reshape(steps, -1, samples)
+        return np.tensordot(self.of_gates, self.weights[:, :, : self.width])
 
 
 @dataclass

@@ -9,14 +9,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.models.arrays import to_lists, to_numbers
+from roadcast.models.arrays import schema_with, to_lists, to_numbers
 from roadcast.models.lstm import Network
-from roadcast.operators.ordering import BLOCK_ROWS, overlapping_blocks
+from roadcast.operators.ordering import overlapping_blocks
 from roadcast.operators.rows import task_count
 from roadcast.operators.scaling import Scaler
 from roadcast.sources import files
 from roadcast.sources.tables import read_table, table_path
 
+# Scoring is costly per row, so small blocks balance the tasks at little extra cost.
+BLOCK_ROWS = 480
+
 
 @dataclass(frozen=True)
 class SequenceModel:
@@ -34,17 +37,24 @@ class SequenceModel:
             if layer.shape != (4 * hidden, width + hidden + 1):
                 raise ValueError(f"Layer {number} of model {self.name} does not fit {width} inputs")
             width = hidden
-        if not self.network.layers or self.network.head.shape != (len(self.outputs.names), width + 1):
+        if not self.network.layers or self.network.head.shape != (
+            len(self.outputs.names),
+            width + 1,
+        ):
             raise ValueError(f"The head of model {self.name} does not fit its layers and outputs")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> "SequenceModel | None":
-        """Read a model from a folder's `saved_models` table and check its shapes; None if absent."""
-        stored = read_table(spark, folder, "saved_models").where(F.col("model_name") == name).first()
+        """Read a model from a folder's `saved_models` and check its shapes; None if absent."""
+        stored = read_table(spark, folder, "saved_models").where(
+            F.col("model_name") == name
+        ).first()
         if stored is None:
             return None
         try:
-            layers = [np.column_stack([one.w_input, one.w_hidden, one.bias]) for one in stored.layers]
+            layers = [
+                np.column_stack([one.w_input, one.w_hidden, one.bias]) for one in stored.layers
+            ]
             head = np.column_stack([stored.head_weights, stored.head_bias])
         except ValueError as error:
             raise ValueError(f"The matrices of model {name} do not fit together") from error
@@ -57,7 +67,11 @@ class SequenceModel:
 
         def stored_layer(layer: np.ndarray) -> dict[str, list]:
             width = layer.shape[1] - len(layer) // 4 - 1
-            parts = {"w_input": layer[:, :width], "w_hidden": layer[:, width:-1], "bias": layer[:, -1]}
+            parts = {
+                "w_input": layer[:, :width],
+                "w_hidden": layer[:, width:-1],
+                "bias": layer[:, -1],
+            }
             return {part: values.tolist() for part, values in parts.items()}
 
         row = {
@@ -97,14 +111,16 @@ class SequenceModel:
         def score_block(block: pa.Table) -> pa.Table:
             block = block.sort_by("idx")
             rows = self.inputs.scale_array(to_numbers(block["features"]).reshape(len(block), -1))
-            predicted = self.outputs.unscale_array(self.network.predict(windows_before(rows, length)))
+            predicted = self.outputs.unscale_array(
+                self.network.predict(windows_before(rows, length))
+            )
             return block.select(keep).slice(length).append_column("predicted", to_lists(predicted))
 
         rows = numbered.withColumn("features", features)
         blocks = overlapping_blocks(rows, length, block_rows).select(
             *dict.fromkeys([*by, *keep, "block", "idx", "features"])
         )
-        schema = numbered.select(*keep, F.lit(None).cast("array<double>").alias("predicted")).schema
+        schema = schema_with(numbered, keep, "predicted array<double>")
         spread = blocks.repartition(task_count(numbered.sparkSession), *by, "block")
         return spread.groupBy(*by, "block").applyInArrow(score_block, schema)
 
@@ -119,7 +135,9 @@ class SequenceModel:
 
         def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                known = self.inputs.scale_array(to_numbers(batch["x"]).reshape(len(batch), -1, width))
+                known = self.inputs.scale_array(
+                    to_numbers(batch["x"]).reshape(len(batch), -1, width)
+                )
                 path, length = np.pad(known, ((0, 0), (0, steps), (0, 0))), known.shape[1]
                 for step in range(steps):
                     path[:, length + step] = self.network.predict(path[:, step : length + step])
@@ -127,9 +145,10 @@ class SequenceModel:
                 yield batch.drop_columns("x").append_column("future", future)
 
         others = [name for name in windows.columns if name != "x"]
-        future = F.lit(None).cast("array<array<double>>").alias("future")
         spread = windows.repartition(task_count(windows.sparkSession), *others)
-        rolled = spread.mapInArrow(roll, windows.select(*others, future).schema)
+        rolled = spread.mapInArrow(
+            roll, schema_with(windows, others, "future array<array<double>>")
+        )
         by_step = rolled.select(*others, F.posexplode("future").alias("step", "predicted"))
         return by_step.withColumn("step", F.col("step") + 1)
 

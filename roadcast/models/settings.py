@@ -54,4 +54,4 @@ class ForestSettings:
     trees: int = 100
     max_depth: int = 8
     max_bins: int = 32
-    seed: int = 0
+    bootstrap_seed: int = 0

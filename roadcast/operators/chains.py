@@ -28,7 +28,9 @@ _FIRST, _LAST = 0, -1
 def _single_link_pieces(links: DataFrame) -> DataFrame:
     """Make each distinct link a piece and mark its open ends, with aggregations only."""
     low, high = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    pairs = links.where(F.col("a") != F.col("b")).groupBy(low, high).agg(F.min("area").alias("area"))
+    pairs = links.where(F.col("a") != F.col("b")).groupBy(low, high).agg(
+        F.min("area").alias("area")
+    )
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     passed_through = (
         pairs.select(F.inline(both_ways))

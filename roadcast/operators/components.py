@@ -31,7 +31,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the vertices in a column by their leaders, where they have one."""
-    led = lookup(df, leaders.select(F.col("vertex").alias(column), leaders.leader.alias("_next")), [column])
+    led = lookup(
+        df, leaders.select(F.col("vertex").alias(column), leaders.leader.alias("_next")), [column]
+    )
     return led.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 

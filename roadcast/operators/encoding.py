@@ -33,7 +33,7 @@ def one_hot(value: Column, kept: Sequence[str]) -> Column:
 
 
 def label_dictionary(df: DataFrame, column: str) -> DataFrame:
-    """Give each distinct non-null value as `label` with its `code` from 0, however many there are."""
+    """Give every distinct non-null value, however many, as `label` with its `code` from 0."""
     labels = df.select(F.explode(F.array_compact(F.array(column))).alias("label")).distinct()
     return number_table(labels, ["label"], "code").withColumn("code", F.col("code").cast("int"))
 

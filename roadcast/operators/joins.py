@@ -10,6 +10,8 @@ from roadcast.operators.rows import drop_missing, task_count
 from roadcast.sources.scratch import materialize
 
 HOT_KEY_SHARE = 0.005
+# Salts are hashed to tasks, so a few tasks need many more salts to get even shares.
+MIN_SALTS = 128
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -25,7 +27,7 @@ def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str)
     in `other` are copied. The keys must have the same types on both sides, and `how` must not keep
     unmatched rows of `other`.
     """
-    key, salts = F.xxhash64(*on), task_count(facts.sparkSession)
+    key, salts = F.xxhash64(*on), max(task_count(facts.sparkSession), MIN_SALTS)
     is_hot = key.isin(facts.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
     copies = F.when(is_hot, salts).otherwise(1).cast("long")
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), copies))
@@ -64,6 +66,10 @@ def asof_join(
 
     is_event = F.col("offer").isNull()
     so_far = Window.partitionBy(*by, "day").orderBy("ts", is_event)
-    latest = F.last("offer", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    matches = timeline.withColumn("match", latest).where(is_event & (ts - tolerance <= F.col("match.ts")))
+    latest = F.last("offer", ignorenulls=True).over(
+        so_far.rowsBetween(Window.unboundedPreceding, 0)
+    )
+    matches = timeline.withColumn("match", latest).where(
+        is_event & (ts - tolerance <= F.col("match.ts"))
+    )
     return lookup(events, materialize(matches.select(*by, "ts", "match")), [*by, "ts"])

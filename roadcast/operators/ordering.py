@@ -47,7 +47,9 @@ def number_series(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
         F.sum("rows").over(series).alias("series_rows"),
     )
     idx = (F.col("_place") + F.col("_offset")).alias("idx")
-    return ranges.join(offsets, [*by, "_range"]).select(*df.columns, idx, "series_rows")
+    # Written offsets have a measured size, so Spark broadcasts them whenever they are small enough.
+    placed = ranges.join(materialize(offsets), [*by, "_range"], "left")
+    return placed.select(*df.columns, idx, "series_rows")
 
 
 def number_table(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -56,7 +58,9 @@ def number_table(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     # One row per shuffle partition, whatever the size of the table.
     stretches = _stretches(ranges, []).toArrow().sort_by("_range")
     rows, first_place = stretches["rows"].to_numpy(), stretches["first_place"].to_numpy()
-    offsets = pa.table({"_range": stretches["_range"], "_offset": np.cumsum(rows) - rows - first_place})
+    offsets = pa.table(
+        {"_range": stretches["_range"], "_offset": np.cumsum(rows) - rows - first_place}
+    )
     placed = ranges.join(F.broadcast(df.sparkSession.createDataFrame(offsets)), "_range")
     return placed.select(*df.columns, (F.col("_place") + F.col("_offset")).alias(name))
 
@@ -87,7 +91,9 @@ def final_rows(numbered: DataFrame, count: int) -> DataFrame:
     return kept.withColumns({"idx": F.col("idx") - skipped, "series_rows": F.lit(count)})
 
 
-def overlapping_blocks(numbered: DataFrame, overlap: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def overlapping_blocks(
+    numbered: DataFrame, overlap: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Cut series into blocks that each begin with copies of the `overlap` rows before them.
 
     Adds `block`, and `is_context` to mark the copies.

@@ -72,5 +72,7 @@ def last_window(numbered: DataFrame, by: Sequence[str], vector: Column, length:
     return (
         final_rows(numbered, length)
         .groupBy(*by)
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), in_order.vector.alias("x"))
+        .agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), in_order.vector.alias("x")
+        )
     )

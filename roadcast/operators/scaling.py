@@ -54,12 +54,16 @@ class Scaler:
     def only(self, names: Sequence[str]) -> "Scaler":
         """Give the scaler of some of the variables."""
         places = [self.names.index(name) for name in names]
-        return Scaler(list(names), [self.minimum[i] for i in places], [self.maximum[i] for i in places])
+        return Scaler(
+            list(names), [self.minimum[i] for i in places], [self.maximum[i] for i in places]
+        )
 
     def with_indicators(self, names: Sequence[str]) -> "Scaler":
         """Append variables that are known to run from 0 to 1."""
         count = len(names)
-        return Scaler([*self.names, *names], self.minimum + [0.0] * count, self.maximum + [1.0] * count)
+        return Scaler(
+            [*self.names, *names], self.minimum + [0.0] * count, self.maximum + [1.0] * count
+        )
 
     def scale_columns(self, values: Sequence[Column] | None = None) -> list[Column]:
         """Scale one expression per variable, by default the columns of those names."""

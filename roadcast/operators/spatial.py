@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions import geo
 from roadcast.operators.joins import lookup
+from roadcast.operators.rows import compute_once
 from roadcast.sources.scratch import materialize
 
 # Cells for areas are wide and flat: only their height decides how many sides a point is tested on.
@@ -88,10 +89,10 @@ def _segment_grid(lines: DataFrame, labels: Sequence[str], size: float, reach: f
 def with_nearest_line(
     points: DataFrame, lines: DataFrame, labels: Sequence[str], radius_m: float
 ) -> DataFrame:
-    """Add `distance_m` and the `labels` of the nearest line `path`; nulls if it is beyond the radius.
+    """Add `distance_m` and the `labels` of the nearest line `path`; nulls beyond the radius.
 
-    Lines within `TIE_DISTANCE_M` of the least distance tie, and the lowest labels win. Each distinct
-    position is measured once, and only against the segments that come near its cell.
+    Lines within `TIE_DISTANCE_M` of the least distance tie, and the lowest labels win. Each
+    distinct position is measured once, and only against the segments that come near its cell.
     """
     lon, lat, distance = F.col("lon"), F.col("lat"), F.col("distance")
     reach = (radius_m + 2 * TIE_DISTANCE_M) / geo.METRES_PER_DEGREE
@@ -103,16 +104,19 @@ def with_nearest_line(
         .withColumn("cell_y", F.floor(lat / size))
         .withColumn("cell_x", F.floor(lon * _row_shrink(size) / size))
     )
-    nearby = (
+    # The window holds one row for each line that passes within the radius of a position.
+    least = F.min(distance).over(Window.partitionBy(*_POSITION))
+    nearest = (
         lookup(positions, materialize(_segment_grid(lines, labels, size, reach)), _CELL, "inner")
-        .groupBy(*_POSITION, *labels)
-        .agg(F.min(geo.segment_distance_m(lon, lat, F.col("segment"))).alias("distance"))
+        .withColumn("distance", geo.segment_distance_m(lon, lat, F.col("segment")))
+        .transform(compute_once, ["distance"])
         .where(distance <= radius_m + TIE_DISTANCE_M)
-    )
-    least = nearby.groupBy(*_POSITION).agg(F.min(distance).alias("distance_m"))
-    nearest = (
-        nearby.join(least.where(F.col("distance_m") <= radius_m), _POSITION)
-        .where(distance <= F.col("distance_m") + TIE_DISTANCE_M)
+        .groupBy(*_POSITION, *labels)
+        .agg(F.min(distance).alias("distance"))
+        .withColumn("distance_m", least)
+        .where(
+            (F.col("distance_m") <= radius_m) & (distance <= F.col("distance_m") + TIE_DISTANCE_M)
+        )
         .groupBy(*_POSITION, "distance_m")
         .agg(F.min(F.struct(*labels)).alias("line"))
         .select(*_POSITION, "line.*", "distance_m")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions import times
 from roadcast.functions.geo import on_globe
+from roadcast.functions.lists import list_where
 from roadcast.functions.numbers import total
 from roadcast.functions.text import clean_label
 from roadcast.operators.ordering import first_rows
@@ -53,18 +54,20 @@ def with_faults(raw: DataFrame) -> DataFrame:
     content = [name for name in raw.columns if name != "accident_id"]
     # Joining on the id, not on the content, keeps a much repeated report from skewing the join.
     originals = raw.groupBy(*content).agg(F.min("accident_id").alias("original_id"))
-    marked = raw.join(originals.select("original_id"), F.col("accident_id") == F.col("original_id"), "left")
-    counts = F.array(*COUNT_COLUMNS)
+    marked = raw.join(
+        originals.select("original_id"), F.col("accident_id") == F.col("original_id"), "left"
+    )
+    by_class = sum(F.col(name).cast("decimal(20)") for name in WHEEL_COLUMNS)
     checks = {
         "bad_date": times.parse_date(F.col("accident_date"), times.DateOrder.DAY_FIRST).isNull(),
         "bad_time": times.parse_clock(F.col("accident_time")).isNull(),
         "no_road": clean_label(F.col("road")).isNull(),
         "bad_position": ~_has_position(),
-        "bad_count": (F.size(F.array_compact(counts)) < F.size(counts)) | (F.array_min(counts) < 0),
-        "sum_mismatch": F.col("vehicles") != sum(F.col(name).cast("decimal(20)") for name in WHEEL_COLUMNS),
+        "bad_count": F.least(*[F.coalesce(name, F.lit(-1)) for name in COUNT_COLUMNS]) < 0,
+        "sum_mismatch": F.col("vehicles") != by_class,
         "repeat": F.col("original_id").isNull(),
     }
-    faults = F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
+    faults = list_where((failed, F.lit(name)) for name, failed in checks.items())
     return marked.select(*raw.columns, faults.alias("faults"))
 
 
@@ -107,7 +110,7 @@ def road_month_summary(accidents: DataFrame) -> DataFrame:
 
 
 def time_profile(accidents: DataFrame) -> DataFrame:
-    """Count each road's accidents by weekday (Monday is 0) and hour, with their share of the road."""
+    """Count each road's accidents by weekday (Monday is 0) and hour, and give their share."""
     keys = ["road", "day_of_week", "hour_of_day"]
     timed = on_known_road(accidents, "ts").withColumns(times.calendar_fields(F.col("ts")))
     hours = timed.groupBy(*keys).agg(F.count("*").alias("accidents"))
@@ -139,5 +142,7 @@ def distinct_slots(accidents: DataFrame) -> DataFrame:
         F.count("*").alias("accidents"), F.hll_sketch_agg(slot, SKETCH_PRECISION).alias("sketch")
     )
     slots = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0))
-    levels = with_subtotals(roads, ["road"], total("accidents").alias("accidents"), slots.alias("slots"))
+    levels = with_subtotals(
+        roads, ["road"], total("accidents").alias("accidents"), slots.alias("slots")
+    )
     return levels.select((F.col("depth") == 0).alias("is_total"), "road", "accidents", "slots")

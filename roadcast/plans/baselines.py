@@ -13,7 +13,9 @@ from roadcast.plans.slots import TARGETS
 from roadcast.plans.weather import STATION
 
 
-def repeat_errors(numbered: DataFrame, columns: Sequence[str], label: str, steps: int = 1) -> DataFrame:
+def repeat_errors(
+    numbered: DataFrame, columns: Sequence[str], label: str, steps: int = 1
+) -> DataFrame:
     """Measure, per station and column, how well the value `steps` rows earlier predicts a row."""
     paired = with_previous(numbered, STATION, columns, steps)
     predictions = {name: F.col("previous")[name] for name in columns}

@@ -33,7 +33,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Fetches that brought no page are dropped.
     """
     fetched = pages.where(F.col("html").isNotNull())
-    return compute_once(fetched.withColumn("rows", markup.body_rows(F.col("html"))), ["rows"]).drop("html")
+    return compute_once(fetched.withColumn("rows", markup.body_rows(F.col("html"))), ["rows"]).drop(
+        "html"
+    )
 
 
 def in_period(pages: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -46,7 +48,9 @@ def latest_pages(parsed: DataFrame) -> DataFrame:
     return latest_per_key(parsed, STATION_DAY, PAGE_VERSION)
 
 
-def wide_rows(parsed: DataFrame, keep: Sequence[str], min_cells: int = OBSERVATION_CELLS) -> DataFrame:
+def wide_rows(
+    parsed: DataFrame, keep: Sequence[str], min_cells: int = OBSERVATION_CELLS
+) -> DataFrame:
     """Give the `cells` of each body row that has enough; `row_no` counts narrow rows too."""
     rows = parsed.select(*keep, F.posexplode("rows").alias("row_no", "cells"))
     wide = rows.where(F.size("cells") >= min_cells)
@@ -106,5 +110,7 @@ def day_status(pages: DataFrame, counted: DataFrame, first_day: date, last_day:
     days = calendar.join(counted, STATION_DAY, "left").fillna(0, ["body_rows", "observation_rows"])
     status = F.when(F.col("page_id").isNull(), "failed").when(F.col("body_rows") == 0, "empty")
     return days.select(
-        *STATION_DAY, status.otherwise("ok").alias("status"), "page_id", "body_rows", "observation_rows"
+        *STATION_DAY, status.otherwise("ok").alias(
+            "status"
+        ), "page_id", "body_rows", "observation_rows"
     )

@@ -28,7 +28,9 @@ def highways(ways: DataFrame, classes: str = HIGHWAY_CLASSES) -> DataFrame:
 def way_geometry(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """Give each distinct way a `status` and, if that is 'ok', its `path` and `length_m`."""
     labels = ["way_id", "road_ref", "highway"]
-    stops = ways.distinct().select(*labels, F.posexplode_outer("node_ids").alias("position", "node_id"))
+    stops = ways.distinct().select(
+        *labels, F.posexplode_outer("node_ids").alias("position", "node_id")
+    )
     point = F.struct("position", F.array("lon", "lat").alias("point"))
     status = (
         F.when(F.count("node_id") < 2, "too_short")
@@ -101,20 +103,28 @@ def components(ways: DataFrame) -> DataFrame:
             F.sum("nodes").alias("component_nodes"),
         )
     )
-    largest = groups.agg(F.min_by("component_id", F.struct(-F.col("component_nodes"), "component_id")))
+    largest = groups.agg(
+        F.min_by("component_id", F.struct(-F.col("component_nodes"), "component_id"))
+    )
     is_largest = (F.col("component_id") == largest.scalar()).alias("is_largest")
-    return lookup(members, groups, ["component"]).select("way_id", "component_id", "component_ways", is_largest)
+    return lookup(members, groups, ["component"]).select(
+        "way_id", "component_id", "component_ways", is_largest
+    )
 
 
 def junction_edges(ways: DataFrame) -> DataFrame:
     """Split and merge ways into edges that run between junctions or dead ends."""
     onward = F.slice("node_ids", 2, F.size("node_ids")).alias("b")
-    pairs = F.posexplode(F.arrays_zip(F.col("node_ids").alias("a"), onward)).alias("position", "link")
+    pairs = F.posexplode(F.arrays_zip(F.col("node_ids").alias("a"), onward)).alias(
+        "position", "link"
+    )
     stretch = F.xxhash64("way_id", F.floor(F.col("position") / LINKS_PER_STRETCH))
     links = ways.select("way_id", pairs).select("link.a", "link.b", stretch.alias("area"))
     chains = junction_chains(links).select(F.least("path", F.reverse("path")).alias("node_path"))
     ends = {"from_node": 1, "next_node": 2, "to_node": -1}
-    return chains.select(*[F.element_at("node_path", i).alias(name) for name, i in ends.items()], "node_path")
+    return chains.select(
+        *[F.element_at("node_path", i).alias(name) for name, i in ends.items()], "node_path"
+    )
 
 
 def locate_in_provinces(accidents: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -129,10 +139,14 @@ def locate_in_provinces(accidents: DataFrame, provinces: DataFrame) -> DataFrame
     )
 
 
-def nearest_ways(accidents: DataFrame, drawn: DataFrame, radius_m: float = NEAR_ROAD_M) -> DataFrame:
+def nearest_ways(
+    accidents: DataFrame, drawn: DataFrame, radius_m: float = NEAR_ROAD_M
+) -> DataFrame:
     """Give each accident the nearest of the `edges` within the radius, or nulls."""
     points, labels = accidents.select("accident_id", "lon", "lat"), ["way_id", "road_ref"]
-    return with_nearest_line(points, drawn, labels, radius_m).select("accident_id", *labels, "distance_m")
+    return with_nearest_line(points, drawn, labels, radius_m).select(
+        "accident_id", *labels, "distance_m"
+    )
 
 
 def accident_density(accidents: DataFrame, drawn: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def day_night_label(ts: Column) -> Column:
 def typed_slots(raw: DataFrame) -> DataFrame:
     """Replace the mixed date and clock texts by `ts`, which is null if either is unreadable."""
     day = times.parse_date(F.col("slot_date"), times.DateOrder.DAY_FIRST_IF_POSSIBLE)
-    return raw.withColumn("ts", times.at_clock(day, F.col("slot_time"))).drop("slot_date", "slot_time")
+    return raw.withColumn("ts", times.at_clock(day, F.col("slot_time"))).drop(
+        "slot_date", "slot_time"
+    )
 
 
 def number_all_slots(slots: DataFrame) -> DataFrame:
@@ -51,7 +53,9 @@ def with_calendar(slots: DataFrame) -> DataFrame:
 
 def usable_slots(slots: DataFrame) -> DataFrame:
     """Number each station's typed slots that have a time, a day or night label and all numbers."""
-    complete = slots.dropna(subset=[*VARIABLES, *TARGETS]).where(F.col("day_night").isin(DAY, NIGHT))
+    complete = slots.dropna(subset=[*VARIABLES, *TARGETS]).where(
+        F.col("day_night").isin(DAY, NIGHT)
+    )
     return with_calendar(number_series(drop_missing(complete, ["ts"]), STATION, _SLOT_ORDER))
 
 
@@ -76,7 +80,9 @@ def training_data(usable: DataFrame) -> TrainingData:
     extremes = Scaler.fit(usable, [*BASE_FEATURES, *TARGETS])
     indicators = [INDICATOR_PREFIX + condition for condition in indicator_conditions(usable)]
     inputs = extremes.only(BASE_FEATURES).with_indicators(indicators)
-    return TrainingData(usable, STATION, feature_columns(inputs.names), inputs, extremes.only(TARGETS))
+    return TrainingData(
+        usable, STATION, feature_columns(inputs.names), inputs, extremes.only(TARGETS)
+    )
 
 
 def batches(usable: DataFrame, sampling: Sampling) -> DataFrame:

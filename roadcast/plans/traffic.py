@@ -52,13 +52,22 @@ def totals_by_period(slots: DataFrame) -> DataFrame:
     month_no = F.month(times.parse_date(F.col("slot_date"), times.DateOrder.MONTH_FIRST))
     sums = [total(name).alias(name) for name in TOTAL_COLUMNS]
     months = slots.groupBy(month_no.alias("month_no")).agg(*sums)
-    calendar = slots.sparkSession.range(1, 13, 1, 1).select(F.col("id").cast("int").alias("month_no"))
-    periods = F.array_compact(F.array(F.lit("All"), times.month_name(F.col("month_no"), short=True)))
+    calendar = slots.sparkSession.range(1, 13, 1, 1).select(
+        F.col("id").cast("int").alias("month_no")
+    )
+    periods = F.array_compact(
+        F.array(F.lit("All"), times.month_name(F.col("month_no"), short=True))
+    )
     return (
         months.unionByName(calendar, allowMissingColumns=True)
         .withColumn("period", F.explode(periods))
         .groupBy("period")
-        .agg(*[total(name).alias(label) for name, label in zip(TOTAL_COLUMNS, WHEEL_CLASSES.values())])
+        .agg(
+            *[
+                total(name).alias(label)
+                for name, label in zip(TOTAL_COLUMNS, WHEEL_CLASSES.values())
+            ]
+        )
         .unpivot("period", None, "vehicle_type", "vehicles")
     )
 
@@ -96,4 +105,6 @@ def involvement_rates(accidents: DataFrame, counts: DataFrame) -> DataFrame:
         for name in WHEEL_CLASSES
     }
     rate = F.try_divide(1000.0 * F.col("involved"), F.col("counted"))
-    return roads.select("road", one_row_each("wheel_class", classes)).withColumn("per_thousand", rate)
+    return roads.select("road", one_row_each("wheel_class", classes)).withColumn(
+        "per_thousand", rate
+    )

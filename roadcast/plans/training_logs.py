@@ -10,9 +10,11 @@ from roadcast.operators.ordering import with_earlier_minimum
 
 
 def epoch_metrics(logs: DataFrame) -> DataFrame:
-    """Give one row per run and epoch with the value logged last for each metric, if it is finite."""
+    """Give one row per run and epoch with the value logged last for each metric, if finite."""
     values = [
-        finite(F.max_by("metric_value", F.when(F.col("metric_tag") == tag, F.col("logged_at")))).alias(name)
+        finite(
+            F.max_by("metric_value", F.when(F.col("metric_tag") == tag, F.col("logged_at")))
+        ).alias(name)
         for name, tag in METRIC_TAGS.items()
     ]
     return logs.groupBy("run_id", "epoch_no").agg(*values)
@@ -31,7 +33,9 @@ def best_epochs(logs: DataFrame) -> DataFrame:
     """Give each run's earliest epoch with the lowest test loss; nulls if it has no finite one."""
     columns = ["epoch_no", "test_loss", "train_loss", "mae", "r2"]
     rank = F.when(F.col("test_loss").isNotNull(), F.struct("test_loss", "epoch_no"))
-    best = epoch_metrics(logs).groupBy("run_id").agg(F.min_by(F.struct(*columns), rank).alias("best"))
+    best = epoch_metrics(logs).groupBy("run_id").agg(
+        F.min_by(F.struct(*columns), rank).alias("best")
+    )
     return best.select("run_id", "best.*")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions import times
+from roadcast.functions.lists import list_where
 from roadcast.functions.text import clean_label, parse_number, strip_units, trim
 from roadcast.operators.ordering import last_rows, number_series
 from roadcast.operators.rows import compute_once, drop_missing, latest_per_key
@@ -108,10 +109,12 @@ def with_faults(raw: DataFrame) -> DataFrame:
     def fault(name: str) -> Column:
         bare = F.lower(trim(strip_units(F.col(name), UNITS.get(name, ()))))
         kind = F.when(~bare.isin("", "nan"), "malformed").otherwise("missing")
-        return F.struct(F.lit(name).alias("field_name"), kind.alias("fault"), F.col(name).alias("raw_text"))
+        return F.struct(
+            F.lit(name).alias("field_name"), kind.alias("fault"), F.col(name).alias("raw_text")
+        )
 
-    found = [F.when(value.isNull(), fault(name)) for name, value in fields.items()]
-    return raw.distinct().withColumn("faults", F.array_compact(F.array(*found)))
+    faults = list_where((value.isNull(), fault(name)) for name, value in fields.items())
+    return raw.distinct().withColumn("faults", faults)
 
 
 def list_faults(checked: DataFrame) -> DataFrame:

@@ -53,7 +53,9 @@ def scale_per_station(series: DataFrame, scalers: DataFrame, fraction: float) ->
 def condition_examples(series: DataFrame) -> DataFrame:
     """Pair each observed condition with the readings of the row before it."""
     paired = with_previous(series, STATION, VARIABLES).where(F.col("condition_text").isNotNull())
-    previous = [F.col("previous")[name].alias(new) for name, new in zip(VARIABLES, PREVIOUS_VARIABLES)]
+    previous = [
+        F.col("previous")[name].alias(new) for name, new in zip(VARIABLES, PREVIOUS_VARIABLES)
+    ]
     return paired.select(*STATION, "ts", *previous, "condition_text")
 
 
@@ -62,7 +64,9 @@ def predicted_readings(model: SequenceModel) -> list[Column]:
     return [model.prediction(name).alias(column) for name, column in PREDICTION_NAMES.items()]
 
 
-def one_step_predictions(model: SequenceModel, series: DataFrame, sequence_length: int) -> DataFrame:
+def one_step_predictions(
+    model: SequenceModel, series: DataFrame, sequence_length: int
+) -> DataFrame:
     """Add `predicted` to every reading that has enough predecessors."""
     keep = [*STATION, "ts", *VARIABLES]
     return model.score(series, STATION, F.array(*model.inputs.names), keep, sequence_length)

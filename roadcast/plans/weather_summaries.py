@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions import times
@@ -72,7 +72,9 @@ def head_and_tail(series: DataFrame, count: int = 5) -> DataFrame:
     """Give the first and last `count` rows of each clean series, both in time order."""
     row_no = (F.col("idx") + 1).cast("int").alias("row_no")
     head, tail = (
-        pick(series, STATION, ["ts"], count).select(*STATION, F.lit(side).alias("side"), row_no, "ts", *VARIABLES)
+        pick(series, STATION, ["ts"], count).select(
+            *STATION, F.lit(side).alias("side"), row_no, "ts", *VARIABLES
+        )
         for side, pick in (("head", first_rows), ("tail", last_rows))
     )
     return head.union(tail)
@@ -101,27 +103,38 @@ def gaps(raw: DataFrame, longer_than_seconds: int = 3600) -> DataFrame:
     )
     neighbours = F.arrays_zip("times", F.slice("times", 2, F.size("times")))
     within_days = days.select(*STATION, F.inline(neighbours).alias("gap_start", "gap_end"))
-    ends = days.select(*STATION, F.array_min("times").alias("first"), F.array_max("times").alias("last"))
+    ends = days.select(
+        *STATION, F.array_min("times").alias("first"), F.array_max("times").alias("last")
+    )
     day_before = F.lag("last").over(Window.partitionBy(*STATION).orderBy("first"))
     steps = within_days.union(ends.select(*STATION, day_before, "first"))
     seconds = times.seconds_between(F.col("gap_start"), F.col("gap_end"))
-    return steps.withColumn("gap_seconds", seconds).where(F.col("gap_seconds") > longer_than_seconds)
+    return steps.withColumn("gap_seconds", seconds).where(
+        F.col("gap_seconds") > longer_than_seconds
+    )
 
 
 def usual_ranges(raw: DataFrame) -> DataFrame:
     """Give the exact count and extremes and the estimated `QUANTILES` per station and variable."""
-    distinct = weather.typed_readings(raw).select(*STATION, "reading_id", *VARIABLES).distinct()
-    estimates = F.percentile_approx("reading", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        _per_variable(distinct, STATION, VARIABLES)
-        .where(F.col("reading").isNotNull())
-        .groupBy(*STATION, "variable")
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("reading").alias("lowest"),
-            F.max("reading").alias("highest"),
-            *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)],
+
+    def summary(name: str) -> Column:
+        estimates = F.percentile_approx(name, list(QUANTILES.values()), QUANTILE_ACCURACY)
+        return F.struct(
+            F.count(name).alias("readings"),
+            F.min(name).alias("lowest"),
+            F.max(name).alias("highest"),
+            *[estimates[place].alias(quantile) for place, quantile in enumerate(QUANTILES)],
         )
+
+    return (
+        weather.typed_readings(raw)
+        .select(*STATION, "reading_id", *VARIABLES)
+        .distinct()
+        .groupBy(*STATION)
+        .agg(*[summary(name).alias(name) for name in VARIABLES])
+        .unpivot(STATION, None, "variable", "summary")
+        .select(*STATION, "variable", "summary.*")
+        .where(F.col("readings") > 0)
     )
 
 

@@ -18,7 +18,9 @@ def save_output(
     df: DataFrame, output_dir: str | None, name: str, partition_by: str | None = None
 ) -> DataFrame:
     """Write a named table into an output folder, in place of an earlier one, and read it back."""
-    return save_table(df, table_path(output_folder(df.sparkSession, output_dir), name), partition_by)
+    return save_table(
+        df, table_path(output_folder(df.sparkSession, output_dir), name), partition_by
+    )
 
 
 def quarantine(checked: DataFrame, output_dir: str | None, name: str) -> DataFrame:

@@ -58,7 +58,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def use_idle_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle. A large scan is returned as it is."""
+    """Spread a scan by its first column, an id, if it would otherwise leave most cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan

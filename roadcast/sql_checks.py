@@ -1,25 +1,25 @@
 """Plain DuckDB SQL that restates what jobs return, for checking them on small data.
 
-A job's statement is `sql/<job>.sql` in the job's package. A first line `-- uses: a, b` names other
+A job's statement is `sql/<job>.sql` in the job's package. A line `-- uses: a, b` names other
 statements that it reads like tables: those of other jobs, or the parts in `jobs/sql/shared`.
 """
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
 def _read_folder(package: str, folder: str) -> dict[str, str]:
-    entries = [entry for entry in (files(package) / folder).iterdir() if entry.name.endswith(".sql")]
+    entries = [
+        entry for entry in (files(package) / folder).iterdir() if entry.name.endswith(".sql")
+    ]
     return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries}
 
 
 def _dependencies(text: str, known: dict[str, str]) -> list[str]:
     """List what a statement uses, directly or not, each after the statements it needs itself."""
-    first_line = text.partition("\n")[0]
-    if not first_line.startswith(_USES):
-        return []
-    used = [name.strip() for name in first_line.removeprefix(_USES).split(",")]
+    used = [name for names in _USES.findall(text) for name in names.split(", ")]
     ordered = [needed for name in used for needed in (*_dependencies(known[name], known), name)]
     return list(dict.fromkeys(ordered))
 
@@ -30,6 +30,8 @@ def check_statements(*packages: str) -> dict[str, str]:
     statements = {}
     for package in packages:
         for name, text in sorted(_read_folder(package, "sql").items()):
-            parts = ",\n".join(f"{used} AS (\n{known[used]})" for used in _dependencies(text, known))
+            parts = ",\n".join(
+                f"{used} AS (\n{known[used]})" for used in _dependencies(text, known)
+            )
             statements[name] = f"WITH {parts}\nSELECT * FROM (\n{text})" if parts else text
     return statements

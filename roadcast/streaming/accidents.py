@@ -35,7 +35,9 @@ def stream_monthly_vehicles(
     folder = output_folder(spark, output_dir)
     reports = stream_table(spark, data_dir, "accidents", settings.files_per_batch)
     totals = accidents.by_calendar_month(accidents.typed_accidents(reports))
-    table = MergeTable(spark, f"{folder}/monthly_vehicles", totals.schema, settings.by_bucket("road"))
+    table = MergeTable(
+        spark, f"{folder}/monthly_vehicles", totals.schema, settings.by_bucket("road")
+    )
     run_stream(totals, lambda changed: table.merge(changed, newest), folder, settings)
     return table.read()
 
@@ -73,11 +75,14 @@ def stream_accident_weather_match(
     )
     lines = reports.unionByName(readings, allowMissingColumns=True)
     slots = MergeTable(spark, f"{folder}/slot_weather", _readings_in(lines).schema, by_slot)
-    schema = _reports_in(lines).join(slots.read([]), SLOT, "left").select(*_REPORT, *_MATCHED).schema
+    schema = _reports_in(lines).join(slots.read([]), SLOT, "left").select(
+        *_REPORT, *_MATCHED
+    ).schema
     matches = MergeTable(spark, f"{folder}/matches", schema, by_slot)
 
     def update(batch: DataFrame) -> None:
-        revised = slots.merge(_readings_in(use_idle_cores(batch)), accident_weather.slot_weather)
+        observed = _readings_in(use_idle_cores(batch.select(readings.columns)))
+        revised = slots.merge(observed, accident_weather.slot_weather)
         with cached(_reports_in(batch)) as arrived:
             if touched := {*revised, *by_slot.touched_by(arrived)}:
                 affected = matches.read(touched).select(_REPORT).union(arrived).distinct()

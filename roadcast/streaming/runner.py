@@ -35,7 +35,9 @@ def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame], object], folder: str, settings: StreamSettings
 ) -> None:
     """Pass each micro-batch to `handle`, continuing from the checkpoint in `folder`."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.outputMode("update").option(
+        "checkpointLocation", f"{folder}/checkpoint"
+    )
     if settings.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -1,35 +1,86 @@
 """Building small tables and comparing results."""
 
+import csv
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadcast.sources.tables import SCHEMAS
+from roadcast.sql_checks import check_statements
+
+STATEMENTS = check_statements("roadcast.jobs", "roadcast.streaming")
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def write_table(folder: Path | str, name: str, rows: Iterable[tuple], part: str = "part-0") -> str:
     """Add a file of rows to a raw table in a data folder, and return that folder."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    table = pa.Table.from_pylist(
+        [dict(zip(schema.names, row, strict=True)) for row in rows], schema
+    )
     target = Path(folder, f"{name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, target / f"{part}.parquet")
     return str(folder)
 
 
+def reading(reading_id: int, station: int, ts: datetime, *values: object) -> tuple:
+    """Make a raw weather line from a temperature, humidity, pressure and condition."""
+    temperature, humidity, pressure, condition = values
+    clock, fetched_at = f"{ts:%I:%M %p}", ts + timedelta(days=1)
+    numbers = f"{temperature} °F", f"{humidity} %", "3 mph", f"{pressure} in"
+    return reading_id, station, f"{ts:%m/%d/%Y}", clock, *numbers, condition, fetched_at
+
+
+def stored_rows(folder: Path | str, name: str) -> list[dict]:
+    """Read a named Parquet table without Spark."""
+    return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """Read all CSV files below a folder without Spark."""
+    texts = [path.read_text("utf-8") for path in sorted(folder.rglob("*.csv"))]
+    return [row for text in texts for row in csv.DictReader(text.splitlines())]
+
+
+@contextmanager
+def spark_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def plan_of(df: DataFrame) -> str:
+    """Give the physical plan of a frame as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def expected(job: str, data_dir: str) -> pa.Table:
+    """Give what a job should return, according to its SQL statement."""
+    return run_sql(STATEMENTS[job], data_dir)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
+                name
+            )
         return connection.sql(statement).to_arrow_table()
 
 
@@ -56,10 +107,10 @@ def _same(one: object, other: object) -> bool:
     return False
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Check that two results have the same columns and rows, in any order."""
-    assert actual.schema.names == expected.schema.names
-    found, wanted = rows_of(actual), rows_of(expected)
-    for one, other in zip(found, wanted):
+    assert actual.schema.names == wanted.schema.names
+    actual_rows, wanted_rows = rows_of(actual), rows_of(wanted)
+    for one, other in zip(actual_rows, wanted_rows):
         assert _same(one, other), f"{one} differs from the expected {other}"
-    assert len(found) == len(wanted)
+    assert len(actual_rows) == len(wanted_rows)
