@@ -1,7 +1,7 @@
 """Table rows and cell texts of stored HTML pages.
 
-The structure is found in the JVM with patterns that never backtrack. Only character entities need
-Python, for its complete table of their names. Nested tables are not supported.
+The structure is found in the JVM with patterns that cope with pages of any size. Only character
+entities need Python, for its complete table of their names. Nested tables are not supported.
 """
 
 import html
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.text import WHITE_SPACE
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 # Groups 1 and 2 are a table tag without its attributes; for other markup they stay empty.
 _MARKUP = (
     rf"(?is)(</?t(?:d|r|head|h|body|foot|able))(?=[\s/>]){_ATTRIBUTES}(>)"
@@ -24,7 +24,7 @@ _WHITE_SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
 
 def _element(tags: str, ended_by: str) -> Column:
     """Match a bare start tag and capture what follows, up to the first tag that ends it."""
-    return F.lit(rf"(?i)<(?:{tags})>((?:[^<]++|<(?!(?:{ended_by})>))*+)")
+    return F.lit(rf"(?i)<(?:{tags})>([^<]*(?:<(?!(?:{ended_by})>)[^<]*)*+)")
 
 
 def body_rows(page: Column) -> Column:

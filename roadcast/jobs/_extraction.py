@@ -1,7 +1,9 @@
 """Extracting stored weather pages into CSV files, in batches that a restart does not repeat."""
 
 import logging
+from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,81 +22,87 @@ logger = logging.getLogger(__name__)
 DAYS_PER_BATCH = 184
 
 _LEDGER = "station_id bigint, page_date date, page_id bigint, body_rows int, observation_rows int"
+_COMPLETE = "_COMPLETE"
+
+
+def _stretches(first_day: date, last_day: date, days: int) -> Iterator[tuple[date, date]]:
+    if first_day > last_day:
+        raise ValueError(f"The period starts on {first_day}, after its end on {last_day}")
+    for offset in range(0, (last_day - first_day).days + 1, days):
+        start = first_day + timedelta(offset)
+        yield start, min(start + timedelta(days - 1), last_day)
 
 
 class Extraction:
-    """An output folder of the page extraction.
+    """An output folder of the page extraction, either resumed or about to be replaced.
 
     `lines/batch=N/station_id=S/` holds the weather files, and `days/batch=N/` the ledger of their
-    days. A batch counts once its ledger is complete. A restart takes the number of a batch that was
-    cut short, and so replaces its half-written files.
+    days. A batch counts once both are written and a marker lies beside its files. A restart takes
+    the number of a batch that was cut short, and so replaces its half-written files.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, days_per_batch: int = DAYS_PER_BATCH
-    ) -> None:
-        self.spark, self.folder, self.days_per_batch = spark, folder, days_per_batch
-
-    def start_over(self) -> None:
-        """Replace the earlier output by an empty one, ledger first."""
-        nothing = self.spark.range(0).withColumn("batch", F.lit(0))
-        for part in ("days", "lines"):
-            save_table(nothing, f"{self.folder}/{part}", partition_by="batch")
+    def __init__(self, spark: SparkSession, folder: str, resume: bool = True) -> None:
+        self.spark, self.folder = spark, folder
+        self._lines, self._days = f"{folder}/lines", f"{folder}/days"
+        self._batches = [
+            name
+            for name in files.list_names(spark, self._lines)
+            if resume and files.exists(spark, f"{self._lines}/{name}/{_COMPLETE}")
+        ]
 
-    def extract(self, stored_pages: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    def extract(
+        self, stored_pages: DataFrame, first_day: date, last_day: date, days_per_batch: int
+    ) -> DataFrame:
         """Write the days of a period that are not complete yet, and return their parsed pages.
 
         Days without a page stay open for the next run. They and the empty days are reported in the
         table `problem_days`.
         """
-        extracted = pages.parse_pages(stored_pages).limit(0)
-        for offset in range(0, (last_day - first_day).days + 1, self.days_per_batch):
-            start = first_day + timedelta(offset)
-            end = min(start + timedelta(self.days_per_batch - 1), last_day)
+        earlier = self.completed_days().select(STATION_DAY) if self._batches else None
+        extracted = []
+        for start, end in _stretches(first_day, last_day, days_per_batch):
             due = pages.in_period(stored_pages, start, end)
-            if self._complete_batches():
-                due = lookup(
-                    due, self.completed_days().select(STATION_DAY), STATION_DAY, "left_anti"
-                )
+            if earlier is not None:
+                due = lookup(due, earlier, STATION_DAY, "left_anti")
             parsed = materialize(pages.latest_pages(pages.parse_pages(due)))
-            if not parsed.isEmpty():
+            if not self._batches or not parsed.isEmpty():
                 self._write_batch(parsed)
-                extracted = extracted.unionByName(parsed)
+            extracted.append(parsed)
         self._report(stored_pages, first_day, last_day)
-        return extracted
+        return reduce(DataFrame.unionByName, extracted)
 
     def completed_days(self) -> DataFrame:
         """Read the ledger: the page and row counts of every day that has been written."""
-        ledgers = [f"{self.folder}/days/{batch}" for batch in self._complete_batches()]
+        ledgers = [f"{self._days}/{batch}" for batch in self._batches]
         return self.spark.read.schema(_LEDGER).parquet(*ledgers)
 
     def lines(self) -> DataFrame:
         """Read the weather files of the complete batches back as text, with their station."""
-        layout, root = csv_files.WEATHER_FILE, f"{self.folder}/lines"
-        schema = ", ".join([*(f"`{name}` string" for name in layout.headings), "station_id bigint"])
-        paths = [f"{root}/{batch}" for batch in self._complete_batches()]
-        reader = self.spark.read.options(**csv_files.DIALECT)
-        if paths:
-            reader = reader.option("basePath", root)
-        return reader.csv(paths, schema).withColumnsRenamed(layout.headings).drop("batch")
-
-    def _complete_batches(self) -> list[str]:
-        names = files.list_names(self.spark, f"{self.folder}/days")
-        return [
-            name for name in names if files.is_complete(self.spark, f"{self.folder}/days/{name}")
-        ]
+        headings = csv_files.WEATHER_FILE.headings
+        schema = ", ".join([*(f"`{heading}` string" for heading in headings), "station_id bigint"])
+        reader = self.spark.read.options(**csv_files.DIALECT, basePath=self._lines)
+        lines = reader.csv([f"{self._lines}/{batch}" for batch in self._batches], schema)
+        return lines.withColumnsRenamed(headings).drop("batch")
 
     def _write_batch(self, parsed: DataFrame) -> None:
-        batch = f"batch={len(self._complete_batches())}"
+        batch = f"batch={len(self._batches)}"
         # The days of a batch bound what one station can put into a task.
-        lines = pages.observations(parsed).repartition(*STATION).sortWithinPartitions(
-            *STATION_DAY, "row_no"
-        )
-        columns = csv_files.file_columns(csv_files.WEATHER_FILE)
-        csv_files.write_csv(
-            lines.select(*STATION, *columns), f"{self.folder}/lines/{batch}", STATION
+        lines = (
+            pages.observations(parsed)
+            .repartition(*STATION)
+            .sortWithinPartitions(*STATION_DAY, "row_no")
+            .select(*STATION, *csv_files.file_columns(csv_files.WEATHER_FILE))
         )
-        save_table(pages.row_counts(parsed).drop("fetched_at"), f"{self.folder}/days/{batch}")
+        if self._batches:
+            csv_files.write_csv(lines, f"{self._lines}/{batch}", STATION)
+        else:
+            # The first batch takes the place of all earlier files.
+            csv_files.write_csv(
+                lines.withColumn("batch", F.lit(0)), self._lines, ["batch", *STATION]
+            )
+        save_table(pages.row_counts(parsed).drop("fetched_at"), f"{self._days}/{batch}")
+        files.write_bytes(self.spark, f"{self._lines}/{batch}/{_COMPLETE}", b"")
+        self._batches.append(batch)
 
     def _report(self, stored_pages: DataFrame, first_day: date, last_day: date) -> None:
         days = pages.day_status(stored_pages, self.completed_days(), first_day, last_day)

@@ -1,20 +1,18 @@
-"""Jobs that take in CSV files."""
+"""Jobs that take in CSV files.
+
+Rows are rebalanced before they are written. That sizes the output files, and it reads all input
+first, so a refused file leaves the earlier table in place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.plans import accidents, traffic, weather
 from roadcast.sources import csv_files
+from roadcast.sources.csv_files import as_raw_table, read_csv
 from roadcast.sources.outputs import save_output
 
 
-def _read_raw(
-    spark: SparkSession, csv_dir: str, table: str, station_id: int | None, multi_line: bool
-) -> DataFrame:
-    lines = csv_files.read_csv(spark, csv_dir, csv_files.LAYOUTS[table], multi_line)
-    return csv_files.as_raw_table(lines, table, station_id)
-
-
 def import_csv(
     spark: SparkSession,
     csv_dir: str,
@@ -25,22 +23,22 @@ def import_csv(
 ) -> DataFrame:
     """Store CSV files as one raw table of a data folder, which the other jobs can then read.
 
-    `table` is accidents, weather_readings, training_slots, traffic_counts or traffic_slots. Lines
-    that name no station belong to `station_id`.
+    `table` is accidents, weather_readings, training_slots, traffic_counts or traffic_slots. Files
+    without a station column belong to `station_id`.
     """
     if table not in csv_files.LAYOUTS:
         raise ValueError(f"CSV files can fill only these tables: {', '.join(csv_files.LAYOUTS)}")
-    return save_output(_read_raw(spark, csv_dir, table, station_id, multi_line), output_dir, table)
+    lines = read_csv(spark, csv_dir, csv_files.LAYOUTS[table], multi_line)
+    return save_output(as_raw_table(lines, table, station_id).hint("rebalance"), output_dir, table)
 
 
 def load_accident_files(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Load accident files with Thai headers into `typed_accidents`, keeping every line."""
-    raw = _read_raw(spark, csv_dir, "accidents", None, multi_line)
-    return save_output(
-        accidents.accident_listing(raw).hint("rebalance"), output_dir, "typed_accidents"
-    )
+    lines = read_csv(spark, csv_dir, csv_files.ACCIDENT_FILE, multi_line)
+    typed = accidents.accident_listing(as_raw_table(lines, "accidents"))
+    return save_output(typed.hint("rebalance"), output_dir, "typed_accidents")
 
 
 def load_weather_files(
@@ -51,13 +49,18 @@ def load_weather_files(
     multi_line: bool = True,
 ) -> DataFrame:
     """Load weather files, with or without units, into `typed_weather`, partitioned by `obs_day`."""
-    raw = _read_raw(spark, csv_dir, "weather_readings", station_id, multi_line)
-    typed = weather.typed_readings(raw).drop("fetched_at").distinct()
-    by_day = typed.withColumn("obs_day", F.col("ts").cast("date"))
+    lines = read_csv(spark, csv_dir, csv_files.WEATHER_FILE, multi_line)
+    by_day = (
+        weather.typed_readings(as_raw_table(lines, "weather_readings", station_id))
+        .drop("fetched_at")
+        .distinct()
+        .withColumn("obs_day", F.col("ts").cast("date"))
+        .hint("rebalance", "obs_day")
+    )
     return save_output(by_day, output_dir, "typed_weather", partition_by="obs_day").drop("obs_day")
 
 
 def traffic_file_totals(spark: SparkSession, csv_dir: str, multi_line: bool = True) -> DataFrame:
     """Total the vehicle classes that a delivery of traffic files has, warning if it has none."""
-    lines = csv_files.read_csv(spark, csv_dir, csv_files.TRAFFIC_FILE, multi_line)
+    lines = read_csv(spark, csv_dir, csv_files.TRAFFIC_FILE, multi_line)
     return traffic.totals_of_present_classes(lines)

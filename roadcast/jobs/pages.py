@@ -44,13 +44,10 @@ def weather_scrape_to_csv(
     A rerun replaces the earlier output; with `resume` it adds only the days that are missing.
     Returns the observations that this run wrote.
     """
-    if first_day > last_day:
-        raise ValueError(f"The period starts on {first_day}, after its end on {last_day}")
     stored = read_table(spark, data_dir, "weather_pages")
-    extraction = Extraction(spark, output_folder(spark, output_dir), days_per_batch)
-    if not resume:
-        extraction.start_over()
-    return pages.observations(extraction.extract(stored, first_day, last_day)).drop("page_date")
+    extraction = Extraction(spark, output_folder(spark, output_dir), resume)
+    extracted = extraction.extract(stored, first_day, last_day, days_per_batch)
+    return pages.observations(extracted).drop("page_date")
 
 
 def weather_scrape_resume(

@@ -35,7 +35,8 @@ def road_geojson_load(
 ) -> DataFrame:
     """Type the saved road features as `typed_roads`, and write the lines back to `roads.geojson`.
 
-    Text that is not valid JSON goes to `quarantine/`.
+    Text that is not valid JSON goes to `quarantine/`. `import_geojson` makes the input table from
+    files of either GeoJSON form.
     """
     folder, lines = output_folder(spark, output_dir), read_table(spark, data_dir, "road_features")
     save_output(road_map.invalid_lines(lines), f"{folder}/quarantine", "road_features")

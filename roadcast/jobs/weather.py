@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.functions.times import period_start
 from roadcast.jobs._inputs import read_readings, read_series
 from roadcast.operators.samples import Sampling, last_window
 from roadcast.plans import weather, weather_summaries
@@ -38,13 +39,17 @@ def weather_upsert(
     """
     folder, raw = output_folder(spark, output_dir), read_readings(spark, data_dir)
     save_output(weather.untimed_lines(raw), f"{folder}/quarantine", "weather_readings")
-    timed, by_delivery = weather.timed_readings(raw), Partitioning.by_period("fetched_at", "month")
-    deliveries = materialize(timed.withColumn("delivery", by_delivery.value), "delivery")
-    by_time = Partitioning.by_period("ts", period)
+    timed, by_time = weather.timed_readings(raw), Partitioning.by_period("ts", period)
     table = MergeTable(spark, f"{folder}/current_readings", timed.schema, by_time)
-    for month in by_delivery.touched_by(deliveries):
-        delivery = deliveries.where(F.col("delivery") == month).drop("delivery")
-        table.merge(delivery, weather.current_readings)
+    lines = materialize(timed.withColumn("month", period_start("fetched_at", "month")), "month")
+    # One row for each month, naming the partitions that its delivery touches.
+    for month, touched in sorted(
+        lines.groupBy("month").agg(F.collect_set(by_time.value)).collect()
+    ):
+        delivery = lines.where(F.col("month") == month).drop("month")
+        table.replace_partitions(
+            weather.current_readings(table.read(touched).unionByName(delivery))
+        )
     return table.read()
 
 

@@ -32,11 +32,9 @@ def day_night_label(ts: Column) -> Column:
 
 
 def typed_slots(raw: DataFrame) -> DataFrame:
-    """Replace the mixed date and clock texts by `ts`, which is null if either is unreadable."""
+    """Add `ts` from the mixed date and clock texts; it is null if either is unreadable."""
     day = times.parse_date(F.col("slot_date"), times.DateOrder.DAY_FIRST_IF_POSSIBLE)
-    return raw.withColumn("ts", times.at_clock(day, F.col("slot_time"))).drop(
-        "slot_date", "slot_time"
-    )
+    return raw.withColumn("ts", times.at_clock(day, F.col("slot_time")))
 
 
 def number_all_slots(slots: DataFrame) -> DataFrame:
@@ -53,10 +51,9 @@ def with_calendar(slots: DataFrame) -> DataFrame:
 
 def usable_slots(slots: DataFrame) -> DataFrame:
     """Number each station's typed slots that have a time, a day or night label and all numbers."""
-    complete = slots.dropna(subset=[*VARIABLES, *TARGETS]).where(
-        F.col("day_night").isin(DAY, NIGHT)
-    )
-    return with_calendar(number_series(drop_missing(complete, ["ts"]), STATION, _SLOT_ORDER))
+    labelled = slots.where(F.col("day_night").isin(DAY, NIGHT)).drop("slot_date", "slot_time")
+    complete = drop_missing(labelled.dropna(subset=[*VARIABLES, *TARGETS]), ["ts"])
+    return with_calendar(number_series(complete, STATION, _SLOT_ORDER))
 
 
 def indicator_conditions(slots: DataFrame) -> list[str]:

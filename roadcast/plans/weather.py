@@ -113,8 +113,10 @@ def with_faults(raw: DataFrame) -> DataFrame:
             F.lit(name).alias("field_name"), kind.alias("fault"), F.col(name).alias("raw_text")
         )
 
-    faults = list_where((value.isNull(), fault(name)) for name, value in fields.items())
-    return raw.distinct().withColumn("faults", faults)
+    parsed = F.struct(*[value.alias(name) for name, value in fields.items()])
+    lines = compute_once(raw.distinct().withColumn("parsed", parsed), ["parsed"])
+    faults = list_where((F.col("parsed")[name].isNull(), fault(name)) for name in fields)
+    return lines.select(*raw.columns, faults.alias("faults"))
 
 
 def list_faults(checked: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The raw Parquet tables of a data folder, and plain Parquet output."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadcast.sources import files
 
@@ -86,12 +85,7 @@ def stream_table(
 
 
 def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a Parquet table in place of an earlier one and return it as read back.
-
-    Partitions are rebalanced first, so a small one becomes one file and a large one is written by
-    many tasks.
-    """
-    rows = df.hint("rebalance", F.col(partition_by)) if partition_by else df
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Write a Parquet table in place of an earlier one and return it as read back."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
