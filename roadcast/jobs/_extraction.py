@@ -21,8 +21,8 @@ logger = logging.getLogger(__name__)
 
 DAYS_PER_BATCH = 184
 
-_LEDGER = "station_id bigint, page_date date, page_id bigint, body_rows int, observation_rows int"
-_COMPLETE = "_COMPLETE"
+_LEDGER = "_ledger/days"
+_DAYS = "station_id bigint, page_date date, page_id bigint, body_rows int, observation_rows int"
 
 
 def _stretches(first_day: date, last_day: date, days: int) -> Iterator[tuple[date, date]]:
@@ -36,19 +36,16 @@ def _stretches(first_day: date, last_day: date, days: int) -> Iterator[tuple[dat
 class Extraction:
     """An output folder of the page extraction, either resumed or about to be replaced.
 
-    `lines/batch=N/station_id=S/` holds the weather files, and `days/batch=N/` the ledger of their
-    days. A batch counts once both are written and a marker lies beside its files. A restart takes
-    the number of a batch that was cut short, and so replaces its half-written files.
+    `lines/batch=N/station_id=S/` holds the weather files. Each batch ends by writing a ledger of
+    its days, hidden beside them, and counts only once that is complete. A restart takes the number
+    of a batch that was cut short, and so replaces its half-written files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, resume: bool = True) -> None:
-        self.spark, self.folder = spark, folder
-        self._lines, self._days = f"{folder}/lines", f"{folder}/days"
-        self._batches = [
-            name
-            for name in files.list_names(spark, self._lines)
-            if resume and files.exists(spark, f"{self._lines}/{name}/{_COMPLETE}")
-        ]
+        self.spark, self.folder, self._lines = spark, folder, f"{folder}/lines"
+        found = [f"{self._lines}/{name}" for name in files.list_names(spark, self._lines)]
+        complete = [batch for batch in found if files.is_complete(spark, f"{batch}/{_LEDGER}")]
+        self._batches = complete if resume else []
 
     def extract(
         self, stored_pages: DataFrame, first_day: date, last_day: date, days_per_batch: int
@@ -73,19 +70,19 @@ class Extraction:
 
     def completed_days(self) -> DataFrame:
         """Read the ledger: the page and row counts of every day that has been written."""
-        ledgers = [f"{self._days}/{batch}" for batch in self._batches]
-        return self.spark.read.schema(_LEDGER).parquet(*ledgers)
+        ledgers = [f"{batch}/{_LEDGER}" for batch in self._batches]
+        return self.spark.read.schema(_DAYS).parquet(*ledgers)
 
     def lines(self) -> DataFrame:
         """Read the weather files of the complete batches back as text, with their station."""
         headings = csv_files.WEATHER_FILE.headings
         schema = ", ".join([*(f"`{heading}` string" for heading in headings), "station_id bigint"])
         reader = self.spark.read.options(**csv_files.DIALECT, basePath=self._lines)
-        lines = reader.csv([f"{self._lines}/{batch}" for batch in self._batches], schema)
+        lines = reader.csv(self._batches, schema)
         return lines.withColumnsRenamed(headings).drop("batch")
 
     def _write_batch(self, parsed: DataFrame) -> None:
-        batch = f"batch={len(self._batches)}"
+        batch = f"{self._lines}/batch={len(self._batches)}"
         # The days of a batch bound what one station can put into a task.
         lines = (
             pages.observations(parsed)
@@ -94,14 +91,12 @@ class Extraction:
             .select(*STATION, *csv_files.file_columns(csv_files.WEATHER_FILE))
         )
         if self._batches:
-            csv_files.write_csv(lines, f"{self._lines}/{batch}", STATION)
+            csv_files.write_csv(lines, batch, STATION)
         else:
             # The first batch takes the place of all earlier files.
-            csv_files.write_csv(
-                lines.withColumn("batch", F.lit(0)), self._lines, ["batch", *STATION]
-            )
-        save_table(pages.row_counts(parsed).drop("fetched_at"), f"{self._days}/{batch}")
-        files.write_bytes(self.spark, f"{self._lines}/{batch}/{_COMPLETE}", b"")
+            first = lines.withColumn("batch", F.lit(0))
+            csv_files.write_csv(first, self._lines, ["batch", *STATION])
+        save_table(pages.row_counts(parsed).drop("fetched_at"), f"{batch}/{_LEDGER}")
         self._batches.append(batch)
 
     def _report(self, stored_pages: DataFrame, first_day: date, last_day: date) -> None:

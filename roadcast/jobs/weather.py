@@ -43,13 +43,11 @@ def weather_upsert(
     table = MergeTable(spark, f"{folder}/current_readings", timed.schema, by_time)
     lines = materialize(timed.withColumn("month", period_start("fetched_at", "month")), "month")
     # One row for each month, naming the partitions that its delivery touches.
-    for month, touched in sorted(
-        lines.groupBy("month").agg(F.collect_set(by_time.value)).collect()
-    ):
+    months = lines.groupBy("month").agg(F.collect_set(by_time.value)).collect()
+    for month, touched in sorted(months):
         delivery = lines.where(F.col("month") == month).drop("month")
-        table.replace_partitions(
-            weather.current_readings(table.read(touched).unionByName(delivery))
-        )
+        merged = weather.current_readings(table.read(touched).unionByName(delivery))
+        table.replace_partitions(merged)
     return table.read()
 
 

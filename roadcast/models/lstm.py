@@ -12,6 +12,7 @@ import numpy as np
 _INPUT, _FORGET, _CANDIDATE, _OUTPUT = range(4)
 # Samples per forward pass at prediction time, few enough for the gates to stay in the CPU cache.
 _PREDICTION_CHUNK = 96
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,10 @@ class Network:
 
 
 class _LayerRunner:
-    """Runs one layer over all steps of a batch, reusing its buffers from batch to batch."""
+    """Runs one layer over all steps of a batch, reusing its buffers from batch to batch.
+
+    `fed` holds what each step's weights multiply. A name `of_x` is the gradient with respect to x.
+    """
 
     def __init__(self, weights: np.ndarray) -> None:
         self.weights = weights.reshape(4, len(weights) // 4, -1)
@@ -126,9 +130,8 @@ class _LayerRunner:
 
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four gates.
         half = np.array([0.5, 0.5, 1, 0.5], self.weights.dtype).reshape(4, 1, 1)
-        halved, factor = (self.weights * half).swapaxes(1, 2).copy(), np.ones_like(
-            self.gates[0]
-        ) * half
+        halved = (self.weights * half).swapaxes(1, 2).copy()
+        factor = np.ones_like(self.gates[0]) * half
         offset, cell = 1 - factor, np.zeros_like(factor[0])
         for step in range(steps):
             gates = np.matmul(self.fed[step], halved, out=self.gates[step % kept])
@@ -151,6 +154,7 @@ class _LayerRunner:
             added, _, squashed, output = terms
             of_output += of_outputs[step]
             of_cell += of_output * (gates[_OUTPUT] - output * squashed)
+            # A sigmoid gate s has the slope s * (1 - s), and its term already holds the factor s.
             slopes = 1 - gates
             slopes *= terms
             np.subtract(gates[_INPUT], added * gates[_CANDIDATE], out=slopes[_CANDIDATE])
@@ -192,7 +196,7 @@ class Adam:
         """Move the weights against a gradient."""
         weights, mean, square = self.state
         self.steps += 1
-        mean += 0.1 * (gradient - mean)
-        square += 0.001 * (gradient * gradient - square)
-        spread = np.sqrt(square / (1 - 0.999**self.steps)) + 1e-8
-        weights -= rate / (1 - 0.9**self.steps) * mean / spread
+        mean += (1 - _MEAN_DECAY) * (gradient - mean)
+        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+        spread = np.sqrt(square / (1 - _SQUARE_DECAY**self.steps)) + _EPSILON
+        weights -= rate / (1 - _MEAN_DECAY**self.steps) * mean / spread

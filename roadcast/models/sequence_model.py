@@ -46,9 +46,8 @@ class SequenceModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> "SequenceModel | None":
         """Read a model from a folder's `saved_models` and check its shapes; None if absent."""
-        stored = read_table(spark, folder, "saved_models").where(
-            F.col("model_name") == name
-        ).first()
+        models = read_table(spark, folder, "saved_models")
+        stored = models.where(F.col("model_name") == name).first()
         if stored is None:
             return None
         try:

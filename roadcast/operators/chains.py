@@ -28,9 +28,8 @@ _FIRST, _LAST = 0, -1
 def _single_link_pieces(links: DataFrame) -> DataFrame:
     """Make each distinct link a piece and mark its open ends, with aggregations only."""
     low, high = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    pairs = links.where(F.col("a") != F.col("b")).groupBy(low, high).agg(
-        F.min("area").alias("area")
-    )
+    proper = links.where(F.col("a") != F.col("b"))
+    pairs = proper.groupBy(low, high).agg(F.min("area").alias("area"))
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     passed_through = (
         pairs.select(F.inline(both_ways))
@@ -72,6 +71,7 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = []
         while entry:
             number, side = entry
+            # The piece begins with the node that the path ends with.
             path[-1:] = pieces[number]["path"][:: 1 if side == _FIRST else -1]
             end = (number, _LAST if side == _FIRST else _FIRST)
             entry = partners.get(end)
@@ -101,7 +101,8 @@ def junction_chains(links: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> D
     """
     pieces = materialize(_single_link_pieces(links))
     cores = links.sparkSession.sparkContext.defaultParallelism
-    tasks, place, finished = max(_tasks_for(pieces, nodes_per_task), cores), F.col("area"), []
+    tasks, place = max(_tasks_for(pieces, nodes_per_task), cores), F.col("area")
+    finished = []
     for seed in count():
         gathered = pieces.repartition(tasks, place).select("path", "is_open")
         joined = materialize(gathered.mapInArrow(_join_pieces, _PIECES))

@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
 In each pass every vertex merges into the neighbour with the lowest hash. That shrinks any graph by
-a constant factor, so a road a million ways long takes no more passes than its size suggests.
+a constant factor, so the passes grow with the logarithm of its size and not with its diameter.
 """
 
 from collections.abc import Iterator
@@ -31,9 +31,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the vertices in a column by their leaders, where they have one."""
-    led = lookup(
-        df, leaders.select(F.col("vertex").alias(column), leaders.leader.alias("_next")), [column]
-    )
+    led = lookup(df, leaders.select("vertex", "leader").toDF(column, "_next"), [column])
     return led.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 

@@ -62,14 +62,15 @@ def asof_join(
         *by, "ts", F.explode(days_served).alias("day"), F.struct(*values).alias("offer")
     )
     moments = drop_missing(events.select(*by, "ts"), [*by, "ts"]).distinct()
-    timeline = offers.unionByName(moments.withColumn("day", ts.cast("date")), True)
+    questions = moments.withColumn("day", ts.cast("date"))
 
     is_event = F.col("offer").isNull()
-    so_far = Window.partitionBy(*by, "day").orderBy("ts", is_event)
-    latest = F.last("offer", ignorenulls=True).over(
-        so_far.rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*by, "day").orderBy("ts", is_event)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matches = (
+        offers.unionByName(questions, allowMissingColumns=True)
+        .withColumn("match", F.last("offer", ignorenulls=True).over(so_far))
+        .where(is_event & (ts - tolerance <= F.col("match.ts")))
+        .select(*by, "ts", "match")
     )
-    matches = timeline.withColumn("match", latest).where(
-        is_event & (ts - tolerance <= F.col("match.ts"))
-    )
-    return lookup(events, materialize(matches.select(*by, "ts", "match")), [*by, "ts"])
+    return lookup(events, materialize(matches), [*by, "ts"])

@@ -70,7 +70,7 @@ def first_rows(
 ) -> DataFrame:
     """Keep the first `count` rows of each series, with their `idx`.
 
-    Spark applies the limit in every task before the shuffle, so no series is ever gathered.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so no series is gathered.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     kept = df.withColumn("idx", rank).where(F.col("idx") <= count)

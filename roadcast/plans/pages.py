@@ -33,9 +33,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Fetches that brought no page are dropped.
     """
     fetched = pages.where(F.col("html").isNotNull())
-    return compute_once(fetched.withColumn("rows", markup.body_rows(F.col("html"))), ["rows"]).drop(
-        "html"
-    )
+    parsed = fetched.withColumn("rows", markup.body_rows(F.col("html"))).drop("html")
+    return compute_once(parsed, ["rows"])
 
 
 def in_period(pages: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -108,9 +107,10 @@ def day_status(pages: DataFrame, counted: DataFrame, first_day: date, last_day:
     stations = pages.select(*STATION).distinct()
     calendar = stations.withColumn("page_date", times.each_day(first_day, last_day))
     days = calendar.join(counted, STATION_DAY, "left").fillna(0, ["body_rows", "observation_rows"])
-    status = F.when(F.col("page_id").isNull(), "failed").when(F.col("body_rows") == 0, "empty")
-    return days.select(
-        *STATION_DAY, status.otherwise("ok").alias(
-            "status"
-        ), "page_id", "body_rows", "observation_rows"
+    status = (
+        F.when(F.col("page_id").isNull(), "failed")
+        .when(F.col("body_rows") == 0, "empty")
+        .otherwise("ok")
+        .alias("status")
     )
+    return days.select(*STATION_DAY, status, "page_id", "body_rows", "observation_rows")

@@ -115,9 +115,8 @@ def components(ways: DataFrame) -> DataFrame:
 def junction_edges(ways: DataFrame) -> DataFrame:
     """Split and merge ways into edges that run between junctions or dead ends."""
     onward = F.slice("node_ids", 2, F.size("node_ids")).alias("b")
-    pairs = F.posexplode(F.arrays_zip(F.col("node_ids").alias("a"), onward)).alias(
-        "position", "link"
-    )
+    neighbours = F.arrays_zip(F.col("node_ids").alias("a"), onward)
+    pairs = F.posexplode(neighbours).alias("position", "link")
     stretch = F.xxhash64("way_id", F.floor(F.col("position") / LINKS_PER_STRETCH))
     links = ways.select("way_id", pairs).select("link.a", "link.b", stretch.alias("area"))
     chains = junction_chains(links).select(F.least("path", F.reverse("path")).alias("node_path"))

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions import times
@@ -47,38 +47,31 @@ def sheet_discrepancies(counts: DataFrame) -> DataFrame:
     )
 
 
+def _labelled_totals(slots: DataFrame) -> list[Column]:
+    labels = dict(zip(TOTAL_COLUMNS, WHEEL_CLASSES.values()))
+    return [total(name).alias(label) for name, label in labels.items() if name in slots.columns]
+
+
 def totals_by_period(slots: DataFrame) -> DataFrame:
     """Sum each class for every calendar month and for 'All', which includes undated rows."""
     month_no = F.month(times.parse_date(F.col("slot_date"), times.DateOrder.MONTH_FIRST))
     sums = [total(name).alias(name) for name in TOTAL_COLUMNS]
     months = slots.groupBy(month_no.alias("month_no")).agg(*sums)
-    calendar = slots.sparkSession.range(1, 13, 1, 1).select(
-        F.col("id").cast("int").alias("month_no")
-    )
-    periods = F.array_compact(
-        F.array(F.lit("All"), times.month_name(F.col("month_no"), short=True))
-    )
+    calendar = slots.sparkSession.range(1, 13, numPartitions=1).toDF("month_no")
+    name = times.month_name(F.col("month_no").cast("int"), short=True)
+    periods = F.array_compact(F.array(F.lit("All"), name))
     return (
         months.unionByName(calendar, allowMissingColumns=True)
         .withColumn("period", F.explode(periods))
         .groupBy("period")
-        .agg(
-            *[
-                total(name).alias(label)
-                for name, label in zip(TOTAL_COLUMNS, WHEEL_CLASSES.values())
-            ]
-        )
+        .agg(*_labelled_totals(slots))
         .unpivot("period", None, "vehicle_type", "vehicles")
     )
 
 
 def totals_of_present_classes(slots: DataFrame) -> DataFrame:
     """Sum whichever class columns exist. With none, warn and give the one row ('none', null)."""
-    sums = [
-        total(name).alias(label)
-        for name, label in zip(TOTAL_COLUMNS, WHEEL_CLASSES.values())
-        if name in slots.columns
-    ]
+    sums = _labelled_totals(slots)
     if not sums:
         logger.warning("None of the columns %s is a vehicle class", slots.columns)
         sums = [F.sum(F.lit(None).cast("long")).alias("none")]
@@ -105,6 +98,5 @@ def involvement_rates(accidents: DataFrame, counts: DataFrame) -> DataFrame:
         for name in WHEEL_CLASSES
     }
     rate = F.try_divide(1000.0 * F.col("involved"), F.col("counted"))
-    return roads.select("road", one_row_each("wheel_class", classes)).withColumn(
-        "per_thousand", rate
-    )
+    per_class = roads.select("road", one_row_each("wheel_class", classes))
+    return per_class.withColumn("per_thousand", rate)

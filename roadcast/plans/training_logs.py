@@ -33,10 +33,8 @@ def best_epochs(logs: DataFrame) -> DataFrame:
     """Give each run's earliest epoch with the lowest test loss; nulls if it has no finite one."""
     columns = ["epoch_no", "test_loss", "train_loss", "mae", "r2"]
     rank = F.when(F.col("test_loss").isNotNull(), F.struct("test_loss", "epoch_no"))
-    best = epoch_metrics(logs).groupBy("run_id").agg(
-        F.min_by(F.struct(*columns), rank).alias("best")
-    )
-    return best.select("run_id", "best.*")
+    best = F.min_by(F.struct(*columns), rank).alias("best")
+    return epoch_metrics(logs).groupBy("run_id").agg(best).select("run_id", "best.*")
 
 
 def improvements(logs: DataFrame) -> DataFrame:

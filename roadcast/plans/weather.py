@@ -54,8 +54,16 @@ def typed_readings(raw: DataFrame) -> DataFrame:
         "condition_text": clean_label(F.col("condition_text")),
     }
     return raw.withColumns(parsed).select(
-        *("reading_id", "station_id", "ts", "temperature_f", "humidity_pct"),
-        *("wind_speed", "wind_unit", "pressure_in", "condition_text", "fetched_at"),
+        "reading_id",
+        "station_id",
+        "ts",
+        "temperature_f",
+        "humidity_pct",
+        "wind_speed",
+        "wind_unit",
+        "pressure_in",
+        "condition_text",
+        "fetched_at",
     )
 
 

@@ -71,13 +71,10 @@ def time_bounds(raw: DataFrame) -> DataFrame:
 def head_and_tail(series: DataFrame, count: int = 5) -> DataFrame:
     """Give the first and last `count` rows of each clean series, both in time order."""
     row_no = (F.col("idx") + 1).cast("int").alias("row_no")
-    head, tail = (
-        pick(series, STATION, ["ts"], count).select(
-            *STATION, F.lit(side).alias("side"), row_no, "ts", *VARIABLES
-        )
-        for side, pick in (("head", first_rows), ("tail", last_rows))
-    )
-    return head.union(tail)
+    head = first_rows(series, STATION, ["ts"], count).withColumn("side", F.lit("head"))
+    tail = last_rows(series, STATION, ["ts"], count).withColumn("side", F.lit("tail"))
+    both = head.unionByName(tail.drop("series_rows"))
+    return both.select(*STATION, "side", row_no, "ts", *VARIABLES)
 
 
 def condition_counts(raw: DataFrame) -> DataFrame:
@@ -109,9 +106,7 @@ def gaps(raw: DataFrame, longer_than_seconds: int = 3600) -> DataFrame:
     day_before = F.lag("last").over(Window.partitionBy(*STATION).orderBy("first"))
     steps = within_days.union(ends.select(*STATION, day_before, "first"))
     seconds = times.seconds_between(F.col("gap_start"), F.col("gap_end"))
-    return steps.withColumn("gap_seconds", seconds).where(
-        F.col("gap_seconds") > longer_than_seconds
-    )
+    return steps.where(seconds > longer_than_seconds).withColumn("gap_seconds", seconds)
 
 
 def usual_ranges(raw: DataFrame) -> DataFrame:

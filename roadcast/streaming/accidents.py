@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadcast.operators.joins import lookup
 from roadcast.operators.rows import latest_per_key
@@ -75,9 +76,7 @@ def stream_accident_weather_match(
     )
     lines = reports.unionByName(readings, allowMissingColumns=True)
     slots = MergeTable(spark, f"{folder}/slot_weather", _readings_in(lines).schema, by_slot)
-    schema = _reports_in(lines).join(slots.read([]), SLOT, "left").select(
-        *_REPORT, *_MATCHED
-    ).schema
+    schema = StructType([*_reports_in(lines).schema, *_readings_in(lines).select(_MATCHED).schema])
     matches = MergeTable(spark, f"{folder}/matches", schema, by_slot)
 
     def update(batch: DataFrame) -> None:

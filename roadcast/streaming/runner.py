@@ -35,14 +35,12 @@ def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame], object], folder: str, settings: StreamSettings
 ) -> None:
     """Pass each micro-batch to `handle`, continuing from the checkpoint in `folder`."""
-    writer = stream.writeStream.outputMode("update").option(
-        "checkpointLocation", f"{folder}/checkpoint"
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
     if settings.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")
-    query = writer.foreachBatch(lambda batch, _: handle(batch)).start()
+    query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:

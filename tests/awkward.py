@@ -115,7 +115,7 @@ def _accidents(random: Random) -> list[tuple]:
             for _ in range(2)
         ]
         counts = [_sometimes(random, count, [None, -1, 3], 0.1) for count in (2, 1, 1, 0)]
-        place = random.choice(ROADS), random.choice(["East", "West", "", None])
+        place = random.choice(ROADS), random.choice(["East", "West", "", None, "a\r\nb\r", '#\\""'])
         station = random.choice([1, 1, 2, 3, 77, None])
         rows.append((*_date_and_clock(random, ts, True), *place, *position, *counts, station))
     rows += rows[:20] + [(None,) * 11] * 2 + [("1/1/2024", "1:00", "7", "", 0.0, -0.0, *[None] * 5)]

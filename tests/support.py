@@ -78,9 +78,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
-                name
-            )
+            parts = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(parts)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -77,9 +77,8 @@ def table(rows, names):
 
 def test_gradient_matches_finite_differences():
     random, shape = np.random.default_rng(0), Network.initial(3, 4, 2, 2, seed=1)
-    weights, windows, targets = shape.flat().astype(float), random.random((5, 6, 3)), random.random(
-        (5, 2)
-    )
+    weights = shape.flat().astype(float)
+    windows, targets = random.random((5, 6, 3)), random.random((5, 2))
 
     def loss_and_gradient(flat):
         return shape.viewing(flat).loss_and_gradient(
@@ -129,9 +128,8 @@ def test_stored_accident_model_scores_and_reports(spark, small_data, awkward_dat
     usable = slots.usable_slots(
         slots.typed_slots(read_table(spark, awkward_data, "training_slots"))
     )
-    for station, group in groupby(
-        usable.orderBy("station_id", "idx").collect(), lambda s: s.station_id
-    ):
+    in_order = usable.orderBy("station_id", "idx").collect()
+    for station, group in groupby(in_order, lambda slot: slot.station_id):
         rows = [row.asDict() | {f"cond_{row.condition_text}": 1} for row in group]
         inputs = model.scale(
             [[row.get(name, 0) for name in model.row["input_names"]] for row in rows]
@@ -280,9 +278,8 @@ def test_the_accident_model_beats_the_training_mean(spark, medium_data):
         "split_name == 'train'"
     )
     mean = batches.accidents.sum() / batches.samples.sum()
-    tested = accident_lstm.accident_lstm_train(spark, medium_data).where(
-        "target = 'accident'"
-    ).toPandas()
+    scored = accident_lstm.accident_lstm_train(spark, medium_data)
+    tested = scored.where("target = 'accident'").toPandas()
     assert ((tested.actual - tested.predicted) ** 2).sum() < ((tested.actual - mean) ** 2).sum()
 
 

@@ -36,7 +36,7 @@ def test_extraction_skips_done_days_and_retries_failed_ones(spark, tmp_path):
     torn = tmp_path / "lines" / "batch=1" / "station_id=1" / "part-0.csv"
     torn.parent.mkdir(parents=True)
     torn.write_text("date,time,temperature_F\n7/1/2024,1:00,7")
-    (tmp_path / "days" / "batch=1").mkdir()
+    (tmp_path / "lines" / "batch=1" / "_ledger" / "days").mkdir(parents=True)
     write_table(data, "weather_pages", [page(4, january, 99), page(5, march, 71)], "refetched")
     pages.weather_scrape_to_csv(spark, data, data, resume=True)
     assert temperatures(tmp_path) == ["70", "71", "72"]

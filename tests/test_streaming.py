@@ -29,9 +29,8 @@ def test_stream_reaches_the_batch_answer_after_a_crash(
 ):
     if job == "stream_next_hour_forecast":
         options = {"model_dir": small_data}
-        wanted = JOBS["saved_weather_lstm_forecast"](spark, awkward_data, steps=1, **options).drop(
-            "step"
-        )
+        first_step = JOBS["saved_weather_lstm_forecast"](spark, awkward_data, steps=1, **options)
+        wanted = first_step.drop("step")
     else:
         options, wanted = {}, expected(job, awkward_data)
 
@@ -47,10 +46,9 @@ def test_stream_reaches_the_batch_answer_after_a_crash(
     deliver(tmp_path, 0)
     run()
     deliver(tmp_path, 1)
-    with monkeypatch.context() as patch, pytest.raises(
-        StreamingQueryException, match="stopped after"
-    ):
+    with monkeypatch.context() as patch:
         patch.setattr(MergeTable, "replace_partitions", write_then_crash)
-        run()
+        with pytest.raises(StreamingQueryException, match="stopped after"):
+            run()
     deliver(tmp_path, 2)
     assert_same_rows(run(), wanted)
