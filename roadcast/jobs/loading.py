@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadcast.plans import accidents, traffic, weather
 from roadcast.sources import csv_files
 from roadcast.sources.csv_files import as_raw_table, read_csv
-from roadcast.sources.outputs import save_output
+from roadcast.sources.outputs import save_output, save_raw_table
 
 
 def import_csv(
@@ -21,7 +21,7 @@ def import_csv(
     station_id: int = 1,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Store CSV files as one raw table of a data folder, which the other jobs can then read.
+    """Store CSV files as a new raw table of a data folder, which the other jobs can then read.
 
     `table` is accidents, weather_readings, training_slots, traffic_counts or traffic_slots. Files
     without a station column belong to `station_id`.
@@ -29,7 +29,8 @@ def import_csv(
     if table not in csv_files.LAYOUTS:
         raise ValueError(f"CSV files can fill only these tables: {', '.join(csv_files.LAYOUTS)}")
     lines = read_csv(spark, csv_dir, csv_files.LAYOUTS[table], multi_line)
-    return save_output(as_raw_table(lines, table, station_id).hint("rebalance"), output_dir, table)
+    raw = as_raw_table(lines, table, station_id)
+    return save_raw_table(raw.hint("rebalance"), output_dir, table)
 
 
 def load_accident_files(

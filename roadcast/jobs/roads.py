@@ -10,7 +10,7 @@ from roadcast.plans import road_map, road_network
 from roadcast.plans.accidents import MAIN_ROAD
 from roadcast.plans.road_network import HIGHWAY_CLASSES, NEAR_ROAD_M, TARGET_ROADS
 from roadcast.sources import files, geojson
-from roadcast.sources.outputs import output_folder, save_output
+from roadcast.sources.outputs import output_folder, save_output, save_raw_table
 from roadcast.sources.tables import read_table
 
 
@@ -21,13 +21,13 @@ def _ways_and_nodes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def import_geojson(
     spark: SparkSession, geojson_dir: str, output_dir: str, collections: bool = False
 ) -> DataFrame:
-    """Store GeoJSON files as the `road_features` table of a data folder.
+    """Store GeoJSON files as the new `road_features` table of a data folder.
 
     The files hold one feature per line or, with `collections`, one FeatureCollection each.
     """
     lines = geojson.read_features(spark, geojson_dir, collections)
     numbered = lines.select(F.monotonically_increasing_id().alias("feature_id"), "feature_json")
-    return save_output(numbered, output_dir, "road_features")
+    return save_raw_table(numbered, output_dir, "road_features")
 
 
 def road_geojson_load(

@@ -7,9 +7,10 @@ from roadcast.functions.times import add_hours
 from roadcast.models.sequence_model import SequenceModel
 from roadcast.models.training import TrainingData
 from roadcast.operators.joins import lookup
+from roadcast.operators.metrics import actual_and_predicted
 from roadcast.operators.ordering import with_previous
 from roadcast.operators.rows import one_row_each
-from roadcast.operators.samples import last_window, leading_share
+from roadcast.operators.samples import Sampling, last_window, leading_share
 from roadcast.operators.scaling import Scaler, scale, unscale
 from roadcast.plans.weather import STATION, VARIABLES
 
@@ -72,6 +73,14 @@ def one_step_predictions(
     return model.score(series, STATION, F.array(*model.inputs.names), keep, sequence_length)
 
 
+def predict_test_readings(model: SequenceModel, series: DataFrame, sampling: Sampling) -> DataFrame:
+    """Pair each `variable` of the test samples with the model's prediction."""
+    length = sampling.sequence_length
+    scored = one_step_predictions(model, sampling.test_rows(series, context=length), length)
+    predictions = {name: model.prediction(name) for name in VARIABLES}
+    return scored.select(*STATION, "ts", actual_and_predicted("variable", predictions))
+
+
 def rolled_forecast(
     model: SequenceModel, series: DataFrame, sequence_length: int, steps: int
 ) -> DataFrame:

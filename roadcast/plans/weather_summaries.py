@@ -83,6 +83,7 @@ def condition_counts(raw: DataFrame) -> DataFrame:
     counts = labelled.groupBy(*STATION, "condition_text").agg(
         F.count_distinct("reading_id").alias("readings")
     )
+    # The window holds one row per label, however many readings carry it.
     label_order = F.row_number().over(Window.partitionBy(*STATION).orderBy("condition_text"))
     return counts.withColumn("label_order", label_order)
 

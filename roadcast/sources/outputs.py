@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadcast.functions.text import fixed_decimals
 from roadcast.sources.csv_files import write_csv
 from roadcast.sources.scratch import cached, scratch_path
-from roadcast.sources.tables import save_table, table_path
+from roadcast.sources.tables import read_table, save_table, table_path
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -23,6 +23,12 @@ def save_output(
     )
 
 
+def save_raw_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Add a raw table to a data folder. Raw data cannot be rebuilt, so it is never replaced."""
+    df.write.parquet(table_path(data_dir, name), mode="errorifexists")
+    return read_table(df.sparkSession, data_dir, name)
+
+
 def quarantine(checked: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write rows with `faults` under `quarantine/` and the rest under `clean/`; return the former.
 

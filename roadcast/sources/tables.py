@@ -70,13 +70,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_idle_cores(scan) if name in _COSTLY_TO_PARSE else scan
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a raw table as a stream of its arriving files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # A file stream follows a folder or a pattern, so a lone file is named by a pattern.

@@ -17,7 +17,7 @@ class StreamSettings:
     one of the `buckets` of a table with a few rows per station or road.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     poll_seconds: int | None = None
     period: str = "week"
     buckets: int = 16

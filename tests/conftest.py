@@ -22,7 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
     }
-    session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    # Four cores, and a second attempt for failed tasks as on a cluster.
+    session = SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

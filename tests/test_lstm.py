@@ -7,6 +7,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from roadcast.jobs import accident_lstm, training_logs, weather_lstm
 from roadcast.models import shards
@@ -265,6 +266,22 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, small_data, tmp_path):
         accident_lstm.accident_lstm_history(*arguments[:3], replace(QUICK_ACCIDENT, seed=1))
 
 
+def test_retried_tasks_repeat_their_result(spark, small_data, tmp_path, monkeypatch):
+    settings, report = replace(QUICK_ACCIDENT, epochs=2), shards._sums_row
+    undisturbed = accident_lstm.accident_lstm_history(spark, small_data, None, settings).collect()
+
+    def lose_first_attempt(shard, sums):
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / f"lost-{shard}").touch()
+            raise ConnectionError("the executor was lost after training its shard")
+        return report(shard, sums)
+
+    monkeypatch.setattr(shards, "_sums_row", lose_first_attempt)
+    retried = accident_lstm.accident_lstm_history(spark, small_data, None, settings).collect()
+    assert len(list(tmp_path.iterdir())) == settings.shards
+    assert retried == undisturbed
+
+
 def test_many_shards_are_averaged_in_a_tree(spark, small_data, monkeypatch):
     settings = replace(QUICK_ACCIDENT, epochs=1, shards=9)
     flat = accident_lstm.accident_lstm_history(spark, small_data, None, settings).first()
@@ -307,9 +324,12 @@ def test_the_weather_model_learns_and_reloads(spark, small_data, tmp_path):
         expected("weather_baseline_errors", small_data)["samples"].to_pylist()
     )
     reported = {row["variable"]: float(row["mse"]) for row in csv_rows(tmp_path / "report")}
+    stored = weather_lstm.saved_weather_lstm_report(spark, small_data, model_dir=str(tmp_path))
+    errors = {row.variable: (row.samples, row.mse) for row in stored.collect()}
     for variable, rows in tested.groupby("variable"):
         mse = ((rows.actual - rows.predicted) ** 2).mean()
         assert mse < rows.actual.var() / 2
+        assert errors[variable] == pytest.approx((len(rows), mse))
         assert reported[variable] == pytest.approx(mse, abs=1e-4)
     assert weather_lstm.weather_lstm_history(*arguments).count() == QUICK_WEATHER.epochs
 
