@@ -4,12 +4,17 @@ Follows Hochreiter and Schmidhuber (1997) with the forget gate of Gers et al. (2
 layers, signals are laid out as (step, sample, unit).
 """
 
+import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 
 _INPUT, _FORGET, _CANDIDATE, _OUTPUT = range(4)
+# The terms of a step: what the cell adds and retains, the cell's tanh, and the output.
+_ADDED, _RETAINED, _SQUASHED, _EMITTED = range(4)
+# sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so with these factors one tanh serves all four gates.
+_HALF = np.array([0.5, 0.5, 1, 0.5], np.float32).reshape(4, 1, 1)
 # Samples per forward pass at prediction time, few enough for the gates to stay in the CPU cache.
 _PREDICTION_CHUNK = 96
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
@@ -101,6 +106,12 @@ class Network:
         return final_output @ self.head[:, :-1].T + self.head[:, -1]
 
 
+def _aligned_zeros(dtype: np.dtype, *shape: int) -> np.ndarray:
+    """Allocate an array that starts on a cache line, which vector instructions read faster."""
+    memory = np.zeros(math.prod(shape) * dtype.itemsize + 64, np.uint8)
+    return np.ndarray(shape, dtype, memory, offset=-memory.ctypes.data % 64)
+
+
 class _LayerRunner:
     """Runs one layer over all steps of a batch, reusing its buffers from batch to batch.
 
@@ -114,11 +125,18 @@ class _LayerRunner:
         self._allocate(steps=0, kept=0, samples=0)
 
     def _allocate(self, steps: int, kept: int, samples: int) -> None:
-        self.sizes, dtype = (steps, kept, samples), self.weights.dtype
-        self.fed = np.zeros((steps + 1, samples, self.width + self.hidden + 1), dtype)
+        self.sizes, hidden = (steps, kept, samples), self.hidden
+        buffer = partial(_aligned_zeros, self.weights.dtype)
+        self.fed = buffer(steps + 1, samples, self.width + hidden + 1)
         self.fed[:, :, -1] = 1
-        self.gates, self.terms = np.empty((2, kept, 4, samples, self.hidden), dtype)
-        self.of_gates = np.empty((steps, samples, 4, self.hidden), dtype)
+        self.gates, self.terms = buffer(2, kept, 4, samples, hidden)
+        self.of_gates = buffer(steps, samples, 4, hidden)
+        self.halved, self.recurrent = buffer(4, self.fed.shape[2], hidden), buffer(
+            4 * hidden, hidden
+        )
+        self.factor, self.offset, self.slopes = buffer(3, 4, samples, hidden)
+        self.factor[:], self.offset[:] = _HALF, 1 - _HALF
+        self.cell, self.of_cell, self.of_output = buffer(3, samples, hidden)
 
     def forward(self, inputs: np.ndarray, for_training: bool = True) -> np.ndarray:
         """Give the outputs, valid until the next call. Training keeps every step's gates."""
@@ -126,42 +144,38 @@ class _LayerRunner:
         kept = steps if for_training else 1
         if self.sizes != (steps, kept, samples):
             self._allocate(steps, kept, samples)
-        self.fed[:-1, :, : self.width], outputs = inputs, self.fed[1:, :, self.width : -1]
-
-        # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four gates.
-        half = np.array([0.5, 0.5, 1, 0.5], self.weights.dtype).reshape(4, 1, 1)
-        halved = (self.weights * half).swapaxes(1, 2).copy()
-        factor = np.ones_like(self.gates[0]) * half
-        offset, cell = 1 - factor, np.zeros_like(factor[0])
+        self.fed[:-1, :, : self.width] = inputs
+        self.halved[:] = (self.weights * _HALF).swapaxes(1, 2)
+        self.cell[:] = 0
+        outputs = self.fed[1:, :, self.width : -1]
         for step in range(steps):
-            gates = np.matmul(self.fed[step], halved, out=self.gates[step % kept])
-            np.tanh(gates, out=gates)
-            gates *= factor
-            gates += offset
-            added, retained, squashed, output = self.terms[step % kept]
-            np.multiply(gates[_INPUT], gates[_CANDIDATE], out=added)
-            np.multiply(gates[_FORGET], cell, out=retained)
-            np.tanh(np.add(added, retained, out=cell), out=squashed)
-            outputs[step] = np.multiply(gates[_OUTPUT], squashed, out=output)
+            gates, terms = self.gates[step % kept], self.terms[step % kept]
+            np.tanh(np.matmul(self.fed[step], self.halved, out=gates), out=gates)
+            gates *= self.factor
+            gates += self.offset
+            added = np.multiply(gates[_INPUT], gates[_CANDIDATE], out=terms[_ADDED])
+            retained = np.multiply(gates[_FORGET], self.cell, out=terms[_RETAINED])
+            squashed = np.tanh(np.add(added, retained, out=self.cell), out=terms[_SQUASHED])
+            outputs[step] = np.multiply(gates[_OUTPUT], squashed, out=terms[_EMITTED])
         return outputs
 
     def backward(self, of_outputs: np.ndarray) -> np.ndarray:
         """Backpropagate the gradient of the outputs through time and give that of the weights."""
-        recurrent = self.weights[:, :, self.width : -1].reshape(-1, self.hidden).copy()
-        of_cell, of_output = np.zeros_like(self.gates[0, :2])
+        self.recurrent[:] = self.weights[:, :, self.width : -1].reshape(-1, self.hidden)
+        of_cell, of_output = self.of_cell, self.of_output
+        of_cell[:] = of_output[:] = 0
         for step in reversed(range(len(of_outputs))):
             gates, terms = self.gates[step], self.terms[step]
-            added, _, squashed, output = terms
             of_output += of_outputs[step]
-            of_cell += of_output * (gates[_OUTPUT] - output * squashed)
+            of_cell += of_output * (gates[_OUTPUT] - terms[_EMITTED] * terms[_SQUASHED])
             # A sigmoid gate s has the slope s * (1 - s), and its term already holds the factor s.
-            slopes = 1 - gates
+            slopes = np.subtract(1, gates, out=self.slopes)
             slopes *= terms
-            np.subtract(gates[_INPUT], added * gates[_CANDIDATE], out=slopes[_CANDIDATE])
+            np.subtract(gates[_INPUT], terms[_ADDED] * gates[_CANDIDATE], out=slopes[_CANDIDATE])
             slopes[:_OUTPUT] *= of_cell
             slopes[_OUTPUT] *= of_output
             self.of_gates[step] = slopes.swapaxes(0, 1)
-            of_output = self.of_gates[step].reshape(-1, len(recurrent)) @ recurrent
+            np.matmul(self.of_gates[step].reshape(len(of_cell), -1), self.recurrent, out=of_output)
             of_cell *= gates[_FORGET]
         fed = self.fed[:-1].reshape(-1, self.fed.shape[2])
         return self.of_gates.reshape(len(fed), -1).T @ fed

@@ -35,7 +35,7 @@ def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return led.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     moved = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     edges, passes = materialize(edges), []
     for seed in count():
         passes.append(materialize(_choose_leaders(edges, seed)))
-        edges = materialize(_contract(edges, passes[-1]))
+        edges = materialize(_merge_into_leaders(edges, passes[-1]))
         if edges.count() <= remainder_edges:
             break
     labels = edges.coalesce(1).mapInArrow(_finish_remainder, "vertex bigint, leader bigint")
