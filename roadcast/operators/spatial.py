@@ -69,7 +69,10 @@ def _row_shrink(size: float) -> Column:
 
 
 def _segment_grid(lines: DataFrame, labels: Sequence[str], size: float, reach: float) -> DataFrame:
-    """Repeat each segment for the cells within `reach` of it, in proportion to its length."""
+    """Repeat each segment for the cells within `reach` of it, in proportion to its length.
+
+    A segment that many lines share is kept once, under the labels that would win their tie.
+    """
     segment = F.col("segment")
 
     def scaled_lon_at(lat: Column, if_level: float) -> Column:
@@ -81,6 +84,9 @@ def _segment_grid(lines: DataFrame, labels: Sequence[str], size: float, reach: f
     leaving = scaled_lon_at((F.col("cell_y") + 1) * size + reach, if_level=1.0)
     return (
         lines.select(*labels, F.explode(geo.segments(F.col("path"))).alias("segment"))
+        .groupBy("segment")
+        .agg(F.min(F.struct(*labels)).alias("line"))
+        .select("line.*", "segment")
         .withColumn("cell_y", _cells_between(segment.y1, segment.y2, size, reach))
         .withColumn("cell_x", _cells_between(entry, leaving, size, reach))
     )
