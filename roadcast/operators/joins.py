@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadcast.operators.rows import drop_missing, task_count
+from roadcast.operators.rows import drop_missing, task_count, unused_name
 from roadcast.sources.scratch import materialize
 
 HOT_KEY_SHARE = 0.005
@@ -20,8 +20,26 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return size <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """Hash all columns. Spark hashes maps and variants only as text."""
+    columns = [
+        df[name].cast("string") if "map<" in kind or "variant" in kind else df[name]
+        for name, kind in df.dtypes
+    ]
+    return F.xxhash64(*columns)
+
+
+def _dealt_in_turn(df: DataFrame) -> DataFrame:
+    """Append a column that numbers the rows of each task, and the copies of a row consecutively.
+
+    Sorting first gives a retried task the same numbers, in whatever order its rows arrive.
+    """
+    plain = df.toDF(*(f"c{place}" for place in range(len(df.columns))))
+    return plain.sortWithinPartitions(_row_hash(plain)).select("*", F.monotonically_increasing_id())
+
+
 def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join that spreads the facts of each hot key over all tasks.
+    """Shuffle join that spreads the facts of each hot key over all tasks, even identical ones.
 
     One pass without a shuffle finds at most 1 / `HOT_KEY_SHARE` frequent keys, and only their rows
     in `other` are copied. The keys must have the same types on both sides, and `how` must not keep
@@ -30,9 +48,10 @@ def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str)
     key, salts = F.xxhash64(*on), max(task_count(facts.sparkSession), MIN_SALTS)
     is_hot = key.isin(facts.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
     copies = F.when(is_hot, salts).otherwise(1).cast("long")
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), copies))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    salt = unused_name([*facts.columns, *other.columns], "salt")
+    salted = _dealt_in_turn(facts).toDF(*facts.columns, salt).withColumn(salt, F.pmod(salt, copies))
+    copied = other.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted.join(copied, [*on, salt], how).drop(salt)
 
 
 def lookup(facts: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

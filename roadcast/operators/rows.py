@@ -16,6 +16,14 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def unused_name(columns: Sequence[str], name: str) -> str:
+    """Give a name for a working column that none of the given columns has."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def compute_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep Spark from copying costly column expressions into later filters and join conditions.
 
