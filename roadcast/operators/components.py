@@ -4,27 +4,26 @@ In each pass every vertex merges into the neighbour with the lowest hash. That s
 a constant factor, so the passes grow with the logarithm of its size and not with its diameter.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.operators.joins import lookup
 from roadcast.sources.scratch import materialize
 
-REMAINDER_EDGES = 200_000
-
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each vertex to whichever of itself and its neighbours has the lowest hash."""
-    hash_a, hash_b = (F.xxhash64(end, F.lit(seed)) for end in ("a", "b"))
+    """Map each vertex to whichever of itself and its neighbours ranks lowest.
+
+    The first pass ranks by id, which at once collapses the stars that callers build around the
+    lowest id of a group.
+    """
+    rank_a, rank_b = (F.xxhash64(end, F.lit(seed)) if seed else F.col(end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("vertex"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
-        F.least(hash_a, hash_b).alias("rank"),
+        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
+        F.least(rank_a, rank_b).alias("rank"),
     )
     return offers.groupBy("vertex").agg(F.min_by("leader", "rank").alias("leader"))
 
@@ -40,33 +39,18 @@ def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _finish_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph by hooking each root to a lower one and flattening the trees."""
-    edges = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-    if not edges:
-        return
-    vertices, ends = np.unique(np.hstack(edges).ravel(), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(vertices))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"vertex": vertices, "leader": vertices[root]})
-
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `vertex` of the undirected edges `(a, b)` with a `component`, one of its members.
 
-    The graph is contracted across the cluster until at most `remainder_edges` are left. Those are
-    finished in one task, which saves many passes over almost nothing.
+    The graph is contracted until no edge is left, and the labels are then handed back down.
     """
     edges, passes = materialize(edges), []
     for seed in count():
         passes.append(materialize(_choose_leaders(edges, seed)))
         edges = materialize(_merge_into_leaders(edges, passes[-1]))
-        if edges.count() <= remainder_edges:
+        if edges.isEmpty():
             break
-    labels = edges.coalesce(1).mapInArrow(_finish_remainder, "vertex bigint, leader bigint")
+    labels = passes.pop()
     for leaders in reversed(passes):
-        labels = _follow(leaders, "leader", materialize(labels))
+        labels = materialize(_follow(leaders, "leader", labels))
     return labels.select("vertex", F.col("leader").alias("component"))

@@ -103,10 +103,8 @@ def long_links():
     ]
 
 
-def test_contraction_alone_finishes_a_long_road(spark, long_links):
-    labels = connected_components(
-        spark.createDataFrame(long_links, "a long, b long"), remainder_edges=0
-    )
+def test_contraction_finishes_a_long_road(spark, long_links):
+    labels = connected_components(spark.createDataFrame(long_links, "a long, b long"))
     groups = defaultdict(set)
     for vertex, component in labels.collect():
         groups[component].add(vertex)
