@@ -43,6 +43,8 @@ _CLOSED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+# Names such as "has-sidebar" describe the layout around the content, not the element itself.
+_LAYOUT_FLAG = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The standard library refuses to convert numbers with thousands of digits.
@@ -127,10 +129,11 @@ class PageLines(HTMLParser):
         element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         if attributes:
             names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-            words = map(str.lower, _NAME_WORD.findall(names))
+            words = map(str.lower, _NAME_WORD.findall(_LAYOUT_FLAG.sub("", names)))
             element.is_furniture |= tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)
             hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-            element.is_unseen |= bool(hidden)
+            stands_loose = tag not in BLOCKS and self._open_blocks[-1].tag not in TEXT_BLOCKS
+            element.is_unseen |= bool(hidden) or (element.is_furniture and stands_loose)
         if tag in LAYOUT_BLOCKS:
             element.box = element
         return element

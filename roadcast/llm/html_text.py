@@ -62,7 +62,7 @@ def _eligible_lines(page: PageLines, chars: np.ndarray) -> tuple[np.ndarray, Ele
     titles = offsets_of(np.array([line.block.tag == "h1" for line in page.lines]))
     titled = {block for block in page.blocks if titles[block.end_line] > titles[block.first_line]}
     article, before = _declared_article(page, titled), offsets_of(chars)
-    # A form or a class such as "with-sidebar" may wrap the whole content.
+    # A form or a class such as "sidebar-layout" may wrap the whole content.
     wrappers = set(article.lineage() if article else ()) | {
         block for block in titled if 2 * (before[block.end_line] - before[block.first_line]) > before[-1]
     }
