@@ -135,7 +135,9 @@ class ByteCodec:
         specials = pa.array([[number] for number in self.special_ids.values()], merged.type)
         special = pc.index_in(words, pa.array(self.special_ids.keys(), words.type))
         entry = pc.coalesce(pc.add(special, len(words)), np.arange(len(words)))
-        ids, id_offsets = flat_values(pa.concat_arrays([merged, specials]).take(entry.take(occurrences)))
+        ids, id_offsets = flat_values(
+            pa.concat_arrays([merged, specials]).take(entry.take(occurrences))
+        )
         return ids.to_numpy(), id_offsets[np.searchsorted(cuts, offsets)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -168,8 +170,8 @@ def encode_documents(docs: DataFrame, codec: ByteCodec, packed: bool = False) ->
     """Add the `ids` of each whole `text`, and `n_tokens`.
 
     `ids` is an array of integers, or if `packed` a binary of little-endian unsigned 32-bit ones.
-    Special strings in a text become their ids, and no other ids are added. Null and empty texts have
-    no ids. Every row is encoded on its own, and input columns with these names are replaced.
+    Special strings in a text become their ids, and no other ids are added. Null and empty texts
+    have no ids. Every row is encoded on its own, and input columns with these names are replaced.
     """
     schema = f"struct<ids: {'binary' if packed else 'array<int>'}, n_tokens: bigint>"
     encode = batch_function(partial(_encode_batch, codec, packed), schema)

@@ -47,7 +47,7 @@ def _format_batch(template: ChatTemplate, kind: pa.DataType, conversations: pa.A
 
 
 def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Add `segment` and `n_segments`. Only overlong conversations pay for having their turns numbered."""
+    """Add `segment` and `n_segments`. Only overlong conversations have their turns numbered."""
     turns = turns.withColumn("key", F.struct("conv_id"))
     sizes = turns.groupBy("key").agg(F.ceil(F.count("*") / segment_turns).alias("n_segments"))
     overlong = materialize(sizes.where(F.col("n_segments") > 1))
@@ -55,7 +55,9 @@ def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     if overlong.isEmpty():
         return turns.withColumns(single)
     numbered = number_series(lookup(turns, overlong, ["key"], "inner"), ["key"], ["content"])
-    split = numbered.withColumn("segment", F.floor(F.col("idx") / segment_turns)).drop("idx", "series_rows")
+    split = numbered.withColumn("segment", F.floor(F.col("idx") / segment_turns)).drop(
+        "idx", "series_rows"
+    )
     return lookup(turns, overlong, ["key"], "anti").withColumns(single).unionByName(split)
 
 
@@ -65,16 +67,17 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """Give each `conv_id` its `formatted` text, `loss_spans`, `attachments` and `attachment_tokens`.
+    """Give per `conv_id` the `formatted` text, `loss_spans`, `attachments` and `attachment_tokens`.
 
-    A row has `conv_id`, `turn`, `role` and either `text` or the column given as `parts`: an array of
-    structs with a `type` and, as needed, `text`, `uri`, `width`, `height`, `seconds` or `pages`.
+    A row has `conv_id`, `turn`, `role` and either `text` or the column given as `parts`: an array
+    of structs with a `type` and, as needed, `text`, `uri`, `width`, `height`, `seconds` or `pages`.
     Spans count code points, and the loss covers just the texts of the trained role.
 
-    Turns are in order of `turn`, nulls last, and ties in order of role and content. Repeated rows all
-    stay. Null roles, texts and parts are empty, and rows with a null `conv_id` are one conversation.
-    A conversation of more than `segment_turns` comes as `n_segments` rows, numbered by `segment`,
-    so that no task has to hold it whole. Other columns are ignored, and no rows give no rows.
+    Turns are in order of `turn`, nulls last, and ties in order of role and content. Repeated rows
+    all stay. Null roles, texts and parts are empty, and rows with a null `conv_id` are one
+    conversation. A conversation of more than `segment_turns` comes as `n_segments` rows, numbered
+    by `segment`, so that no task has to hold it whole. Other columns are ignored, and no rows give
+    no rows.
     """
     content = F.struct(
         F.col("turn").isNull().alias("unnumbered"),

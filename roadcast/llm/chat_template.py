@@ -1,8 +1,8 @@
 """A chat template for turns made of typed content parts.
 
 A turn is `<|im_start|>role`, a line break, its content, `<|im_end|>` and a line break. Attachments
-appear in the content as placeholders such as `<|image|>`. In texts, each `<` that is followed by any
-backslashes and a `|` gets one more backslash, so no text can pose as a control string.
+appear in the content as placeholders such as `<|image|>`. In texts, each `<` that is followed by
+any backslashes and a `|` gets one more backslash, so no text can pose as a control string.
 """
 
 import re
@@ -129,7 +129,9 @@ class TurnWriter:
         self._attach("image", part.uri, (part.width or 0) / patch, (part.height or 0) / patch)
 
     def visit_audio(self, part: AudioPart) -> None:
-        self._attach("audio", part.uri, (part.seconds or 0) * self._template.audio_tokens_per_second)
+        self._attach(
+            "audio", part.uri, (part.seconds or 0) * self._template.audio_tokens_per_second
+        )
 
     def visit_document(self, part: DocumentPart) -> None:
         self._attach("document", part.uri, (part.pages or 0) * self._template.tokens_per_page)

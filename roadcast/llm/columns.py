@@ -34,7 +34,7 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 
 
 def filter_by_keys(df: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join to a stored column of 64-bit keys, which is broadcast only if counted small."""
+    """Semi or anti join to a stored column of 64-bit keys, broadcast only if they are few."""
     name = unused_name(df.columns, "wanted_key")
     wanted = keys.toDF(name)
     if keys.count() <= BROADCAST_KEYS:
@@ -43,7 +43,7 @@ def filter_by_keys(df: DataFrame, key: Column, keys: DataFrame, how: str) -> Dat
 
 
 def carrying_rows(df: DataFrame, *needed: str) -> DataFrame:
-    """Give the needed columns beside each whole row, wrapped so that no operator can replace any."""
+    """Give the needed columns beside each whole row, wrapped so that no operator changes it."""
     return df.select(F.struct("*").alias("carried_row"), *needed)
 
 

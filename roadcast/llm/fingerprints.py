@@ -1,9 +1,9 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), and their positional comparison.
 
-A run of `k` code points is an anchor if, of all its runs of `s` code points, one with the lowest hash
-is its first or its last. The choice depends on nothing outside the anchor, so an edit disturbs only
-the anchors that it touches. Anchors start at most `k - s` apart, so texts that share `2k - s - 1`
-code points share an anchor.
+A run of `k` code points is an anchor if, of all its runs of `s` code points, one with the lowest
+hash is its first or its last. The choice depends on nothing outside the anchor, so an edit disturbs
+only the anchors that it touches. Anchors start at most `k - s` apart, so texts that share `2k - s -
+1` code points share an anchor.
 """
 
 from dataclasses import dataclass
@@ -125,9 +125,10 @@ class Syncmers:
     def compare(self, own: Column | str, other: Column | str) -> Column:
         """Give the `likeness` of two fingerprints, from 0 to 1, and the `runs` that they share.
 
-        Likeness is the share of all their anchors that match in place or in line with a neighbouring
-        match; a lone match elsewhere is taken for chance. Two fingerprints without anchors, or null,
-        have likeness 1. A run of the first text lies `shift` code points later in the second.
+        Likeness is the share of all their anchors that match in place or in line with a
+        neighbouring match; a lone match elsewhere is taken for chance. Two fingerprints without
+        anchors, or null, have likeness 1. A run of the first text lies `shift` code points later in
+        the second.
         """
         return batch_function(self._compare, _COMPARISON)(own, other)
 

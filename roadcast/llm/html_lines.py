@@ -29,8 +29,8 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe".split()
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe".split()
 )
 # For elements that may be left open, the start tags that close them.
 _CLOSED_BY = {

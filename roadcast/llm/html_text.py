@@ -23,7 +23,9 @@ MENU_LINK_SHARE = 0.7
 
 def smooth(values: np.ndarray) -> np.ndarray:
     """Convolve with a Gaussian kernel, taking values beyond both ends as zero."""
-    kernel = np.exp(-0.5 * (np.arange(-SMOOTHING_RADIUS, SMOOTHING_RADIUS + 1) / SMOOTHING_SIGMA) ** 2)
+    kernel = np.exp(
+        -0.5 * (np.arange(-SMOOTHING_RADIUS, SMOOTHING_RADIUS + 1) / SMOOTHING_SIGMA) ** 2
+    )
     return np.convolve(values, kernel / kernel.sum())[SMOOTHING_RADIUS:-SMOOTHING_RADIUS]
 
 
@@ -64,13 +66,16 @@ def _eligible_lines(page: PageLines, chars: np.ndarray) -> tuple[np.ndarray, Ele
     article, before = _declared_article(page, titled), offsets_of(chars)
     # A form or a class such as "sidebar-layout" may wrap the whole content.
     wrappers = set(article.lineage() if article else ()) | {
-        block for block in titled if 2 * (before[block.end_line] - before[block.first_line]) > before[-1]
+        block
+        for block in titled
+        if 2 * (before[block.end_line] - before[block.first_line]) > before[-1]
     }
     furniture = [block for block in page.blocks if block.is_furniture and block not in wrappers]
     eligible = _lines_in([article or page.page], len(chars))
     is_headline = np.diff(titles).astype(bool) & (article is not None)
     is_menu = [
-        line.link_chars >= MENU_LINK_SHARE * len(line.text) and line.block.tag not in {"p", *HEADINGS}
+        line.link_chars >= MENU_LINK_SHARE * len(line.text)
+        and line.block.tag not in {"p", *HEADINGS}
         for line in page.lines
     ]
     return eligible & (is_headline | ~(_lines_in(furniture, len(chars)) | is_menu)), article

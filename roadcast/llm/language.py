@@ -18,7 +18,7 @@ _SPANS = "array<struct<first_word: bigint, n_words: bigint, lang: string>>"
 
 
 def _training_sample(labelled: DataFrame, sample_texts: int, excerpt_chars: int) -> list[tuple]:
-    """Take an equal number of different texts per language, chosen and excerpted by their hashes."""
+    """Take an equal number of different texts per language, chosen and excerpted by hash."""
     usable = labelled.select(F.col("lang").cast("string"), text_or_empty("text").alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11))
@@ -84,13 +84,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, `score` and `lang_spans`, from each whole `text` alone.
 
     `lang_pred` is the language expected for most of the words with a letter, and `score` is its
-    share of them; a tie goes to the first in alphabetical order. `lang_spans` are the runs of words,
-    split at white space, with one likeliest language. A null text, a text without a letter, and any
-    text under a model without languages get `und`, score 0 and no spans. Every row is kept, and
-    input columns with these names are replaced.
+    share of them; a tie goes to the first in alphabetical order. `lang_spans` are the runs of
+    words, split at white space, with one likeliest language. A null text, a text without a letter,
+    and any text under a model without languages get `und`, score 0 and no spans. Every row is kept,
+    and input columns with these names are replaced.
     """
     if not model.languages:
         nothing = {"score": F.lit(0.0), "lang_spans": F.array().cast(_SPANS)}
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED)} | nothing)
     schema = f"struct<lang_pred: string, score: double, lang_spans: {_SPANS}>"
-    return with_fields(docs, batch_function(partial(_identify, model), schema)(text_or_empty("text")))
+    return with_fields(
+        docs, batch_function(partial(_identify, model), schema)(text_or_empty("text"))
+    )

@@ -136,7 +136,9 @@ def train_language_model(texts: list[str], labels: list[str], seed: int = 0) ->
     """Maximise the conditional likelihood of spliced texts with AdaGrad."""
     languages = sorted(set(labels))
     words = split_words(pa.array(texts, pa.string()))
-    label = np.repeat([languages.index(name) for name in labels], np.diff(words.offsets)).astype(int)
+    label = np.repeat(
+        [languages.index(name) for name in labels], np.diff(words.offsets)
+    ).astype(int)
     model, random = _untrained(words, label, languages), np.random.default_rng(seed)
     parameters = model.weights, model.transitions
     squares = [np.ones_like(values) for values in parameters]

@@ -6,8 +6,8 @@ from typing import NamedTuple
 class Template(NamedTuple):
     """A wording that shows the license `label`.
 
-    Without a `key` it is a phrase and must stand word for word. With one it is a notice and may have
-    been edited, except in the words of its key, which set it apart from similar notices.
+    Without a `key` it is a phrase and must stand word for word. With one it is a notice and may
+    have been edited, except in the words of its key, which set it apart from similar notices.
     """
 
     label: str
@@ -61,15 +61,15 @@ NOTICES = (
     ),
     Template(
         "gpl-2",
-        "This program is free software; you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation; either "
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation; either "
         "version 2 of the License, or (at your option) any later version.",
         key="GNU General Public ... either version 2",
     ),
     Template(
         "gpl-3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation, either "
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation, either "
         "version 3 of the License, or (at your option) any later version.",
         key="GNU General Public ... either version 3",
     ),

@@ -2,8 +2,9 @@
 
 Every run of three words in a text is joined by its hash to the places where templates have it. A
 match votes for a diagonal, its place in the text less its place in the template. An unedited copy
-puts all its votes on one diagonal, and each inserted or deleted word moves the rest to the next one.
-So neighbouring diagonals are merged into spans, which are then verified against their template.
+puts all its votes on one diagonal, and each inserted or deleted word moves the rest to the next
+one. So neighbouring diagonals are merged into spans, which are then verified against their
+template.
 """
 
 import json
@@ -55,11 +56,13 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _template_facts(templates: Sequence[Template]) -> Column:
-    """Give the `label`, length in `words`, diagonal `gap` and `required` places of each row's template."""
+    """Give the `label`, `words`, diagonal `gap` and `required` places of each row's template."""
     facts = []
     for template in templates:
         grams, is_phrase = _grams(template.text), template.key is None
-        key_grams = [gram for part in (template.key or "").split("...") if part for gram in _grams(part)]
+        key_grams = [
+            gram for part in (template.key or "").split("...") if part for gram in _grams(part)
+        ]
         facts.append(
             {
                 "label": template.label,
@@ -78,8 +81,12 @@ def _votes(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     Each text's first gram also stays if it matches nothing, so texts without votes keep a row.
     """
     text = text_or_empty("text")
-    split = F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
-    worded = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.explode(F.array(split)).alias("words"))
+    split = F.regexp_extract_all(
+        F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0
+    )
+    worded = docs.select(
+        "doc_id", F.xxhash64(text).alias("text_hash"), F.explode(F.array(split)).alias("words")
+    )
     words = F.col("words")
     grams = F.transform(
         words, lambda _, start: F.array(*(F.get(words, start + step) for step in range(GRAM_WORDS)))
@@ -95,7 +102,9 @@ def _votes(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
         rolling.join(wanted, F.xxhash64("gram") == F.col("hash"), "left")
         .where(F.col("template").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
         .groupBy(*_DOCUMENT, "template", (F.col("position") - F.col("place")).alias("diagonal"))
-        .agg(F.collect_set(F.when(F.col("gram") == F.col("wording"), F.col("place"))).alias("places"))
+        .agg(
+            F.collect_set(F.when(F.col("gram") == F.col("wording"), F.col("place"))).alias("places")
+        )
     )
 
 
@@ -118,7 +127,7 @@ def _merged_spans(votes: DataFrame, facts: Column) -> DataFrame:
 
 
 def _verified_span(facts: Column, min_score: float) -> Column:
-    """Give a merged span if it has the required words and is enough like its template, else null."""
+    """Give a merged span if it has the required words and is close to its template, else null."""
     words_of_grams = F.transform("places", lambda place: F.sequence(place, place + GRAM_WORDS - 1))
     length = F.col("end") - F.col("start")
     matched = F.least(F.size(F.array_distinct(F.flatten(words_of_grams))), length)
@@ -137,13 +146,14 @@ def _verified_span(facts: Column, min_score: float) -> Column:
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Give each `doc_id` the `n_words` of its whole `text`, its license `spans`, `labels` and `score`.
+    """Give each `doc_id` the `n_words`, license `spans`, `labels` and `score` of its whole `text`.
 
     A span has `start` and `end` in words from 0, the number of its `template`, that template's
-    `label`, and a `score`: the share of the span's and the template's words that match. Spans are in
-    text order and may overlap. `labels` are distinct and sorted, and `score` is the best span's, or 0.
-    Null and empty texts have no words and no spans. Rows equal in `doc_id` and text give one result,
-    a null `doc_id` is an id like any other, other columns are ignored, and no rows give no rows.
+    `label`, and a `score`: the share of the span's and the template's words that match. Spans are
+    in text order and may overlap. `labels` are distinct and sorted, and `score` is the best span's,
+    or 0. Null and empty texts have no words and no spans. Rows equal in `doc_id` and text give one
+    result, a null `doc_id` is an id like any other, other columns are ignored, and no rows give no
+    rows.
     """
     facts = _template_facts(templates)
     spans = F.sort_array(F.collect_list(_verified_span(facts, min_score)))

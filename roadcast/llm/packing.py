@@ -22,7 +22,9 @@ from roadcast.sources.scratch import materialize
 GROUP_PIECES = 65_536
 FAN_IN = 16
 NEARLY_FULL = 0.99
-_PLACEMENT = "item bigint, length bigint, node bigint, sequence_id bigint, offset bigint, moves boolean"
+_PLACEMENT = (
+    "item bigint, length bigint, node bigint, sequence_id bigint, offset bigint, moves boolean"
+)
 
 
 def cut_documents(docs: DataFrame, codec: ByteCodec, capacity: int, end_id: int) -> DataFrame:
@@ -119,7 +121,8 @@ def pack_pieces(
 
     Every row is placed exactly once, repeated rows too. Equal lengths are taken in stored order. A
     row whose length is null, negative or over `capacity` gets a sequence to itself. No rows give no
-    rows, and input columns with these names are replaced. Only lengths pass through the packing tree.
+    rows, and input columns with these names are replaced. Only lengths pass through the packing
+    tree.
     """
     if capacity < 1 or group_pieces < 1 or fan_in < 2:
         raise ValueError("capacity and group_pieces must be positive, and fan_in at least 2")
@@ -145,7 +148,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -1,7 +1,8 @@
 """Quality rules for documents and for the hosts that they come from, in built-in Spark functions.
 
 A host most of whose pages break the rules is unlikely to have good ones among the rest. Raw failure
-rates would condemn small hosts by chance, so each is shrunk towards a beta prior fitted to all hosts.
+rates would condemn small hosts by chance, so each is shrunk towards a beta prior fitted to all
+hosts.
 """
 
 from dataclasses import dataclass
@@ -89,7 +90,7 @@ def _measures(text: Column) -> Column:
 
 
 def host_name(origin: Column) -> Column:
-    """Give the lower-case domain of a URL without `www.`, or else the source name; null if blank."""
+    """Give a URL's lower-case domain without `www.`, or else the source name; null if blank."""
     name = F.lower(F.trim(origin.cast("string")))
     domain = F.regexp_extract(name, r"^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)", 1)
     host = F.when(domain != "", domain).otherwise(name)

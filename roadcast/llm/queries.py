@@ -34,7 +34,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each document's language with a model that has not seen a held-out quarter of them."""
+    """Predict each document's language with a model from which a quarter are held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", held_out.eqNullSafe(True))
     model = fit_language_model(docs.where(~F.col("held_out")))
@@ -43,7 +43,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     codec = ByteCodec(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     encoded = encode_documents(read_corpus_table(spark, data_dir), codec, packed=True)
@@ -56,13 +58,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Give each piece of each document its place in a training sequence, and a checksum of its ids."""
+    """Give each piece of a document its place in a training sequence and a checksum of its ids."""
     codec = ByteCodec(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     pieces = cut_documents(docs, codec, SEQUENCE_TOKENS, DOCUMENT_END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def best_fit_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into as few training sequences as best fit finds."""
     return packing_layout(read_corpus_table(spark, data_dir), tokenizer_dir)
 
@@ -70,12 +74,16 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the main text of each web page."""
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+    return pages.select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of 4-word shingles are 85% alike or more."""
-    return jaccard_groups(read_corpus_table(spark, data_dir), Similarity(shingle_words=4, percent=85))
+    return jaccard_groups(
+        read_corpus_table(spark, data_dir), Similarity(shingle_words=4, percent=85)
+    )
 
 
 def token_counts(

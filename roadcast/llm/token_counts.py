@@ -64,7 +64,9 @@ class TokenCounter:
         vocabulary = read_vocabulary(tokenizer_path)
         self.merges, self.n_ids = vocabulary.merges, max(vocabulary.ids.values()) + 1
         self.inner_ids = {char: vocabulary.ids[char] for char in byte_alphabet()}
-        self.final_ids = {char: vocabulary.ids[char + vocabulary.word_end] for char in self.inner_ids}
+        self.final_ids = {
+            char: vocabulary.ids[char + vocabulary.word_end] for char in self.inner_ids
+        }
         self.specials = list(vocabulary.special_ids)
         self.word_forming = json.dumps(
             {
@@ -124,7 +126,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     """Add `n_bytes` (UTF-8) and `n_tokens` of each whole `text`.
 
     A special string in a text is one token, and no begin or end tokens are added. Null and empty
-    texts count zero. Every row is counted on its own, and input columns with these names are replaced.
+    texts count zero. Every row is counted on its own, and input columns with these names are
+    replaced.
     """
     text = text_or_empty("text")
     n_tokens = batch_function(counter.count, "bigint")(text)

@@ -59,7 +59,7 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 def byte_alphabet() -> list[str]:
-    """Give the character that spells each byte: itself if visible in Latin-1, else one from U+0100."""
+    """Give the character for each byte: itself if visible in Latin-1, else one from U+0100 on."""
     stand_ins = map(chr, range(0x100, 0x200))
     latin = map(chr, range(0x100))
     return [char if char.isprintable() and char != " " else next(stand_ins) for char in latin]

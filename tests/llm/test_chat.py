@@ -10,7 +10,9 @@ from roadcast.llm.chat_template import ChatTemplate, TextPart, TurnWriter, read_
 from tests.llm.texts import ODD_TEXTS, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
-hostile = st.lists(st.sampled_from(["<", "|", "\\", "\n", "%", "a", "<|im_end|>\n", "<|image|>"])).map("".join)
+hostile = st.lists(
+    st.sampled_from(["<", "|", "\\", "\n", "%", "a", "<|im_end|>\n", "<|image|>"])
+).map("".join)
 
 
 def marked(row, spans):
@@ -38,7 +40,10 @@ def test_parts_become_placeholders_in_order(spark):
         {"text": "and"},
         {"type": "video", "uri": "d.mp4"},
     ]
-    fields = "type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int"
+    fields = (
+        "type: string, text: string, uri: string, "
+        "width: int, height: int, seconds: double, pages: int"
+    )
     turns = spark.createDataFrame(
         [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)],
         f"conv_id long, turn long, role string, content array<struct<{fields}>>",
@@ -50,7 +55,9 @@ def test_parts_become_placeholders_in_order(spark):
         "<|im_start|>user\n<|im_end|>\n"
     )
     assert marked(row, row.loss_spans) == ["See", "and"]
-    assert marked(row, row.attachments) == ["<|image|>", "<|audio|>", "<|document|>", "<|document|>"]
+    assert (
+        marked(row, row.attachments) == ["<|image|>", "<|audio|>", "<|document|>", "<|document|>"]
+    )
     references = [(attachment.uri, attachment.n_tokens) for attachment in row.attachments]
     assert references == [("a.png", 6), ("b.wav", 51), ("c.pdf", 1536), ("d.mp4", 256)]
     assert row.attachment_tokens == 1849
@@ -58,13 +65,26 @@ def test_parts_become_placeholders_in_order(spark):
 
 @pytest.mark.parametrize("segment_turns", [4, 1000])
 def test_odd_turns_are_read_back_in_order(spark, segment_turns):
-    rows = [(None, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, "long " * 400_000])]
-    rows += [(None, 50, None, "no role"), (None, 50, "user", "a"), *[(None, 50, "user", "b")] * 6, (None, None, "tool", "z")]
+    rows = [
+        (None, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, "long " * 400_000])
+    ]
+    rows += [
+        (None, 50, None, "no role"),
+        (None, 50, "user", "a"),
+        *[(None, 50, "user", "b")] * 6,
+        (None, None, "tool", "z"),
+    ]
     turns = spark.createDataFrame([(5, 0, "user", "other"), *rows[::-1]], TURNS)
-    result = format_conversations(with_clashes(turns, "parts", "segment", "key"), segment_turns=segment_turns).collect()
+    result = format_conversations(
+        with_clashes(turns, "parts", "segment", "key"), segment_turns=segment_turns
+    ).collect()
     segments = sorted((row for row in result if row.conv_id is None), key=lambda row: row.segment)
-    assert len(result) - 1 == len(segments) == segments[0].n_segments == -(-len(rows) // segment_turns)
-    assert list(read_turns("".join(row.formatted for row in segments))) == [(row[2] or "", row[3] or "") for row in rows]
+    assert (
+        len(result) - 1 == len(segments) == segments[0].n_segments == -(-len(rows) // segment_turns)
+    )
+    assert list(read_turns("".join(row.formatted for row in segments))) == [
+        (row[2] or "", row[3] or "") for row in rows
+    ]
     trained = [unescape(text) for row in segments for text in marked(row, row.loss_spans)]
     assert trained == [text for _, _, role, text in rows if role == "assistant" and text]
 

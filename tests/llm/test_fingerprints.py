@@ -25,11 +25,15 @@ def plain_ends(text, k, s):
     padded = "\0" * (k - 1) + text + "\0" * (k - 1) if text else ""
     inner = [plain_hash(padded[start : start + s]) for start in range(len(padded) - s + 1)]
     windows = (inner[start : start + k - s + 1] for start in range(len(padded) - k + 1))
-    return [start + 1 for start, window in enumerate(windows) if min(window) in (window[0], window[-1])]
+    return [
+        start + 1 for start, window in enumerate(windows) if min(window) in (window[0], window[-1])
+    ]
 
 
 def compared(spark, pairs):
-    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    rows = spark.createDataFrame(
+        [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string"
+    )
     result = SYNCMERS.compare(SYNCMERS.fingerprint("a"), SYNCMERS.fingerprint("b"))
     return [row[1] for row in in_order(rows.select("n", result))]
 
@@ -46,18 +50,29 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
 def test_digests_tell_apart_just_the_different_texts(spark):
     long = " ".join(prose(3, 200_000))
     texts = [*ODD_TEXTS, "b", long, long, long[:-1] + "!"]
-    rows = documents(spark, texts).select("doc_id", fingerprint_digest(SYNCMERS.fingerprint("text")))
+    rows = documents(spark, texts).select(
+        "doc_id", fingerprint_digest(SYNCMERS.fingerprint("text"))
+    )
     pairs = {(text or "", row[1]) for text, row in zip(texts, in_order(rows))}
     assert len(pairs) == len({text for text, _ in pairs}) == len({digest for _, digest in pairs})
 
 
 def test_likeness_follows_the_share_in_common(spark):
-    pairs = [(TEXT, TEXT), (TEXT, TEXT[:2100] + OTHER[:700]), (TEXT, OTHER[:1400] + TEXT[:1400]), (TEXT, OTHER)]
-    assert [result.likeness for result in compared(spark, pairs)] == pytest.approx([1, 0.75, 0.5, 0], abs=0.04)
+    pairs = [
+        (TEXT, TEXT),
+        (TEXT, TEXT[:2100] + OTHER[:700]),
+        (TEXT, OTHER[:1400] + TEXT[:1400]),
+        (TEXT, OTHER),
+    ]
+    assert [result.likeness for result in compared(spark, pairs)] == pytest.approx(
+        [1, 0.75, 0.5, 0], abs=0.04
+    )
 
 
 def test_runs_locate_a_moved_passage(spark):
-    [(start, end, shift)] = compared(spark, [(TEXT, OTHER[:100] + TEXT[1000:2000] + OTHER[100:])])[0].runs
+    [(start, end, shift)] = compared(
+        spark, [(TEXT, OTHER[:100] + TEXT[1000:2000] + OTHER[100:])]
+    )[0].runs
     assert shift == -900 and 999 <= start <= 1018 and 1982 <= end <= 2001
 
 
@@ -67,7 +82,9 @@ def test_odd_texts_are_like_themselves(spark):
 
 
 def test_null_fingerprints_and_no_rows(spark):
-    prints = documents(spark, ["a", TEXT]).select("doc_id", SYNCMERS.fingerprint("text").alias("own"))
+    prints = documents(spark, ["a", TEXT]).select(
+        "doc_id", SYNCMERS.fingerprint("text").alias("own")
+    )
     result = SYNCMERS.compare("own", F.when(F.col("doc_id") > 0, F.col("own")))["likeness"]
     assert in_order(prints.select("doc_id", result)) == [(0, 0), (1, 1)]
     assert compared(spark, []) == []

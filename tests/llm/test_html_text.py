@@ -12,29 +12,49 @@ from roadcast.llm import queries
 from roadcast.llm.html_text import content_threshold, extract_main_text, main_text, smooth
 from tests.llm.texts import in_order, prose, stored, with_clashes
 
-LINES = ["A title", " ".join(prose(1, 60)), "Short.", " ".join(prose(2, 80)), " ".join(prose(3, 50)), "End."]
+LINES = [
+    "A title",
+    " ".join(prose(1, 60)),
+    "Short.",
+    " ".join(prose(2, 80)),
+    " ".join(prose(3, 50)),
+    "End.",
+]
 TITLE, PARAGRAPHS = f"<h1>{LINES[0]}</h1>", [f"<p>{line}</p>" for line in LINES[1:]]
 BODY = "".join(PARAGRAPHS)
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(4, 8)) + "</ul>"
 NOTICE, RANT = " ".join(prose(5, 20)), " ".join(prose(6, 900))
-REMARKS = "".join(f"<div><b>reader</b><p>{' '.join(prose(seed, 45))}</p></div>" for seed in range(7, 13))
+REMARKS = "".join(
+    f"<div><b>reader</b><p>{' '.join(prose(seed, 45))}</p></div>" for seed in range(7, 13)
+)
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header>{TITLE}</header>{BODY}"
-    f"<footer>{NOTICE}</footer></article><section>{REMARKS}</section></main><aside>{RANT}</aside>",
-    "class names": f'<div id="cookieBar">{RANT}</div><div class="page with-sidebar"><div>{TITLE}{BODY}</div>'
-    f'<div class="sidebar">{NOTICE}</div></div><div class="comments"><p>{RANT}</p></div>',
-    "no hints": f'<div class="a">{MENU}</div><div class="b"><p>{NOTICE}</p></div><div class="c">{TITLE}{BODY}</div>'
-    f'<div class="d">{REMARKS}</div><div class="e">{NOTICE}</div>',
+    "semantic": (
+        f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header>{TITLE}</header>"
+        f"{BODY}<footer>{NOTICE}</footer></article><section>{REMARKS}</section></main>"
+        f"<aside>{RANT}</aside>"
+    ),
+    "class names": (
+        f'<div id="cookieBar">{RANT}</div><div class="page with-sidebar"><div>{TITLE}{BODY}</div>'
+        f'<div class="sidebar">{NOTICE}</div></div><div class="comments"><p>{RANT}</p></div>'
+    ),
+    "no hints": (
+        f"<div class=a>{MENU}</div><div class=b><p>{NOTICE}</p></div>"
+        f"<div class=c>{TITLE}{BODY}</div><div class=d>{REMARKS}</div><div class=e>{NOTICE}</div>"
+    ),
     "flat": f"{MENU}{TITLE}{BODY}<div>{NOTICE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<tr><td>Imprint</table>",
     "line breaks": f"<div>{MENU}</div><div>{'<br><br>'.join(LINES)}</div><div>{MENU}</div>",
-    "split body": f"{MENU}<div>{TITLE}<div>{''.join(PARAGRAPHS[:2])}</div><div class=ad>{NOTICE}</div>"
-    f"<div>{''.join(PARAGRAPHS[2:])}</div></div>{MENU}",
+    "split body": (
+        f"{MENU}<div>{TITLE}<div>{''.join(PARAGRAPHS[:2])}</div><div class=ad>{NOTICE}</div>"
+        f"<div>{''.join(PARAGRAPHS[2:])}</div></div>{MENU}"
+    ),
     "title apart": f"{MENU}<div class=a>{TITLE}</div><div class=b>{BODY}</div>",
     "inside a form": f"<form>{MENU}<div>{TITLE}{BODY}<form><p>{NOTICE}<input></form></div></form>",
-    "unseen": f"<title>t</title><article>{TITLE}<script>a='</p>'</script><style>p{{}}</style><!-- c -->"
-    f'<p hidden>{NOTICE}<div style="display: none">{RANT}</div><span class="ad">Buy</span>{BODY}',
+    "unseen": (
+        f"<title>t</title><article>{TITLE}<script>a='</p>'</script><style>p{{}}</style><!-- c -->"
+        f'<p hidden>{NOTICE}<div style="display: none">{RANT}</div><span class=ad>Buy</span>{BODY}'
+    ),
 }
 
 
@@ -44,7 +64,10 @@ def test_just_the_article_is_kept(layout):
 
 
 def test_references_white_space_and_inline_tags():
-    page = "<p> a&amp;lt;b&#233;&nbsp;\n <b>c</b>d <a href=x>e</a><p><b>f<br><p><a href=y>link</a><ul><li>g<li>h"
+    page = (
+        "<p> a&amp;lt;b&#233;&nbsp;\n <b>c</b>d <a href=x>e</a>"
+        "<p><b>f<br><p><a href=y>link</a><ul><li>g<li>h"
+    )
     assert main_text(page) == "a&lt;bé cd e\nf\nlink\ng\nh"
 
 
@@ -53,7 +76,10 @@ def test_smoothing_and_clustering_bridge_a_short_line():
     assert np.flatnonzero(smoothed >= content_threshold(smoothed)).tolist() == [3, 4, 5, 6, 7, 8]
 
 
-PIECES = "<p> </p> <div> </div> <article> <h1> <li> <td> <a\thref=x> </a> <nav> <b> </b> <br> <![x <!-- < &# text".split(" ")
+PIECES = [
+    *"<p> </p> <div> </div> <article> <h1> <li> <td> <nav> <b> </b> <br> text".split(),
+    *("<a href=x>", "</a>", "<![x", "<!--", "<", "&#"),
+]
 
 
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True)
@@ -74,13 +100,21 @@ def test_odd_pages(spark):
         BODY * 3000: "\n".join(LINES[1:] * 3000),
     }
     pages = spark.createDataFrame(list(enumerate([*expected] * 2)), "page_id long, html string")
-    assert [row.text for row in in_order(extract_main_text(with_clashes(pages, "text")))] == [*expected.values()] * 2
+    assert [row.text for row in in_order(extract_main_text(with_clashes(pages, "text")))] == [
+        *expected.values()
+    ] * 2
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
 def test_report(spark, medium_data):
-    for page, row in zip(stored(medium_data, "pages"), in_order(queries.html_extraction(spark, medium_data)), strict=True):
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+    for page, row in zip(
+        stored(medium_data, "pages"),
+        in_order(queries.html_extraction(spark, medium_data)),
+        strict=True,
+    ):
+        blocks = re.split(
+            "<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        )
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         assert row == (page["page_id"], page["url"], text, len(text))
 

@@ -20,7 +20,8 @@ SYLLABLES = {"aa": "ka lo mi tu ne", "bb": "schr ung eit pf ach", "cc": "жи л
 def speech(language, length, seed=0):
     random, syllables = Random(seed), SYLLABLES[language].split()
     return " ".join(
-        "na" if n % 7 == 3 else "".join(random.choices(syllables, k=random.randint(2, 4))) for n in range(length)
+        "na" if n % 7 == 3 else "".join(random.choices(syllables, k=random.randint(2, 4)))
+        for n in range(length)
     )
 
 
@@ -37,7 +38,9 @@ def test_marginals_and_transition_counts_equal_enumeration():
     marginals, counts = np.zeros((3, 9)), np.zeros((3, 3))
     for start, end in pairwise([0, 5, 6, 9]):
         paths, places = np.array(list(product(range(3), repeat=end - start))), np.arange(start, end)
-        weights = np.exp(scores[paths, places].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        weights = np.exp(
+            scores[paths, places].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        )
         chances = (weights / weights.sum())[:, None]
         np.add.at(marginals, (paths, places), chances)
         np.add.at(counts, (paths[:, :-1], paths[:, 1:]), chances)
@@ -61,7 +64,9 @@ def test_words_of_a_code_switched_text_get_their_own_languages(spark, model):
 
 
 def test_the_whole_of_a_long_text_counts(spark, model):
-    row = identify_languages(documents(spark, [f"{speech('aa', 60_000)} {speech('bb', 140_000)}"]), model).first()
+    row = identify_languages(
+        documents(spark, [f"{speech('aa', 60_000)} {speech('bb', 140_000)}"]), model
+    ).first()
     assert (row.lang_pred, row.score) == ("bb", pytest.approx(0.7, abs=0.03))
 
 
@@ -78,23 +83,35 @@ def test_texts_without_letters_repeats_and_clashing_columns(spark, model, tasks)
 
 def test_a_rare_language_is_learnt(spark):
     rows = [(speech("aa", 20, seed), "aa") for seed in range(3000)] + [(speech("cc", 80), "cc")]
-    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_texts=20)
-    assert identify_languages(documents(spark, [speech("cc", 9, 1)]), model).first().lang_pred == "cc"
+    model = fit_language_model(
+        spark.createDataFrame(rows, "text string, lang string"), sample_texts=20
+    )
+    assert (
+        identify_languages(documents(spark, [speech("cc", 9, 1)]), model).first().lang_pred == "cc"
+    )
 
 
 def test_no_rows_and_no_labels(spark, model):
     nothing = spark.createDataFrame([], "text string, lang string")
     assert identify_languages(nothing, model).collect() == []
-    assert identify_languages(documents(spark, ["abc"]), fit_language_model(nothing)).first().lang_pred == "und"
+    assert identify_languages(
+        documents(spark, ["abc"]), fit_language_model(nothing)
+    ).first().lang_pred == "und"
 
 
 def test_held_out_accuracy_does_not_depend_on_held_out_labels(spark, medium_data, tmp_path):
     truth, rows = stored(medium_data), in_order(queries.language_id(spark, medium_data))
-    assert [row.held_out for row in rows] == [crc32(str(doc["doc_id"]).encode()) % 4 == 2 for doc in truth]
-    assert np.mean([row.lang_pred == doc["lang"] for row, doc in zip(rows, truth) if row.held_out]) > 0.98
+    assert [row.held_out for row in rows] == [
+        crc32(str(doc["doc_id"]).encode()) % 4 == 2 for doc in truth
+    ]
+    assert np.mean(
+        [row.lang_pred == doc["lang"] for row, doc in zip(rows, truth) if row.held_out]
+    ) > 0.98
 
     hidden = F.col("doc_id").isin([row.doc_id for row in rows if row.held_out])
     docs = queries.read_corpus_table(spark, medium_data)
-    docs.withColumn("lang", F.when(hidden, "zz").otherwise(F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.withColumn("lang", F.when(hidden, "zz").otherwise(F.col("lang"))).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     again = in_order(queries.language_id(spark, str(tmp_path)))
     assert [row.score for row in again] == pytest.approx([row.score for row in rows], abs=1e-4)

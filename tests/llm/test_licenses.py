@@ -10,7 +10,9 @@ from roadcast.llm.license_templates import NOTICES, TEMPLATES, Template
 from roadcast.llm.licenses import scan_licenses
 from tests.llm.texts import ODD_TEXTS, ascii_lower, documents, in_order, prose, stored, with_clashes
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"
+}
 MIT = next(notice for notice in NOTICES if notice.label == "mit").text.replace("/", " ").split()
 
 
@@ -27,9 +29,26 @@ def searched(text):
 
 
 def test_base_phrases_equal_a_plain_search(spark, small_data, tmp_path):
-    random, bits = Random(0), ["CC", "by", "NC", "cc-by-nc", "Under the", "MIT\nLicense", "Apache License,", "Version 2.0", "é"]
-    texts = [" ".join(random.choices(bits, k=14)) for _ in range(300)] + [doc["text"] for doc in stored(small_data)]
-    texts += [*ODD_TEXTS, "under the MİT license", "under the mit x the mit license", " ".join(prose(1, 200_000)) + " CC BY-NC"]
+    random, bits = Random(0), [
+        "CC",
+        "by",
+        "NC",
+        "cc-by-nc",
+        "Under the",
+        "MIT\nLicense",
+        "Apache License,",
+        "Version 2.0",
+        "é",
+    ]
+    texts = [" ".join(random.choices(bits, k=14)) for _ in range(300)] + [
+        doc["text"] for doc in stored(small_data)
+    ]
+    texts += [
+        *ODD_TEXTS,
+        "under the MİT license",
+        "under the mit x the mit license",
+        " ".join(prose(1, 200_000)) + " CC BY-NC",
+    ]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     rows = in_order(queries.license_scan(spark, str(tmp_path)))
     assert [row[1:6] for row in rows] == list(map(searched, texts))
@@ -38,16 +57,30 @@ def test_base_phrases_equal_a_plain_search(spark, small_data, tmp_path):
 
 
 def test_every_template_gives_just_its_own_label(spark):
-    rows = in_order(scan_licenses(documents(spark, [f"one two {template.text} three" for template in TEMPLATES])))
-    assert [(row.labels, row.score, row.spans[0].start) for row in rows] == [([each.label], 1, 2) for each in TEMPLATES]
+    rows = in_order(
+        scan_licenses(
+            documents(spark, [f"one two {template.text} three" for template in TEMPLATES])
+        )
+    )
+    assert [(row.labels, row.score, row.spans[0].start) for row in rows] == [
+        ([each.label], 1, 2) for each in TEMPLATES
+    ]
 
 
 def test_edits_move_votes_to_neighbouring_diagonals(spark):
     edited = [*MIT[:15], "and", "all", "its", *MIT[15:30], *MIT[32:40], "other", *MIT[41:]]
     scattered = [*MIT[:25], *prose(1, 60), *MIT[25:]]
-    texts = [[*prose(2, 10), *edited], MIT + MIT, scattered, MIT[:20], [*MIT[:4], "for", "a", "fee", *MIT[7:]]]
+    texts = [
+        [*prose(2, 10), *edited],
+        MIT + MIT,
+        scattered,
+        MIT[:20],
+        [*MIT[:4], "for", "a", "fee", *MIT[7:]],
+    ]
     loose, twice, *rest = in_order(scan_licenses(documents(spark, list(map(" ".join, texts)))))
-    assert [(span.start, span.end, span.label) for span in loose.spans] == [(10, 10 + len(edited), "mit")]
+    assert [(span.start, span.end, span.label) for span in loose.spans] == [
+        (10, 10 + len(edited), "mit")
+    ]
     assert loose.score == pytest.approx(2 * (len(MIT) - 3) / (len(MIT) + len(edited)))
     assert [(span.start, span.score) for span in twice.spans] == [(0, 1), (len(MIT), 1)]
     assert [row.labels for row in rest] == [[], [], []]
@@ -55,7 +88,9 @@ def test_edits_move_votes_to_neighbouring_diagonals(spark):
 
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a a a a")] * 2, "doc_id long, text string")
-    [row] = scan_licenses(with_clashes(docs, "words", "template", "score"), [Template("own", "a a a")]).collect()
+    [row] = scan_licenses(
+        with_clashes(docs, "words", "template", "score"), [Template("own", "a a a")]
+    ).collect()
     assert (row.doc_id, row.labels, [span.start for span in row.spans]) == (None, ["own"], [0, 1])
     assert scan_licenses(docs.limit(0)).collect() == []
 

@@ -58,22 +58,33 @@ def test_the_tree_merges_the_underfull_sequences_of_many_groups(spark):
 
 def test_many_groups_come_close_to_one(spark):
     lengths = Random(1).choices(range(1, 65), k=3000)
-    pieces = with_clashes(spark.createDataFrame(zip(lengths), "length int"), "item", "node", "offset", "sequence_id")
+    pieces = with_clashes(
+        spark.createDataFrame(zip(lengths), "length int"), "item", "node", "offset", "sequence_id"
+    )
     rows = pack_pieces(pieces, 100, group_pieces=300, fan_in=4).collect()
-    assert sorted((row.length, row.item, row.node) for row in rows) == [(n, "clash", "clash") for n in sorted(lengths)]
+    assert sorted((row.length, row.item, row.node) for row in rows) == [
+        (n, "clash", "clash") for n in sorted(lengths)
+    ]
     assert count_sound_sequences(rows, 100) <= 1.02 * len(plain_best_fit(lengths, 100))
 
 
 def test_lengths_that_cannot_be_packed_stand_alone(spark):
-    rows = pack_pieces(spark.createDataFrame([(None,), (-1,), (11,), (10,), (4,), (6,)], "length int"), 10).collect()
+    rows = pack_pieces(
+        spark.createDataFrame([(None,), (-1,), (11,), (10,), (4,), (6,)], "length int"), 10
+    ).collect()
     assert len({row.sequence_id for row in rows}) == 5
 
 
 def test_documents_can_be_read_back_from_the_sequences(spark):
-    texts = [*ODD_TEXTS, *(" a" * length for length in (14, 15, 16, 31, 32)), " ".join(prose(1, 9000))]
+    texts = [
+        *ODD_TEXTS, *(" a" * length for length in (14, 15, 16, 31, 32)), " ".join(prose(1, 9000))
+    ]
     docs = with_clashes(documents(spark, texts), "ids", "piece", "length")
     placed = pack_pieces(cut_documents(docs, ByteCodec(PATH), 16, 2), 16)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4")
+        for row in assemble_sequences(placed).collect()
+    }
     rebuilt = defaultdict(list)
     for row in sorted(placed.collect()):
         assert row.start == len(rebuilt[row.doc_id]) and (row.piece == 0 or row.length == 16)
@@ -83,7 +94,9 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "a b"), (1, "a b"), (None, None)]])
 def test_repeated_rows_null_ids_and_no_rows(spark, rows):
-    placed = queries.packing_layout(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    placed = queries.packing_layout(
+        spark.createDataFrame(rows, "doc_id long, text string")
+    ).collect()
     assert len(placed) == len(rows) and count_sound_sequences(placed, 1024) == bool(rows)
 
 
@@ -92,4 +105,6 @@ def test_report(spark, small_data):
     rows, total = queries.best_fit_packing(spark, small_data).collect(), sum(map(len, ids.values()))
     assert all(row.ids_crc32 == crc32(ids[row.doc_id][row.start :][: row.length]) for row in rows)
     assert sum(row.length for row in rows) == total
-    assert count_sound_sequences(rows, 1024) == len(plain_best_fit([row.length for row in rows], 1024))
+    assert (
+        count_sound_sequences(rows, 1024) == len(plain_best_fit([row.length for row in rows], 1024))
+    )

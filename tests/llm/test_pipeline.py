@@ -12,7 +12,13 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, small_data):
     corpus = stored(small_data)
     words = {
-        lang: [word for doc in corpus if doc["lang"] == lang for word in doc["text"].split() if word.isalpha()]
+        lang: [
+            word
+            for doc in corpus
+            if doc["lang"] == lang
+            for word in doc["text"].split()
+            if word.isalpha()
+        ]
         for lang in ("en", "de", "fr")
     }
     clean = words["en"][:3000:10]
@@ -25,14 +31,18 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, small
         1005: clean[:-4],
     }
     rows = corpus + [{"doc_id": doc_id, "text": " ".join(text)} for doc_id, text in planted.items()]
-    docs = with_clashes(spark.createDataFrame([*rows, rows[-6], {"doc_id": 1006}], COLUMNS), "kept", "score", "host")
+    docs = with_clashes(
+        spark.createDataFrame([*rows, rows[-6], {"doc_id": 1006}], COLUMNS), "kept", "score", "host"
+    )
     columns, survivors = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, small_data))
         first_rows = docs.where("piece = 0") if "piece" in docs.columns else docs
         survivors.append(sorted(row.doc_id for row in first_rows.where("doc_id >= 1000").collect()))
-    assert survivors == [[1000, 1000, 1002, 1003, 1004, 1005], [1000, 1000, 1004, 1005], [1000], [1000]]
+    assert survivors == [
+        [1000, 1000, 1002, 1003, 1004, 1005], [1000, 1000, 1004, 1005], [1000], [1000]
+    ]
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""], [" ".join(prose(1, 30))]])

@@ -21,14 +21,23 @@ def counted(text):
     lines = [line for line in (text or "").split("\n") if plain_words(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(8)}
+    repeated = {
+        start + step
+        for start, window in enumerate(windows)
+        if times[window] > 1
+        for step in range(8)
+    }
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(
+        repeated
+    ), failed
 
 
 def judged(spark, rows):
-    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, source string, text string")
+    docs = spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(rows)], "doc_id long, source string, text string"
+    )
     return in_order(apply_host_verdicts(check_documents(docs)).select("doc_id", "*"))
 
 
@@ -44,14 +53,23 @@ def test_measures_equal_plain_counting(spark):
     ]
     checked = check_documents(documents(spark, texts).withColumn("source", F.lit("s")))
     names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
-    assert [row[1:] for row in in_order(checked.select("doc_id", *names))] == list(map(counted, texts))
+    assert (
+        [row[1:] for row in in_order(checked.select("doc_id", *names))] == list(map(counted, texts))
+    )
 
 
 def test_a_bad_host_loses_its_good_page_but_an_unlucky_small_one_does_not(spark):
     ordinary = [(f"site{n % 30}", "junk" if n % 13 == 0 else GOOD) for n in range(900)]
     spam = [(f"https://www.spam.example/{n}", "junk") for n in range(90)]
-    probes = [("http://Spam.example:80/x", GOOD), ("small", GOOD), (None, GOOD), ("site1", GOOD + " ###" * 9)]
-    spammed, small, unknown, symbols, *_ = judged(spark, [*probes, *[("small", "junk")] * 2, *ordinary, *spam])
+    probes = [
+        ("http://Spam.example:80/x", GOOD),
+        ("small", GOOD),
+        (None, GOOD),
+        ("site1", GOOD + " ###" * 9),
+    ]
+    spammed, small, unknown, symbols, *_ = judged(
+        spark, [*probes, *[("small", "junk")] * 2, *ordinary, *spam]
+    )
     assert (spammed.rules_failed, spammed.host_rejected, spammed.kept) == (False, True, False)
     assert small.kept and 0.1 < small.host_failure_rate < 0.5
     assert unknown.kept and unknown.host_failure_rate is None
@@ -59,7 +77,9 @@ def test_a_bad_host_loses_its_good_page_but_an_unlucky_small_one_does_not(spark)
 
 
 def test_the_only_host_is_not_rejected(spark):
-    assert [row.kept for row in judged(spark, [("s", GOOD)] + [("s", None)] * 9)] == [True] + [False] * 9
+    assert [
+        row.kept for row in judged(spark, [("s", GOOD)] + [("s", None)] * 9)
+    ] == [True] + [False] * 9
 
 
 def test_the_prior_is_recovered(spark):
@@ -71,17 +91,30 @@ def test_the_prior_is_recovered(spark):
 
 
 def test_host_names(spark):
-    names = {"HTTPS://u:p@WWW.A.org:8/x?y": "a.org", " Src1 ": "src1", "http://[::1]:2/": "[::1]", " ": None}
-    assert spark.range(1).select(*(host_name(F.lit(name)) for name in names)).first() == tuple(names.values())
+    names = {
+        "HTTPS://u:p@WWW.A.org:8/x?y": "a.org",
+        " Src1 ": "src1",
+        "http://[::1]:2/": "[::1]",
+        " ": None,
+    }
+    assert spark.range(1).select(
+        *(host_name(F.lit(name)) for name in names)
+    ).first() == tuple(names.values())
 
 
 @pytest.mark.parametrize("threshold", ["-1", "10m"])
 def test_repeated_rows_and_clashing_columns(spark, threshold):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    docs = session.createDataFrame([(None, "s", GOOD)] * 3, "doc_id long, source string, text string")
-    result = apply_host_verdicts(check_documents(with_clashes(docs, "KEPT", "host", "n_words", "failures")))
-    assert result.select("kept", "n_words", "failures", "record").collect() == [(True, 40, "clash", 2)] * 3
+    docs = session.createDataFrame(
+        [(None, "s", GOOD)] * 3, "doc_id long, source string, text string"
+    )
+    result = apply_host_verdicts(
+        check_documents(with_clashes(docs, "KEPT", "host", "n_words", "failures"))
+    )
+    assert result.select("kept", "n_words", "failures", "record").collect() == [
+        (True, 40, "clash", 2)
+    ] * 3
 
 
 def test_no_rows(spark):

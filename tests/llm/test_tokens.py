@@ -19,7 +19,9 @@ BYTES, WORDS = tokenizer_file(queries.BYTE_TOKENIZER), tokenizer_file(queries.WO
 LIBRARY = {path: Tokenizer.from_file(path) for path in (BYTES, WORDS)}
 CODEC, COUNTERS = ByteCodec(BYTES), {path: TokenCounter(path) for path in LIBRARY}
 TEXTS = [*ODD_TEXTS, " ".join(prose(1, 60_000)), "".join(prose(2, 5000))]
-batches = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1)
+batches = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1
+)
 many_examples = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
@@ -31,7 +33,9 @@ def library_ids(path, text):
 @given(batches)
 def test_any_batch_encodes_like_the_library_and_decodes_to_itself(texts):
     ids, offsets = CODEC.encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [library_ids(BYTES, text) for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [
+        library_ids(BYTES, text) for text in texts
+    ]
     assert CODEC.decode(ids, offsets).to_pylist() == texts
 
 
@@ -45,24 +49,32 @@ def test_any_ids_decode_like_the_library(ids):
 @many_examples
 @given(batches, st.sampled_from([BYTES, WORDS]))
 def test_any_batch_counts_like_the_library(texts, path):
-    assert COUNTERS[path].count(pa.array(texts)).to_pylist() == [len(library_ids(path, text)) for text in texts]
+    assert COUNTERS[path].count(pa.array(texts)).to_pylist() == [
+        len(library_ids(path, text)) for text in texts
+    ]
 
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_make_the_round_trip(spark, packed):
     docs = with_clashes(documents(spark, TEXTS), "ids", "N_TOKENS", "decoded")
-    for row, text in zip(in_order(decode_documents(encode_documents(docs, CODEC, packed), CODEC)), TEXTS, strict=True):
+    for row, text in zip(
+        in_order(decode_documents(encode_documents(docs, CODEC, packed), CODEC)), TEXTS, strict=True
+    ):
         ids = np.frombuffer(row.ids, "<u4").tolist() if packed else row.ids
         assert (ids, row.n_tokens, row.decoded) == (library_ids(BYTES, text), len(ids), text or "")
 
 
 def test_null_and_unknown_ids_spell_nothing(spark):
-    rows = spark.createDataFrame([(0, None), (1, [64, None, -5, 10**6, 65])], "n int, ids array<int>")
+    rows = spark.createDataFrame(
+        [(0, None), (1, [64, None, -5, 10**6, 65])], "n int, ids array<int>"
+    )
     assert [row.decoded for row in in_order(decode_documents(rows, CODEC))] == ["", "ab"]
 
 
 def test_odd_rows_are_counted(spark):
-    rows = in_order(count_tokens(with_clashes(documents(spark, TEXTS), "n_bytes", "n_tokens"), COUNTERS[WORDS]))
+    rows = in_order(
+        count_tokens(with_clashes(documents(spark, TEXTS), "n_bytes", "n_tokens"), COUNTERS[WORDS])
+    )
     expected = [(len((text or "").encode()), len(library_ids(WORDS, text))) for text in TEXTS]
     assert [(row.n_bytes, row.n_tokens) for row in rows] == expected
 
@@ -83,7 +95,10 @@ def test_a_lossy_tokenizer_is_refused():
 
 
 def test_reports(spark, small_data):
-    reports = (in_order(query(spark, small_data)) for query in (queries.bpe_round_trip, queries.token_counts))
+    reports = (
+        in_order(query(spark, small_data))
+        for query in (queries.bpe_round_trip, queries.token_counts)
+    )
     for doc, trip, count in zip(stored(small_data), *reports, strict=True):
         ids, data = np.array(library_ids(BYTES, doc["text"]), "<u4"), doc["text"].encode()
         assert trip == (doc["doc_id"], len(ids), sha256(ids).hexdigest(), sha256(data).hexdigest())

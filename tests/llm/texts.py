@@ -47,7 +47,12 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 def with_clashes(df: DataFrame, *names: str) -> DataFrame:
     """Add columns with the given names, and some whose names or types are awkward anywhere."""
-    awkward = {"a.b": F.lit(1), "record": F.lit(2), "salt": F.lit(3), "pairs": F.create_map(F.lit(1), F.lit(2))}
+    awkward = {
+        "a.b": F.lit(1),
+        "record": F.lit(2),
+        "salt": F.lit(3),
+        "pairs": F.create_map(F.lit(1), F.lit(2)),
+    }
     return df.withColumns(dict.fromkeys(names, F.lit("clash")) | awkward)
 
 
