@@ -9,8 +9,10 @@ from roadcast.operators.samples import Sampling
 class LstmSettings:
     """The shape of an LSTM and how it is trained.
 
-    `keep_best` keeps the epoch with the lowest test loss instead of the last one. `shards` fixes
-    the number of model copies that train in parallel; by default it follows the data and cluster.
+    `keep_best` keeps the epoch with the lowest test loss instead of the last one. `shards` copies
+    of the model train in parallel, and are averaged after `sync_batches` batches each and after
+    each epoch. Both shape the result, which is the same on any cluster; raise `shards` to use more
+    cores.
     """
 
     hidden_size: int = 64
@@ -21,11 +23,13 @@ class LstmSettings:
     shuffle: bool = False
     keep_best: bool = False
     seed: int = 0
-    shards: int | None = None
+    shards: int = 8
+    sync_batches: int = 512
     sampling: Sampling = Sampling()
 
     def __post_init__(self) -> None:
-        if min(self.hidden_size, self.layers, self.epochs) < 1 or not 0 <= self.dropout < 1:
+        sizes = self.hidden_size, self.layers, self.epochs, self.shards, self.sync_batches
+        if min(sizes) < 1 or not 0 <= self.dropout < 1:
             raise ValueError(f"Sizes must be positive and dropout below 1: {self}")
 
 
@@ -46,12 +50,23 @@ class SarimaOrder:
         """List the lag of each differencing step, seasonal ones first."""
         return [self.period] * self.seasonal_differences + [1] * self.differences
 
+    @property
+    def memory(self) -> int:
+        """Give the highest lag on either side of the model."""
+        seasons = self.period
+        return max(self.ar + seasons * self.seasonal_ar, self.ma + seasons * self.seasonal_ma, 1)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a random forest. Spark's trees need a depth limit, which may be up to 30."""
+    """The size of a random forest. Spark's trees need a depth limit, which may be up to 30.
+
+    The bootstrap draws within `bootstrap_partitions`, so the forest is the same on any cluster;
+    raise it to use more cores.
+    """
 
     trees: int = 100
     max_depth: int = 8
     max_bins: int = 32
     bootstrap_seed: int = 0
+    bootstrap_partitions: int = 8
