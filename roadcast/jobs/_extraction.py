@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.operators.joins import lookup
+from roadcast.operators.joins import fits_broadcast, lookup
 from roadcast.plans import pages
 from roadcast.plans.pages import STATION_DAY
 from roadcast.plans.weather import STATION
@@ -33,6 +33,18 @@ def _stretches(first_day: date, last_day: date, days: int) -> Iterator[tuple[dat
         yield start, min(start + timedelta(days - 1), last_day)
 
 
+def _parse_open_days(stored_pages: DataFrame, completed: DataFrame | None) -> DataFrame:
+    """Parse the pages of days that are not completed, without ever shuffling their markup."""
+    if completed is None:
+        return pages.parse_pages(stored_pages)
+    if fits_broadcast(completed):
+        return pages.parse_pages(lookup(stored_pages, completed, STATION_DAY, "left_anti"))
+    open_days = materialize(stored_pages.select(STATION_DAY).distinct().subtract(completed))
+    if fits_broadcast(open_days):
+        return pages.parse_pages(lookup(stored_pages, open_days, STATION_DAY, "left_semi"))
+    return lookup(pages.parse_pages(stored_pages), open_days, STATION_DAY, "left_semi")
+
+
 class Extraction:
     """An output folder of the page extraction, either resumed or about to be replaced.
 
@@ -48,9 +60,13 @@ class Extraction:
         self._batches = complete if resume else []
 
     def extract(
-        self, stored_pages: DataFrame, first_day: date, last_day: date, days_per_batch: int
+        self,
+        stored_pages: DataFrame,
+        first_day: date,
+        last_day: date,
+        days_per_batch: int = DAYS_PER_BATCH,
     ) -> DataFrame:
-        """Write the days of a period that are not complete yet, and return their parsed pages.
+        """Write the days of a period that are not complete yet, and return their observations.
 
         Days without a page stay open for the next run. They and the empty days are reported in the
         table `problem_days`.
@@ -58,13 +74,12 @@ class Extraction:
         earlier = self.completed_days().select(STATION_DAY) if self._batches else None
         extracted = []
         for start, end in _stretches(first_day, last_day, days_per_batch):
-            due = pages.in_period(stored_pages, start, end)
-            if earlier is not None:
-                due = lookup(due, earlier, STATION_DAY, "left_anti")
-            parsed = materialize(pages.latest_pages(pages.parse_pages(due)))
+            due = _parse_open_days(pages.in_period(stored_pages, start, end), earlier)
+            parsed = materialize(pages.latest_pages(due))
+            observed = materialize(pages.observations(parsed))
             if not self._batches or not parsed.isEmpty():
-                self._write_batch(parsed)
-            extracted.append(parsed)
+                self._write_batch(parsed, observed)
+            extracted.append(observed)
         self._report(stored_pages, first_day, last_day)
         return reduce(DataFrame.unionByName, extracted)
 
@@ -81,12 +96,16 @@ class Extraction:
         lines = reader.csv(self._batches, schema)
         return lines.withColumnsRenamed(headings).drop("batch")
 
-    def _write_batch(self, parsed: DataFrame) -> None:
+    def readings(self) -> DataFrame:
+        """Read the files as raw weather lines, of which a later one corrects an earlier one."""
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        return self.lines().withColumns({"reading_id": place, "fetched_at": F.lit(None)})
+
+    def _write_batch(self, parsed: DataFrame, observed: DataFrame) -> None:
         batch = f"{self._lines}/batch={len(self._batches)}"
-        # The days of a batch bound what one station can put into a task.
+        # A busy station spans several ranges of days, whose files are numbered in that order.
         lines = (
-            pages.observations(parsed)
-            .repartition(*STATION)
+            observed.repartitionByRange(*STATION_DAY)
             .sortWithinPartitions(*STATION_DAY, "row_no")
             .select(*STATION, *csv_files.file_columns(csv_files.WEATHER_FILE))
         )

@@ -46,8 +46,7 @@ def weather_scrape_to_csv(
     """
     stored = read_table(spark, data_dir, "weather_pages")
     extraction = Extraction(spark, output_folder(spark, output_dir), resume)
-    extracted = extraction.extract(stored, first_day, last_day, days_per_batch)
-    return pages.observations(extracted).drop("page_date")
+    return extraction.extract(stored, first_day, last_day, days_per_batch).drop("page_date")
 
 
 def weather_scrape_resume(

@@ -1,6 +1,5 @@
 """Jobs that prepare the training slots for the accident model, and its baselines."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,6 @@ from roadcast.operators.encoding import one_hot
 from roadcast.operators.samples import Sampling, with_history
 from roadcast.plans import baselines, slots
 from roadcast.plans.weather import STATION
-from roadcast.sources import files
 from roadcast.sources.outputs import output_folder, save_output, write_report
 from roadcast.sources.scratch import materialize
 from roadcast.sources.tables import table_path
@@ -47,16 +45,10 @@ def condition_one_hot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Encode each slot's condition as indicators, and save their order as `indicator_names`."""
-    typed, condition = read_slots(spark, data_dir), F.col("condition_text")
-    kept = slots.indicator_conditions(typed)
-    names = {"position": range(len(kept)), "name": [slots.INDICATOR_PREFIX + name for name in kept]}
-    schema = pa.schema({"position": pa.int32(), "name": pa.string()})
-    path = table_path(output_folder(spark, output_dir), "indicator_names")
-    files.write_small_parquet(spark, path, pa.table(names, schema=schema))
-    hot_name = F.when(condition.isin(kept), F.concat(F.lit(slots.INDICATOR_PREFIX), condition))
-    return typed.select(
-        "slot_id", one_hot(condition, kept).alias("indicators"), hot_name.alias("hot_name")
-    )
+    typed = read_slots(spark, data_dir).select("slot_id", "condition_text")
+    dictionary = save_output(slots.indicator_dictionary(typed), output_dir, "indicator_names")
+    indicators = one_hot(F.col("hot_position"), dictionary.count()).alias("indicators")
+    return slots.with_indicator(typed, dictionary).select("slot_id", indicators, "hot_name")
 
 
 def accident_feature_matrix(

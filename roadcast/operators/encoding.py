@@ -1,35 +1,18 @@
 """Categories as indicators or class codes, always in Unicode code point order."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.operators.joins import lookup
 from roadcast.operators.ordering import number_table
 
-MAX_CATEGORIES = 10_000
-
-
-def categories(df: DataFrame, column: str) -> list[str]:
-    """List a column's distinct non-null values, for uses that need a dense vector over them.
-
-    Free text cannot be such a column, so more than `MAX_CATEGORIES` values are an error.
-    """
-    rows = df.select(column).dropna().distinct().orderBy(column).take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} categories")
-    return [row[0] for row in rows]
-
-
-def indicator(value: Column, category: str) -> Column:
-    """Give 1 if the value is exactly the category and otherwise 0, for null too."""
-    return value.eqNullSafe(category).cast("int")
-
 
-def one_hot(value: Column, kept: Sequence[str]) -> Column:
-    """List the indicator of each kept category."""
-    return F.array(*[indicator(value, category) for category in kept]).cast("array<int>")
+def one_hot(position: Column, width: int) -> Column:
+    """List `width` indicators with a 1 at `position`; all are 0 if that is null or out of range."""
+    with_one = F.array_insert(F.array_repeat(F.lit(0), max(width - 1, 0)), position + 1, 1)
+    return F.when(position.between(0, width - 1), with_one).otherwise(
+        F.array_repeat(F.lit(0), width)
+    )
 
 
 def label_dictionary(df: DataFrame, column: str) -> DataFrame:

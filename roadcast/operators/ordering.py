@@ -8,7 +8,7 @@ length of that series. `by` names the columns that identify a series, and `order
 each of its rows a unique place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +70,13 @@ def first_rows(
 ) -> DataFrame:
     """Keep the first `count` rows of each series, with their `idx`.
 
-    Spark applies a limit of up to 1,000 in every task before the shuffle, so no series is gathered.
+    Every task first keeps only its own first rows, so no series is gathered. Spark does that itself
+    for small limits.
     """
+    if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        own_rank = F.row_number().over(Window.partitionBy(*by, "_task").orderBy(*order))
+        ranked = df.withColumn("_task", F.spark_partition_id()).withColumn("idx", own_rank)
+        df = ranked.where(F.col("idx") <= count).drop("_task")
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     kept = df.withColumn("idx", rank).where(F.col("idx") <= count)
     return kept.withColumn("idx", F.col("idx") - 1)
@@ -142,3 +147,32 @@ def with_earlier_minimum(
     in_block = Window.partitionBy(*by, "block").orderBy(position).rowsBetween(*before)
     earlier = F.least(F.min(value).over(in_block), "carried").alias("earlier_minimum")
     return blocked.join(carried, [*by, "block"]).select(*df.columns, earlier)
+
+
+def with_running_totals(
+    stored: DataFrame, by: Sequence[str], block: str, order: str, totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add named sums over each row and all before it in its series.
+
+    A series must come in bounded blocks, in the order of `block` and within those of `order`. The
+    sums run within the blocks and, separately, over the totals of the blocks. `stored` is read
+    twice.
+    """
+    keys, over_blocks = [*by, block], Window.partitionBy(*by).orderBy(block)
+    sums = stored.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    before = [(F.sum(name).over(over_blocks) - F.col(name)).alias(name) for name in totals]
+    carried = materialize(sums.select(*keys, F.struct(*before).alias("_carried")))
+    in_block = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        name: F.sum(value).over(in_block) + F.col("_carried")[name]
+        for name, value in totals.items()
+    }
+    return stored.join(carried, keys).withColumns(running).drop("_carried")
+
+
+def cumulative_sums(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add `with_running_totals` to series of any length, in ascending `order`."""
+    ranges = _sort_into_ranges(df, [*by, *order])
+    return with_running_totals(ranges, by, "_range", "_place", totals).drop("_range", "_place")

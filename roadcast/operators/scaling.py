@@ -1,5 +1,6 @@
 """Min-max scaling. A zero range counts as 1, so a constant scales to 0, and nothing is clipped."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -65,10 +66,16 @@ class Scaler:
             [*self.names, *names], self.minimum + [0.0] * count, self.maximum + [1.0] * count
         )
 
-    def scale_columns(self, values: Sequence[Column] | None = None) -> list[Column]:
-        """Scale one expression per variable, by default the columns of those names."""
-        values = values or [F.col(name) for name in self.names]
-        return [(value - low) / span for value, low, span in zip(values, self.minimum, self.spans)]
+    def scale_columns(self) -> list[Column]:
+        """Scale the column of each variable."""
+        extremes = zip(self.names, self.minimum, self.spans)
+        return [(F.col(name) - low) / span for name, low, span in extremes]
+
+    def scale_vector(self, vector: Column) -> Column:
+        """Scale an array of the variables, in one expression however many there are."""
+        pairs = json.dumps(list(zip(self.minimum, self.spans)))
+        extremes = F.from_json(F.lit(pairs), "array<array<double>>")
+        return F.zip_with(vector, extremes, lambda value, pair: (value - pair[0]) / pair[1])
 
     def scale_array(self, values: np.ndarray) -> np.ndarray:
         """Scale an array whose last axis runs over the variables."""

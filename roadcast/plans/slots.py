@@ -1,7 +1,9 @@
 """Half-hour slots of weather and accident labels, and the accident model's view of them."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from roadcast.functions.text import recode
 from roadcast.models.sequence_model import SequenceModel
 from roadcast.models.training import TrainingData
 from roadcast.operators import encoding
+from roadcast.operators.joins import lookup
 from roadcast.operators.metrics import actual_and_predicted
 from roadcast.operators.ordering import number_series, number_table
 from roadcast.operators.rows import drop_missing
 from roadcast.operators.samples import Sampling
 from roadcast.operators.scaling import Scaler
 from roadcast.plans.weather import STATION, VARIABLES
+from roadcast.sources.scratch import materialize
 
 # The labels of the day_night column.
 DAY, NIGHT = "กลางวัน", "กลางคืน"
@@ -56,29 +60,56 @@ def usable_slots(slots: DataFrame) -> DataFrame:
     return with_calendar(number_series(complete, STATION, _SLOT_ORDER))
 
 
-def indicator_conditions(slots: DataFrame) -> list[str]:
-    """List the conditions that get an indicator: all but the first, which the others imply."""
-    return encoding.categories(slots, "condition_text")[1:]
+def indicator_dictionary(slots: DataFrame) -> DataFrame:
+    """Give an indicator `position` and `name` to each condition but the first, which is implied."""
+    conditions = encoding.label_dictionary(slots, "condition_text").where(F.col("code") > 0)
+    return conditions.select(
+        (F.col("code") - 1).alias("position"), _indicator_name(F.col("label")).alias("name")
+    )
+
 
+def _indicator_name(condition: Column) -> Column:
+    return F.concat(F.lit(INDICATOR_PREFIX), condition)
 
-def feature_columns(names: Sequence[str]) -> list[Column]:
-    """Give the value of each named model input, for slots that have their calendar fields."""
 
-    def feature(name: str) -> Column:
-        if name.startswith(INDICATOR_PREFIX):
-            return encoding.indicator(F.col("condition_text"), name.removeprefix(INDICATOR_PREFIX))
-        return F.col(name)
+def with_indicator(slots: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add each slot's `hot_name` and `hot_position` from a stored dictionary, or nulls."""
+    named = slots.withColumn("hot_name", _indicator_name(F.col("condition_text")))
+    placed = lookup(named, dictionary.toDF("hot_position", "hot_name"), ["hot_name"])
+    return placed.withColumn(
+        "hot_name", F.when(F.col("hot_position").isNotNull(), F.col("hot_name"))
+    )
 
-    return [feature(name).cast("double") for name in names]
+
+def with_features(slots: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add `features`, the named model inputs, to slots that have their calendar fields.
+
+    One join finds each slot's indicator, so the plan is the same for any number of conditions.
+    """
+    listed = pa.table({"position": pa.array(range(len(names)), pa.int32()), "name": list(names)})
+    placed = with_indicator(slots, materialize(slots.sparkSession.createDataFrame(listed)))
+    stretches = []
+    for are_indicators, run in groupby(
+        enumerate(names), lambda e: e[1].startswith(INDICATOR_PREFIX)
+    ):
+        positions, columns = zip(*run)
+        if are_indicators:
+            stretches.append(encoding.one_hot(F.col("hot_position") - positions[0], len(columns)))
+        else:
+            stretches.append(F.array(*columns))
+    return placed.select(
+        *slots.columns, F.concat(*stretches).cast("array<double>").alias("features")
+    )
 
 
 def training_data(usable: DataFrame) -> TrainingData:
     """Fit the vocabulary and the scalers on all usable slots, before any split."""
     extremes = Scaler.fit(usable, [*BASE_FEATURES, *TARGETS])
-    indicators = [INDICATOR_PREFIX + condition for condition in indicator_conditions(usable)]
+    # The names become part of the model, which holds a row of weights for each.
+    indicators = [row.name for row in sorted(indicator_dictionary(usable).collect())]
     inputs = extremes.only(BASE_FEATURES).with_indicators(indicators)
     return TrainingData(
-        usable, STATION, feature_columns(inputs.names), inputs, extremes.only(TARGETS)
+        with_features(usable, inputs.names), STATION, inputs, extremes.only(TARGETS)
     )
 
 
@@ -99,8 +130,8 @@ def batches(usable: DataFrame, sampling: Sampling) -> DataFrame:
 def predict_labels(model: SequenceModel, usable: DataFrame, sequence_length: int) -> DataFrame:
     """Pair each `target` of the slots that have enough predecessors with the model's prediction."""
     keys, targets = ["slot_id", *STATION, "ts"], model.outputs.names
-    features = F.array(*feature_columns(model.inputs.names))
-    scored = model.score(usable, STATION, features, [*keys, *targets], sequence_length)
+    rows = with_features(usable, model.inputs.names)
+    scored = model.score(rows, STATION, F.col("features"), [*keys, *targets], sequence_length)
     predictions = {target: model.prediction(target) for target in targets}
     pairs = scored.select(*keys, actual_and_predicted("target", predictions))
     return pairs.select("slot_id", "target", *STATION, "ts", "actual", "predicted")

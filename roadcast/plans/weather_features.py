@@ -8,7 +8,7 @@ from roadcast.models.sequence_model import SequenceModel
 from roadcast.models.training import TrainingData
 from roadcast.operators.joins import lookup
 from roadcast.operators.metrics import actual_and_predicted
-from roadcast.operators.ordering import with_previous
+from roadcast.operators.ordering import overlapping_blocks, with_previous
 from roadcast.operators.rows import one_row_each
 from roadcast.operators.samples import Sampling, last_window, leading_share
 from roadcast.operators.scaling import Scaler, scale, unscale
@@ -22,7 +22,7 @@ PREDICTION_NAMES = dict(zip(VARIABLES, ("temperature_pred", "humidity_pred", "pr
 def training_data(series: DataFrame) -> TrainingData:
     """Make the readings their own targets, scaled over all stations before any split."""
     scaler = Scaler.fit(series, VARIABLES)
-    return TrainingData(series, STATION, [F.col(name) for name in VARIABLES], scaler, scaler)
+    return TrainingData(series.withColumn("features", F.array(*VARIABLES)), STATION, scaler, scaler)
 
 
 def _is_fitting_row(fraction: float) -> Column:
@@ -103,3 +103,47 @@ def actuals_then_forecast(
         *STATION, "step", F.lit("forecast"), "ts", *map(model.prediction, VARIABLES)
     )
     return actuals.union(forecast)
+
+
+def horizon_errors(
+    model: SequenceModel, series: DataFrame, sequence_length: int, steps: int
+) -> DataFrame:
+    """Forecast every stretch of `steps` rows from the rows before it, and give the errors by step.
+
+    `baseline_mae` is the error of repeating the last reading before the stretch.
+    """
+    names = model.inputs.names
+    # The rows before the first stretch get negative positions, and so serve only as context.
+    shifted = series.withColumns(
+        {name: F.col(name) - sequence_length for name in ("idx", "series_rows")}
+    )
+    rows = F.sort_array(F.collect_list(F.struct("idx", F.array(*names).alias("vector")))).vector
+    stretches = (
+        overlapping_blocks(shifted, sequence_length, steps)
+        .where(F.col("block") >= 0)
+        .groupBy(*STATION, "block")
+        .agg(
+            F.slice(rows, 1, sequence_length).alias("x"),
+            F.slice(rows, sequence_length, steps + 1).alias("known"),
+        )
+    )
+    known = F.col("known")
+    errors = {
+        name: {
+            "error": known[F.col("step")][place] - model.prediction(name),
+            "baseline_error": known[F.col("step")][place] - known[0][place],
+        }
+        for place, name in enumerate(names)
+    }
+    return (
+        model.roll_forward(stretches, steps)
+        .where(F.col("step") < F.size(known))
+        .select("step", one_row_each("variable", errors))
+        .groupBy("variable", "step")
+        .agg(
+            F.count("*").alias("samples"),
+            F.avg(F.abs("error")).alias("mae"),
+            F.avg(F.col("error") ** 2).alias("mse"),
+            F.avg(F.abs("baseline_error")).alias("baseline_mae"),
+        )
+    )

@@ -5,9 +5,14 @@ import uuid
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class DamagedFileError(OSError):
+    """A file ends early or does not match its checksum."""
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -39,24 +44,41 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """Add up the bytes of the files in a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a whole small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            raise DamagedFileError(path) from error
+        raise
     finally:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file, replacing one of that name."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
+    """Write a small file as a hidden draft and rename it, so readers see it whole or not at all."""
+    system, target = _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft)
     try:
         stream.write(content)
     finally:
         stream.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE if overwrite else hadoop.Options.Rename.NONE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(
+        draft, target, options
+    )
 
 
 def write_small_parquet(spark: SparkSession, path: str, table: pa.Table) -> None:
@@ -67,12 +89,10 @@ def write_small_parquet(spark: SparkSession, path: str, table: pa.Table) -> None
 
 
 def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
-    """Add a new small file that readers see whole or not at all."""
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    write_bytes(spark, draft, content)
-    system, target = _locate(spark, f"{folder}/{name}")
-    if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
+    """Add a small file under a name that no other job has taken."""
+    if exists(spark, f"{folder}/{name}"):
         raise FileExistsError(f"{folder}/{name} was written by another job")
+    write_bytes(spark, f"{folder}/{name}", content, overwrite=False)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -1,30 +1,36 @@
 """Scoring against the textbook formulas, and the laws that training must keep."""
 
+import os
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 
 from roadcast.jobs import accident_lstm, training_logs, weather_lstm
+from roadcast.jobs._inputs import read_series
 from roadcast.models import shards
 from roadcast.models.checkpoints import Checkpoint
 from roadcast.models.lstm import Adam, Network
 from roadcast.models.sequence_model import SequenceModel
-from roadcast.plans import slots
+from roadcast.models.settings import ForestSettings
+from roadcast.operators.metrics import ranking_metrics
+from roadcast.plans import road_risk, slots
 from roadcast.plans.slots import TARGETS
-from roadcast.plans.weather import VARIABLES
-from roadcast.sources import files
+from roadcast.plans.weather import OBSERVED, VARIABLES
 from roadcast.sources.tables import read_table
 from tests.support import assert_same_rows, csv_rows, expected, rows_of, stored_rows, write_table
 
 QUICK_ACCIDENT = replace(
     accident_lstm.SETTINGS, hidden_size=8, epochs=5, learning_rate=0.02, shards=3
 )
-QUICK_WEATHER = replace(weather_lstm.SETTINGS, hidden_size=16, epochs=6, learning_rate=0.02)
+QUICK_WEATHER = replace(
+    weather_lstm.SETTINGS, hidden_size=16, epochs=6, learning_rate=0.02, shards=4
+)
 PREDICTIONS = ["temperature_pred", "humidity_pred", "pressure_pred"]
 
 
@@ -198,8 +204,9 @@ def sample_batches(folder, split):
             )
 
 
-def test_one_shard_is_ordinary_sequential_training(spark, awkward_data):
-    settings = replace(QUICK_ACCIDENT, dropout=0.0, epochs=2, shards=1)
+@pytest.mark.parametrize("sync_batches", [4, 512])
+def test_one_shard_is_ordinary_sequential_training(spark, awkward_data, sync_batches):
+    settings = replace(QUICK_ACCIDENT, dropout=0.0, epochs=2, shards=1, sync_batches=sync_batches)
     block_rows = shards.BATCHES_PER_BLOCK * 32
     train = sorted(sample_batches(awkward_data, "train"), key=lambda batch: batch[0] // block_rows)
     test = list(sample_batches(awkward_data, "test"))
@@ -251,7 +258,7 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, small_data, tmp_path):
     assert [epoch.attempt for epoch in resumed.collect()] == [1, 1, 2, 2, 2]
 
     last = tmp_path / "checkpoints" / "epoch-000004.npz"
-    files.write_bytes(spark, str(last), last.read_bytes()[:500])
+    os.truncate(last, 500)
     assert losses(accident_lstm.accident_lstm_history(*arguments)) == whole
     assert Checkpoint.latest(spark, str(tmp_path)).history[-1].attempt == 3
     logged = [
@@ -331,7 +338,11 @@ def test_the_weather_model_learns_and_reloads(spark, small_data, tmp_path):
         assert mse < rows.actual.var() / 2
         assert errors[variable] == pytest.approx((len(rows), mse))
         assert reported[variable] == pytest.approx(mse, abs=1e-4)
-    assert weather_lstm.weather_lstm_history(*arguments).count() == QUICK_WEATHER.epochs
+    history = rows_of(weather_lstm.weather_lstm_history(*arguments))
+    spans = PlainLstm(tmp_path, "weather").span("output")
+    scaled_mse = np.mean([errors[name][1] for name in VARIABLES] / spans**2)
+    assert [epoch[0] for epoch in history] == list(range(QUICK_WEATHER.epochs))
+    assert history[-1][1] < history[0][1] and history[-1][2] == pytest.approx(scaled_mse, rel=0.25)
 
     week = weather_lstm.weather_lstm_week_forecast(*arguments)
     reloaded = weather_lstm.saved_weather_lstm_forecast(spark, small_data, model_dir=str(tmp_path))
@@ -343,3 +354,151 @@ def test_the_weather_model_learns_and_reloads(spark, small_data, tmp_path):
         if len(times) >= 24
     ]
     assert rows_of(week.where("kind = 'actual'")) == actuals
+    near = (
+        week.where("step IN (0, 1)").toPandas().groupby("station_id").temperature_f.agg(np.ptp) <= 6
+    )
+    assert near.mean() >= 0.9
+
+
+def test_training_is_the_same_on_any_number_of_cores(spark, small_data, monkeypatch):
+    settings = replace(
+        QUICK_ACCIDENT, epochs=2, shards=accident_lstm.SETTINGS.shards, sync_batches=4
+    )
+    first = accident_lstm.accident_lstm_history(spark, small_data, None, settings)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 7)
+    assert_same_rows(first, accident_lstm.accident_lstm_history(spark, small_data, None, settings))
+
+
+def test_the_model_from_raw_tables_is_about_as_good_as_the_training_mean(spark, medium_data):
+    tested = accident_lstm.accident_model_from_raw(
+        spark, medium_data, None, replace(QUICK_ACCIDENT, epochs=3)
+    )
+    tested = tested.where("target = 'accident'").toPandas()
+    prepared = expected("accident_weather_slots", medium_data)["accident"].to_numpy()
+    mean = (prepared.sum() - tested.actual.sum()) / (len(prepared) - len(tested))
+    assert ((tested.actual - tested.predicted) ** 2).sum() <= 1.05 * (
+        (tested.actual - mean) ** 2
+    ).sum()
+
+
+def test_week_forecasts_are_scored_by_step(spark, small_data):
+    model, errors = PlainLstm(small_data, "weather"), {}
+    for _, _, values in weather_series(small_data):
+        for start in range(24, len(values), 168):
+            window = list(model.scale(values[start - 24 : start]))
+            for step, actual in enumerate(values[start : start + 168], 1):
+                window.append(model.run(window[-24:]))
+                errors.setdefault(step, []).append(
+                    abs(actual - [model.unscale(window[-1]), values[start - 1]])
+                )
+    wanted = [
+        (name, step, len(own), own.mean(), (own**2).mean(), baseline.mean())
+        for step, found in errors.items()
+        for name, (own, baseline) in zip(VARIABLES, np.transpose(found))
+    ]
+    found = weather_lstm.week_forecast_horizon_errors(spark, small_data)
+    assert_same_rows(
+        found, table(wanted, ["variable", "step", "samples", "mae", "mse", "baseline_mae"])
+    )
+
+
+def test_ranking_quality_equals_a_count_of_all_pairs(spark, medium_data):
+    tests = (
+        expected("accident_sequences", medium_data).select(["slot_id", "split_name"]).to_pandas()
+    )
+    scored = accident_lstm.saved_accident_lstm_score(spark, medium_data).toPandas().merge(tests)
+    wanted = []
+    for target, rows in scored.query("split_name == 'test'").groupby("target"):
+        every, hit = rows.predicted.to_numpy(), rows.actual.to_numpy() > 0
+        auc = (np.sign(every[hit, None] - every[~hit]).mean() + 1) / 2
+        wanted.append(
+            (
+                target,
+                len(hit),
+                hit.sum(),
+                auc,
+                np.mean([hit[every >= own].mean() for own in every[hit]]),
+            )
+        )
+    found = accident_lstm.accident_ranking_quality(spark, medium_data)
+    assert_same_rows(
+        found, table(wanted, ["target", "samples", "positives", "roc_auc", "average_precision"])
+    )
+
+
+def test_ranking_with_ties_and_without_pairs(spark):
+    rows = [("tied", 1, 0.5), ("tied", 0, 0.5), ("tied", 0, 0.1), ("all", 2, 0.3), ("none", 0, 0.3)]
+    found = ranking_metrics(
+        spark.createDataFrame(rows, ["target", "actual", "predicted"]), ["target"]
+    )
+    assert rows_of(found) == [
+        ("all", 1, 1, None, 1), ("none", 1, 0, None, None), ("tied", 3, 1, 0.75, 0.5)
+    ]
+
+
+def test_the_outlook_is_scored_in_half_hour_slots(spark, small_data):
+    plain, start = PlainLstm(small_data, "accident"), datetime(2024, 3, 9)
+    hours = [
+        (
+            start + timedelta(hours=n, minutes=20),
+            70.0 + n % 9,
+            80.0,
+            29.9,
+            ("Fair", "Rain", None)[n % 3],
+        )
+        for n in range(188)
+    ]
+    readings = (
+        "ts timestamp_ntz, temperature_{} double, humidity_pct double, pressure_in double, "
+        "condition_{} string"
+    )
+    series = spark.createDataFrame(
+        [(1, n, 20, *hour) for n, hour in enumerate(hours[:20])],
+        "station_id long, idx long, series_rows long, " + readings.format("f", "text"),
+    )
+    ahead = spark.createDataFrame(
+        [(1, n, *hour) for n, hour in enumerate(hours[20:], 1)],
+        "station_id long, step int, " + readings.format("pred", "pred")
+    )
+    times, inputs = [start + timedelta(minutes=30 * n) for n in range(376)], []
+    for n, ts in enumerate(times):
+        _, *numbers, condition = hours[n // 2]
+        values = dict(
+            zip(slots.BASE_FEATURES, [*numbers, ts.hour, ts.weekday(), ts.month, 6 <= ts.hour < 18])
+        )
+        inputs.append(
+            plain.scale(
+                [values.get(name, name == f"cond_{condition}") for name in plain.row["input_names"]]
+            )
+        )
+    wanted = [
+        (1, times[n], np.clip(plain.unscale(plain.run(inputs[n - 24 : n]))[0], 0, 1))
+        for n in range(40, 376)
+    ]
+    found = road_risk.slot_chances(
+        SequenceModel.load(spark, small_data, "accident"), series, ahead, 24
+    )
+    assert len({chance for *_, chance in wanted}) > 100
+    assert_same_rows(found, table(wanted, ["station_id", "ts", "chance"]))
+
+
+def test_the_road_outlook_trains_and_uses_its_own_model(spark, small_data, tmp_path):
+    risk = accident_lstm.road_risk_week_outlook(
+        spark, small_data, str(tmp_path), None, QUICK_ACCIDENT, ForestSettings(trees=5, max_depth=4)
+    ).toPandas()
+    hours = spark.read.parquet(f"{tmp_path}/outlook.parquet")
+    model, series = SequenceModel.load(spark, f"{tmp_path}/model", "accident"), read_series(
+        spark, small_data, OBSERVED
+    )
+    chances = road_risk.slot_chances(
+        model, series, hours, 24
+    ).toPandas().groupby("station_id").chance.sum()
+    past = pd.DataFrame(stored_rows(small_data, "accidents"))
+    by_road = past.station_id.map(chances / past.station_id.value_counts()).groupby(past.road).sum()
+    rated = risk.dropna(subset="expected_accidents")
+    assert list(rated.expected_accidents) == pytest.approx(
+        [by_road.get(road, 0) for road in rated.road]
+    )
+    assert list(rated.risk) == pytest.approx(
+        list(1 + 9 * rated.expected_accidents / rated.expected_accidents.max())
+    )

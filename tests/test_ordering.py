@@ -2,13 +2,16 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from roadcast.operators import encoding, ordering
+from roadcast.jobs import slot_features
+from roadcast.operators import ordering
 from roadcast.operators.samples import Sampling, leading_share, with_history
-from tests.support import assert_same_rows, plan_of, spark_setting
+from roadcast.plans import slots
+from tests.support import assert_same_rows, plan_of, rows_of, spark_setting, write_table
 
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
@@ -89,6 +92,36 @@ def test_sampling_needs_both_splits():
         Sampling(train_fraction=1.0)
 
 
-def test_free_text_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="categories"):
-        encoding.categories(spark.range(encoding.MAX_CATEGORIES + 1), "id")
+def test_twelve_thousand_categories_are_encoded_through_one_join(spark, tmp_path):
+    rows = [
+        (n, 1, "1/1/2022", "0:00", 70.0, 80.0, 30.0, f"c{n:05}", slots.DAY, 0, 0, 0, 0)
+        for n in range(12_000)
+    ]
+    folder = write_table(tmp_path, "training_slots", rows)
+    encoded = slot_features.condition_one_hot(spark, folder).where("slot_id IN (0, 1, 11999)")
+    assert plan_of(encoded).count("Join") == 1
+    assert [(len(row[1]), np.flatnonzero(row[1]).tolist(), row[2]) for row in rows_of(encoded)] == [
+        (11_999, [], None),
+        (11_999, [0], "cond_c00001"),
+        (11_999, [11_998], "cond_c11999"),
+    ]
+    matrix = slot_features.accident_feature_matrix(spark, folder).where("slot_id = 5000").first()
+    assert (
+        (len(matrix.features), np.flatnonzero(matrix.features).tolist()) == (7 + 11_999, [7 + 4999])
+    )
+
+
+def test_a_large_limit_is_applied_in_each_task_first(spark):
+    first = ordering.first_rows(
+        spark.range(9000).withColumn("station", F.lit(1)), ["station"], ["id"], 1200
+    )
+    assert plan_of(first).count("Window [") == 2
+    assert rows_of(first) == [(n, 1, n) for n in range(1200)]
+
+
+def test_cumulative_sums_carry_over_ranges(spark):
+    rows = spark.range(500).withColumn("station", F.least(F.col("id") % 5, F.lit(1)))
+    with spark_setting(spark, COALESCING, False):
+        found = ordering.cumulative_sums(rows, ["station"], ["id"], {"total": F.col("id")})
+    plain = F.sum("id").over(Window.partitionBy("station").orderBy("id"))
+    assert_same_rows(found, rows.select("station", "id", plain.alias("total")))
