@@ -1,16 +1,31 @@
 """Jobs that take in CSV files.
 
-Rows are rebalanced before they are written. That sizes the output files, and it reads all input
-first, so a refused file leaves the earlier table in place.
+All input is read before anything is written, so a refused file leaves the earlier table in place.
+Records with the wrong number of fields or an unreadable number go to `quarantine/`. Set
+`multi_line` if quoted values hold line breaks.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.plans import accidents, traffic, weather
 from roadcast.sources import csv_files
 from roadcast.sources.csv_files import as_raw_table, read_csv
-from roadcast.sources.outputs import save_output, save_raw_table
+from roadcast.sources.outputs import output_folder, save_output, save_raw_table
+
+logger = logging.getLogger(__name__)
+
+
+def _sound_records(lines: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Quarantine the records with faults, and give the others."""
+    folder = f"{output_folder(lines.sparkSession, output_dir)}/quarantine"
+    lines = csv_files.store_records(lines)
+    faulty = lines.where(csv_files.is_faulty()).select("origin.*")
+    if count := save_output(faulty, folder, f"{name}_records").count():
+        logger.warning("%d CSV records are malformed; see %s", count, folder)
+    return lines.where(~csv_files.is_faulty())
 
 
 def import_csv(
@@ -19,7 +34,7 @@ def import_csv(
     table: str,
     output_dir: str,
     station_id: int = 1,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Store CSV files as a new raw table of a data folder, which the other jobs can then read.
 
@@ -29,16 +44,17 @@ def import_csv(
     if table not in csv_files.LAYOUTS:
         raise ValueError(f"CSV files can fill only these tables: {', '.join(csv_files.LAYOUTS)}")
     lines = read_csv(spark, csv_dir, csv_files.LAYOUTS[table], multi_line)
-    raw = as_raw_table(lines, table, station_id)
+    raw = as_raw_table(_sound_records(lines, output_dir, table), table, station_id)
     return save_raw_table(raw.hint("rebalance"), output_dir, table)
 
 
 def load_accident_files(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, multi_line: bool = True
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Load accident files with Thai headers into `typed_accidents`, keeping every line."""
+    """Load accident files with Thai headers into `typed_accidents`, doubtful reports included."""
     lines = read_csv(spark, csv_dir, csv_files.ACCIDENT_FILE, multi_line)
-    typed = accidents.accident_listing(as_raw_table(lines, "accidents"))
+    raw = as_raw_table(_sound_records(lines, output_dir, "accidents"), "accidents")
+    typed = accidents.accident_listing(raw)
     return save_output(typed.hint("rebalance"), output_dir, "typed_accidents")
 
 
@@ -47,12 +63,13 @@ def load_weather_files(
     csv_dir: str,
     output_dir: str | None = None,
     station_id: int = 1,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load weather files, with or without units, into `typed_weather`, partitioned by `obs_day`."""
     lines = read_csv(spark, csv_dir, csv_files.WEATHER_FILE, multi_line)
+    sound = _sound_records(lines, output_dir, "weather_readings")
     by_day = (
-        weather.typed_readings(as_raw_table(lines, "weather_readings", station_id))
+        weather.typed_readings(as_raw_table(sound, "weather_readings", station_id))
         .drop("fetched_at")
         .distinct()
         .withColumn("obs_day", F.col("ts").cast("date"))
@@ -61,7 +78,10 @@ def load_weather_files(
     return save_output(by_day, output_dir, "typed_weather", partition_by="obs_day").drop("obs_day")
 
 
-def traffic_file_totals(spark: SparkSession, csv_dir: str, multi_line: bool = True) -> DataFrame:
-    """Total the vehicle classes that a delivery of traffic files has, warning if it has none."""
+def traffic_file_totals(spark: SparkSession, csv_dir: str, multi_line: bool = False) -> DataFrame:
+    """Total the vehicle classes that a delivery of traffic files has, warning if it has none.
+
+    A total without some records would mislead, so a malformed record fails the job.
+    """
     lines = read_csv(spark, csv_dir, csv_files.TRAFFIC_FILE, multi_line)
-    return traffic.totals_of_present_classes(lines)
+    return traffic.totals_of_present_classes(csv_files.refuse_faulty(lines))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.jobs._inputs import read_accidents, read_road_map
+from roadcast.operators.feature_files import read_features
 from roadcast.plans import road_map, road_network
 from roadcast.plans.accidents import MAIN_ROAD
 from roadcast.plans.road_network import HIGHWAY_CLASSES, NEAR_ROAD_M, TARGET_ROADS
 from roadcast.sources import files, geojson
 from roadcast.sources.outputs import output_folder, save_output, save_raw_table
+from roadcast.sources.scratch import materialize
 from roadcast.sources.tables import read_table
 
 
@@ -18,14 +20,12 @@ def _ways_and_nodes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return read_table(spark, data_dir, "road_ways"), read_table(spark, data_dir, "road_nodes")
 
 
-def import_geojson(
-    spark: SparkSession, geojson_dir: str, output_dir: str, collections: bool = False
-) -> DataFrame:
+def import_geojson(spark: SparkSession, geojson_dir: str, output_dir: str) -> DataFrame:
     """Store GeoJSON files as the new `road_features` table of a data folder.
 
-    The files hold one feature per line or, with `collections`, one FeatureCollection each.
+    Each file may hold one feature per line or a FeatureCollection. Broken text is stored too.
     """
-    lines = geojson.read_features(spark, geojson_dir, collections)
+    lines = read_features(spark, geojson_dir)
     numbered = lines.select(F.monotonically_increasing_id().alias("feature_id"), "feature_json")
     return save_raw_table(numbered, output_dir, "road_features")
 
@@ -35,17 +35,38 @@ def road_geojson_load(
 ) -> DataFrame:
     """Type the saved road features as `typed_roads`, and write the lines back to `roads.geojson`.
 
-    Text that is not valid JSON goes to `quarantine/`. `import_geojson` makes the input table from
-    files of either GeoJSON form.
+    The lines keep all their properties. Text that is not valid JSON goes to `quarantine/`.
+    `import_geojson` makes the input table from files of either GeoJSON form.
     """
     folder, lines = output_folder(spark, output_dir), read_table(spark, data_dir, "road_features")
     save_output(road_map.invalid_lines(lines), f"{folder}/quarantine", "road_features")
     roads = save_output(road_map.typed_roads(lines), folder, "typed_roads")
-    properties = {"feature_id": "feature_id", **road_map.ROAD_PROPERTIES}
-    geojson.write_features(roads.dropna(subset="paths"), properties, f"{folder}/roads.geojson")
+    drawable = road_map.parse_features(lines).where(
+        geojson.geometry_type(F.col("feature")).isin("LineString", "MultiLineString")
+    )
+    road_map.feature_lines(drawable).write.mode("overwrite").text(f"{folder}/roads.geojson")
     return roads
 
 
+def road_collection_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_bytes: int = geojson.COLLECTION_BYTES,
+) -> DataFrame:
+    """Save all features whole as the FeatureCollection files that map tools open, in `collections`.
+
+    Returns every property and position as read back. Lines that are no feature go to `quarantine/`.
+    """
+    folder = output_folder(spark, output_dir)
+    parsed = road_map.parse_features(read_table(spark, data_dir, "road_features"))
+    is_feature = F.try_variant_get("feature", "$.type", "string").eqNullSafe("Feature")
+    save_output(parsed.where(~is_feature).drop("feature"), f"{folder}/quarantine", "road_features")
+    features = materialize(road_map.feature_lines(parsed.where(is_feature)))
+    geojson.write_collections(features, f"{folder}/collections", file_bytes)
+    return road_map.described_features(read_features(spark, f"{folder}/collections"))
+
+
 def road_map_layers(
     spark: SparkSession, data_dir: str, selected: str | None = MAIN_ROAD
 ) -> DataFrame:
@@ -84,7 +105,7 @@ def road_network_build(
         lines = built.withColumns({"geometry_type": F.lit("LineString"), "paths": F.array("path")})
         geojson.write_features(lines, dict(zip(ids, ids)) | road_map.ROAD_PROPERTIES, path)
     feature = F.col("feature")
-    return road_map.parse_features(geojson.read_features(spark, path)).select(
+    return road_map.parse_features(spark.read.text(path).toDF("feature_json")).select(
         *[geojson.feature_property(feature, name, "bigint").alias(name) for name in ids],
         *road_map.road_properties(feature),
         geojson.geometry_lines(feature)[0].alias("path"),
