@@ -6,11 +6,13 @@ session's time zone. Unreadable text gives null rather than an error.
 
 from datetime import date
 from enum import Enum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadcast.functions.text import PADDING_PATTERN
+from roadcast.functions.text import PADDING_PATTERN, recode, trim
 
 # English month names; their first three letters are the short names.
 MONTH_NAMES = (
@@ -101,6 +103,18 @@ def month_name(month_no: Column, short: bool = False) -> Column:
     return F.get(F.lit([name[:3] if short else name for name in MONTH_NAMES]), month_no - 1)
 
 
+def month_number(name: Column) -> Column:
+    """Number an English month from its full or short name in any case; other text gives null."""
+    names = [*MONTH_NAMES, *(month[:3] for month in MONTH_NAMES)]
+    return recode(F.lower(trim(name)), {month.lower(): n % 12 + 1 for n, month in enumerate(names)})
+
+
+def may_spell_month_first(text: Column, day: date) -> Column:
+    """Tell, in a form that Parquet readers can apply, whether text could be read as a day."""
+    spellings = {day.isoformat(), *(f"{day.month}/{day.day:0{n}}/{day.year:04}" for n in (1, 2))}
+    return reduce(or_, map(text.contains, sorted(spellings)))
+
+
 def clock_label(ts: Column) -> Column:
     """Format a time as zero-padded 24-hour `HH:mm`."""
     return F.when(ts.isNotNull(), F.format_string("%02d:%02d", F.hour(ts), F.minute(ts)))

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.plans import accidents, road_map, slots, weather
-from roadcast.plans.weather import VARIABLES
-from roadcast.sources.tables import read_table
+from roadcast.plans.weather import STATION, VARIABLES
+from roadcast.sources import files
+from roadcast.sources.tables import read_table, table_path
+
+STORED_SERIES = "weather_series"
 
 
 def read_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +25,14 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_series(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = VARIABLES
 ) -> DataFrame:
-    """Read each station's clean weather series, numbered in time order."""
+    """Read each station's clean weather series, numbered in time order.
+
+    A folder without raw readings may hold the series itself, as `weather_series_index` writes it.
+    """
+    stored = table_path(data_dir, STORED_SERIES)
+    has_raw = files.exists(spark, table_path(data_dir, "weather_readings"))
+    if not has_raw and files.is_complete(spark, stored):
+        return spark.read.parquet(stored).select(*STATION, "ts", *columns, "idx", "series_rows")
     return weather.numbered_series(read_readings(spark, data_dir), columns)
 
 

@@ -1,16 +1,25 @@
 """Jobs on traffic counts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadcast.functions.times import month_number
 from roadcast.jobs._inputs import read_accidents
 from roadcast.plans import traffic
 from roadcast.sources.outputs import save_output
 from roadcast.sources.tables import read_table
 
 
-def vehicle_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum traffic by wheel class, overall and for each calendar month."""
-    return traffic.totals_by_period(read_table(spark, data_dir, "traffic_slots"))
+def vehicle_type_totals(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Sum traffic by wheel class, overall and for each calendar month.
+
+    `month` picks one period: 'All', or a month by its full or short English name.
+    """
+    totals = traffic.totals_by_period(read_table(spark, data_dir, "traffic_slots"))
+    if month is None:
+        return totals
+    is_named = month_number(F.col("period")) == month_number(F.lit(month))
+    return totals.where(is_named | (F.col("period") == month))
 
 
 def traffic_road_totals(spark: SparkSession, data_dir: str) -> DataFrame:

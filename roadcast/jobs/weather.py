@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.times import period_start
-from roadcast.jobs._inputs import read_readings, read_series
+from roadcast.jobs._inputs import STORED_SERIES, read_readings
 from roadcast.operators.samples import Sampling, last_window
 from roadcast.plans import weather, weather_summaries
 from roadcast.plans.weather import OBSERVED, STATION, VARIABLES
@@ -34,27 +34,46 @@ def weather_upsert(
 ) -> DataFrame:
     """Merge each month's delivery of readings into the snapshot table `current_readings`.
 
-    A merge rewrites only the partitions (a 'day', 'week' or 'month' each) that its lines touch, and
-    may be repeated. Lines without a readable time go to `quarantine/`.
+    A merge writes only the station times that its lines touch, reads only their partitions (a
+    'day', 'week' or 'month' each), and may be repeated. Lines without a readable time gather, over
+    all runs, in the snapshot table `quarantine/untimed_readings`.
     """
     folder, raw = output_folder(spark, output_dir), read_readings(spark, data_dir)
-    save_output(weather.untimed_lines(raw), f"{folder}/quarantine", "weather_readings")
+    by_fetch = Partitioning.by_period("fetched_at", "month")
+    rejects = MergeTable(
+        spark, f"{folder}/quarantine/untimed_readings", raw.schema, ["reading_id"], by_fetch
+    )
+    rejects.put(weather.untimed_lines(raw))
+
     timed, by_time = weather.timed_readings(raw), Partitioning.by_period("ts", period)
-    table = MergeTable(spark, f"{folder}/current_readings", timed.schema, by_time)
+    table = MergeTable(spark, f"{folder}/current_readings", timed.schema, [*STATION, "ts"], by_time)
     lines = materialize(timed.withColumn("month", period_start("fetched_at", "month")), "month")
-    # One row for each month, naming the partitions that its delivery touches.
-    months = lines.groupBy("month").agg(F.collect_set(by_time.value)).collect()
-    for month, touched in sorted(months):
-        delivery = lines.where(F.col("month") == month).drop("month")
-        merged = weather.current_readings(table.read(touched).unionByName(delivery))
-        table.replace_partitions(merged)
+    for (month,) in sorted(lines.select("month").distinct().collect()):
+        table.merge(lines.where(F.col("month") == month).drop("month"), weather.current_readings)
     return table.read()
 
 
-def weather_series_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one clean, ordered and numbered series per station: the input of all weather models."""
+def weather_series_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give one clean, ordered and numbered series per station: the input of all weather models.
+
+    With `output_dir` it is saved there. That folder can then be the data folder of the jobs that
+    train or score on whole series, which saves each of them the parsing and sorting.
+    """
     columns = ["reading_id", *OBSERVED]
-    return read_series(spark, data_dir, columns).select(*STATION, "idx", "ts", *columns)
+    series = weather.numbered_series(read_readings(spark, data_dir), columns)
+    if output_dir:
+        series = save_output(series, output_dir, STORED_SERIES)
+    return series.select(*STATION, "idx", "ts", *columns)
+
+
+def weather_hourly_series(
+    spark: SparkSession, data_dir: str, max_gap_hours: int = weather_summaries.MAX_BRIDGED_HOURS
+) -> DataFrame:
+    """Put each station's readings on a true hourly grid, and bridge gaps of up to a day."""
+    series = weather.clean_series(read_readings(spark, data_dir), OBSERVED)
+    return weather_summaries.hourly_series(series, max_gap_hours)
 
 
 def weather_day_profile(

@@ -17,6 +17,7 @@ from roadcast.sources.scratch import materialize
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # Bounds the rank error of a quantile to 1 in 1,000.
 QUANTILE_ACCURACY = 1000
+MAX_BRIDGED_HOURS = 24
 
 
 def _per_variable(df: DataFrame, keep: Sequence[str], variables: Sequence[str]) -> DataFrame:
@@ -24,19 +25,30 @@ def _per_variable(df: DataFrame, keep: Sequence[str], variables: Sequence[str])
     return df.select(*keep, one_row_each("variable", readings))
 
 
+def _first_date_texts(raw: DataFrame) -> DataFrame:
+    """Give the spellings of each station's first day with a readable time, parsing each once."""
+    clocked = raw.select(*STATION, "obs_date", times.parse_clock(F.col("obs_time")).alias("clock"))
+    spellings = drop_missing(clocked, ["clock"]).drop("clock").distinct()
+    days = drop_missing(spellings.withColumn("day", weather.reading_date()), ["day"])
+    rank = F.rank().over(Window.partitionBy(*STATION).orderBy("day"))
+    return days.withColumn("rank", rank).where(F.col("rank") == 1).select(*STATION, "obs_date")
+
+
 def day_profile(
     raw: DataFrame, day: date | None = None, variables: Sequence[str] = VARIABLES
 ) -> DataFrame:
     """List one day's readings per variable; by default the day is each station's earliest."""
     if unknown := set(variables) - weather.UNITS.keys():
         raise ValueError(f"Not a measured variable: {', '.join(sorted(unknown))}")
-    lines = raw.select("reading_id", *STATION, weather.reading_time().alias("ts"), *variables)
-    lines = drop_missing(lines, ["ts"]).withColumn("day", F.col("ts").cast("date"))
     if day:
-        shown = lines.where(F.col("day") == day)
+        lines = raw.where(times.may_spell_month_first(F.col("obs_date"), day))
+        lines = lines.where(weather.reading_date() == day)
     else:
-        first_days = materialize(lines.groupBy(*STATION).agg(F.min("day").alias("day")))
-        shown = lookup(lines, first_days, [*STATION, "day"], "left_semi")
+        lines = lookup(
+            raw, materialize(_first_date_texts(raw)), [*STATION, "obs_date"], "left_semi"
+        )
+    lines = lines.select("reading_id", *STATION, weather.reading_time().alias("ts"), *variables)
+    shown = drop_missing(lines, ["ts"])
     numbers = weather.parsed_numbers()
     typed = shown.distinct().withColumns({name: numbers[name] for name in variables})
     label = times.clock_label(F.col("ts")).alias("clock_label")
@@ -142,3 +154,38 @@ def daily_summaries(readings: DataFrame) -> DataFrame:
         F.max("temperature_f").alias("max_temperature_f"),
         *[F.avg(name).alias(f"mean_{name}") for name in VARIABLES],
     )
+
+
+def hourly_series(series: DataFrame, max_gap_hours: int = MAX_BRIDGED_HOURS) -> DataFrame:
+    """Average a clean series by the hour, and bridge runs of up to `max_gap_hours` empty hours.
+
+    A bridged hour has 0 `readings`, numbers on the straight line, and the earlier hour's condition.
+    """
+    start, step = F.col("hour_start"), F.col("step")
+    hours = series.groupBy(*STATION, times.slot_start(F.col("ts"), 60).alias("hour_start")).agg(
+        F.count("*").alias("readings"),
+        *(F.avg(name).alias(name) for name in VARIABLES),
+        F.min_by("condition_text", "ts").alias("condition_text"),
+    )
+    # The window holds one row per calendar hour, however often the station reports.
+    following = F.lead(F.struct(start, *VARIABLES)).over(
+        Window.partitionBy(*STATION).orderBy(start)
+    )
+    apart = (times.seconds_between(start, F.col("following.hour_start")) / 3600).cast("int")
+    steps = F.sequence(F.lit(0), F.when(apart - 1 <= max_gap_hours, apart - 1).otherwise(0))
+
+    def on_the_line(name: str) -> Column:
+        rise = F.col("following")[name] - F.col(name)
+        return (F.col(name) + F.when(step > 0, rise * step / apart).otherwise(0)).alias(name)
+
+    return (
+        hours.withColumn("following", following)
+        .withColumn("step", F.explode(steps))
+        .select(
+            *STATION,
+            times.add_hours(start, step).alias("hour_start"),
+            F.when(step == 0, F.col("readings")).otherwise(0).alias("readings"),
+            *map(on_the_line, VARIABLES),
+            "condition_text",
+        )
+    )

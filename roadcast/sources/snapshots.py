@@ -7,10 +7,10 @@ folder, and counts only once a small numbered manifest names that folder. Nothin
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,9 @@ from roadcast.functions.times import period_start
 from roadcast.sources import files
 from roadcast.sources.scratch import cached
 
+MAX_LAYERS = 8
+_VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -37,10 +40,6 @@ class Partitioning:
         bucket = F.pmod(F.xxhash64(column), buckets)
         return cls(f"{buckets} buckets of {column}", bucket.cast("string"))
 
-    def touched_by(self, rows: DataFrame) -> list[str]:
-        """Name the partitions that rows fall into, in order."""
-        return sorted(row[0] for row in rows.select(self.value).distinct().collect())
-
 
 class SnapshotTable:
     """A stored table with one writer at a time and any number of readers."""
@@ -48,24 +47,33 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._manifest = {"version": 0, "schema": None, "layout": None, "folders": {}}
+        self._manifest = {"version": 0, "schema": None, "layout": None, "keys": [], "folders": {}}
         if names := files.list_names(spark, f"{path}/manifests"):
             self._manifest = json.loads(files.read_bytes(spark, f"{path}/manifests/{names[-1]}"))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read the whole table, or only the named partitions."""
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest["schema"]).add(_VERSION, "long")
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        """Keep for each key the rows of the latest layer that has it."""
+        rank = F.rank().over(Window.partitionBy(*self._manifest["keys"]).orderBy(F.desc(_VERSION)))
+        return layers.withColumn(_VERSION, rank).where(F.col(_VERSION) == 1).drop(_VERSION)
+
+    def read(self) -> DataFrame:
+        """Read the table. Partitions with a single layer need no shuffle."""
         if not self._manifest["version"]:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        folders = self._manifest["folders"]
-        names = folders.keys() if partitions is None else folders.keys() & partitions
-        paths = [f"{self.path}/{folders[name]}" for name in sorted(names)]
-        return self.spark.read.schema(StructType.fromJson(self._manifest["schema"])).parquet(*paths)
+        stacks = self._manifest["folders"].values()
+        plain = self._scan(stack[0] for stack in stacks if len(stack) == 1).drop(_VERSION)
+        layered = [folder for stack in stacks if len(stack) > 1 for folder in stack]
+        return plain.union(self._newest(self._scan(layered))) if layered else plain
 
     def replace(self, rows: DataFrame) -> None:
         """Publish `rows` as the whole table."""
         folder = f"data/{uuid.uuid4().hex}/part=all"
         rows.write.parquet(f"{self.path}/{folder}")
-        self._commit(schema=rows.schema.jsonValue(), layout=None, folders={"all": folder})
+        self._commit(schema=rows.schema.jsonValue(), layout=None, folders={"all": [folder]})
 
     def superseded_folders(self) -> list[str]:
         """List the data folders that this version of the table does not read."""
@@ -74,7 +82,7 @@ class SnapshotTable:
             for change in files.list_names(self.spark, f"{self.path}/data")
             for name in files.list_names(self.spark, f"{self.path}/data/{change}")
         }
-        unused = stored - set(self._manifest["folders"].values())
+        unused = stored.difference(*self._manifest["folders"].values())
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def _commit(self, **changes: object) -> None:
@@ -85,40 +93,89 @@ class SnapshotTable:
 
 
 class MergeTable(SnapshotTable):
-    """A partitioned snapshot table that is changed a few partitions at a time.
+    """A snapshot table that is changed key by key. It starts empty if it has never been written.
 
-    It starts empty if it has never been written.
+    A change writes just the new rows of its keys, as one more layer on the partitions that they
+    fall into. A partition with too many layers has its small top ones merged, so a stored row is
+    rewritten only once about as much new data lies above it. A key's rows must all fall into one
+    partition.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partitioning: Partitioning,
     ) -> None:
         super().__init__(spark, path)
-        self.partitioning = partitioning
+        self.keys, self.partitioning = list(keys), partitioning
         if not self._manifest["version"]:
-            self._commit(schema=schema.jsonValue(), layout=partitioning.description)
+            self._commit(schema=schema.jsonValue(), layout=partitioning.description, keys=self.keys)
         if (layout := self._manifest["layout"]) != partitioning.description:
             raise ValueError(f"{path} is partitioned by {layout}, not {partitioning.description}")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Publish `rows` as the content of the partitions they fall into, keeping all others."""
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """Read the rows that match a row of `wanted`, whose key columns must decide the partition.
+
+        Only those partitions are opened, and the range of the first column is pushed to the scan.
+        """
+        first = wanted.columns[0]
+        touched, low, high = wanted.agg(
+            F.collect_set(self.partitioning.value), F.min(first), F.max(first)
+        ).first()
+        layers = self._scan(
+            name for part in touched for name in self._manifest["folders"].get(part, ())
+        )
+        nearby = layers.where(F.col(first).between(low, high))
+        return self._newest(nearby.join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def _write_layer(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
-        placed = rows.withColumn("part", self.partitioning.value).hint("rebalance", "part")
-        placed.write.parquet(f"{self.path}/{folder}", partitionBy="part")
-        written = {
-            name.removeprefix("part="): f"{folder}/{name}"
-            for name in files.list_names(self.spark, f"{self.path}/{folder}")
+        marks = {
+            _VERSION: F.lit(self._manifest["version"] + 1).cast("long"),
+            "part": self.partitioning.value,
         }
-        self._commit(folders=self._manifest["folders"] | written)
-
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Merge changes into the partitions they touch, and name those partitions.
+        placed = rows.withColumns(marks).hint("rebalance", "part").sortWithinPartitions(
+            "part", *self.keys
+        )
+        placed.write.parquet(f"{self.path}/{folder}", partitionBy="part")
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
+    def _settled_layers(self, stack: list[str]) -> int:
+        """Count the bottom layers that outweigh all above them, leaving at least two to merge."""
+        sizes = [files.size_of(self.spark, f"{self.path}/{folder}") for folder in stack]
+        light = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return next(light, len(stack) - 2)
+
+    def _compact(self, partitions: Collection[str]) -> None:
+        stacks = self._manifest["folders"]
+        kept = {part: self._settled_layers(stacks[part]) for part in partitions}
+        tops = self._scan(folder for part in partitions for folder in stacks[part][kept[part] :])
+        merged = self._write_layer(self._newest(tops))
+        self._commit(
+            folders=stacks | {part: [*stacks[part][: kept[part]], merged[part]] for part in kept}
+        )
+
+    def put(self, rows: DataFrame) -> DataFrame:
+        """Publish `rows` in place of all stored rows with their keys, and return them as stored."""
+        layer, stacks = self._write_layer(rows), self._manifest["folders"]
+        grown = {part: [*stacks.get(part, ()), folder] for part, folder in layer.items()}
+        if grown:
+            self._commit(folders=stacks | grown)
+        if crowded := [part for part, stack in grown.items() if len(stack) > MAX_LAYERS]:
+            self._compact(crowded)
+        return self._scan(layer.values()).drop(_VERSION)
+
+    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge changes with the stored rows of their keys, and return those keys' new rows.
 
         `resolve` gets the stored and the new rows together and returns those to keep, at least one
         for each key. If it ignores order and repeats, the merge can be replayed after a failure.
         """
+        if not self._manifest["folders"]:
+            return self.put(resolve(changes))
         with cached(changes):
-            touched = self.partitioning.touched_by(changes)
-            if touched:
-                self.replace_partitions(resolve(self.read(touched).unionByName(changes)))
-        return touched
+            return self.put(resolve(changes.unionByName(self.rows_for(changes.select(self.keys)))))

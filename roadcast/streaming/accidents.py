@@ -9,11 +9,12 @@ from roadcast.operators.rows import latest_per_key
 from roadcast.plans import accident_weather, accidents, weather
 from roadcast.plans.accident_weather import SLOT
 from roadcast.sources.outputs import output_folder
-from roadcast.sources.scratch import cached
+from roadcast.sources.scratch import materialize
 from roadcast.sources.snapshots import MergeTable
 from roadcast.sources.tables import stream_table, use_idle_cores
 from roadcast.streaming.runner import StreamSettings, run_stream
 
+_ROAD_MONTH = ["road", "month_no"]
 _REPORT = ["accident_id", *SLOT]
 _MATCHED = ["reading_id", *weather.OBSERVED]
 
@@ -31,13 +32,13 @@ def stream_monthly_vehicles(
 
     def newest(totals: DataFrame) -> DataFrame:
         # A count only grows, so the larger one is the newer.
-        return latest_per_key(totals, ["road", "month_no"], ["accidents"])
+        return latest_per_key(totals, _ROAD_MONTH, ["accidents"])
 
     folder = output_folder(spark, output_dir)
     reports = stream_table(spark, data_dir, "accidents", settings.files_per_batch)
     totals = accidents.by_calendar_month(accidents.typed_accidents(reports))
     table = MergeTable(
-        spark, f"{folder}/monthly_vehicles", totals.schema, settings.by_bucket("road")
+        spark, f"{folder}/monthly_vehicles", totals.schema, _ROAD_MONTH, settings.by_bucket("road")
     )
     run_stream(totals, lambda changed: table.merge(changed, newest), folder, settings)
     return table.read()
@@ -67,7 +68,7 @@ def stream_accident_weather_match(
 
     Either may arrive first, and late readings revise earlier matches, which Spark's append-only
     stream join cannot do. Both streams therefore feed one query, which keeps the table
-    `slot_weather` and matches the touched periods again.
+    `slot_weather` and matches the touched half hours again.
     """
     folder, by_slot = output_folder(spark, output_dir), settings.by_period("slot_start")
     reports, readings = (
@@ -75,17 +76,16 @@ def stream_accident_weather_match(
         for name in ("accidents", "weather_readings")
     )
     lines = reports.unionByName(readings, allowMissingColumns=True)
-    slots = MergeTable(spark, f"{folder}/slot_weather", _readings_in(lines).schema, by_slot)
+    slots = MergeTable(spark, f"{folder}/slot_weather", _readings_in(lines).schema, SLOT, by_slot)
     schema = StructType([*_reports_in(lines).schema, *_readings_in(lines).select(_MATCHED).schema])
-    matches = MergeTable(spark, f"{folder}/matches", schema, by_slot)
+    matches = MergeTable(spark, f"{folder}/matches", schema, _REPORT, by_slot)
 
     def update(batch: DataFrame) -> None:
         observed = _readings_in(use_idle_cores(batch.select(readings.columns)))
         revised = slots.merge(observed, accident_weather.slot_weather)
-        with cached(_reports_in(batch)) as arrived:
-            if touched := {*revised, *by_slot.touched_by(arrived)}:
-                affected = matches.read(touched).select(_REPORT).union(arrived).distinct()
-                matches.replace_partitions(_match(affected, slots.read(touched)))
+        outdated = matches.rows_for(revised.select(SLOT)).select(_REPORT)
+        affected = materialize(outdated.union(_reports_in(batch)).distinct())
+        matches.put(_match(affected, materialize(slots.rows_for(affected.select(SLOT)))))
 
     run_stream(lines, update, folder, settings)
     return matches.read()

@@ -40,7 +40,8 @@ def stream_page_ingest(
     stream = stream_table(spark, data_dir, "weather_pages", settings.files_per_batch)
     stream = pages.in_period(stream, first_day, last_day)
     schema = pages.typed_observations(stream).schema
-    table = MergeTable(spark, f"{folder}/observations", schema, settings.by_period("page_date"))
+    by_date = settings.by_period("page_date")
+    table = MergeTable(spark, f"{folder}/observations", schema, pages.STATION_DAY, by_date)
 
     def ingest(batch: DataFrame) -> None:
         table.merge(pages.typed_observations(use_idle_cores(batch)), pages.rows_of_latest_pages)
@@ -63,7 +64,8 @@ def stream_latest_weather(
     folder = output_folder(spark, output_dir)
     stream = stream_table(spark, data_dir, "weather_readings", settings.files_per_batch)
     schema = weather.complete_readings(stream).schema
-    table = MergeTable(spark, f"{folder}/latest_weather", schema, settings.by_bucket("station_id"))
+    by_station = settings.by_bucket("station_id")
+    table = MergeTable(spark, f"{folder}/latest_weather", schema, STATION, by_station)
 
     def upsert(batch: DataFrame) -> None:
         table.merge(newest(weather.complete_readings(use_idle_cores(batch))), newest)
@@ -81,18 +83,24 @@ def stream_daily_weather(
     """Keep the table `daily_weather` current, counting lines delivered twice only once.
 
     A copy may arrive any time later, so the readings seen are kept in the table `readings` rather
-    than in the executors' state, and the periods that a batch touches are summarised again.
+    than in the executors' state, and the station days that a batch touches are summarised again.
     """
+
+    def dated(raw: DataFrame) -> DataFrame:
+        return weather.timed_readings(raw).withColumn("obs_day", F.col("ts").cast("date"))
+
     folder = output_folder(spark, output_dir)
     stream = stream_table(spark, data_dir, "weather_readings", settings.files_per_batch)
-    timed = weather.timed_readings(stream)
-    seen = MergeTable(spark, f"{folder}/readings", timed.schema, settings.by_period("ts"))
+    timed, station_day, by_day = dated(stream), [*STATION, "obs_day"], settings.by_period("obs_day")
+    seen = MergeTable(
+        spark, f"{folder}/readings", timed.schema, [*station_day, "reading_id"], by_day
+    )
     schema = weather_summaries.daily_summaries(timed).schema
-    days = MergeTable(spark, f"{folder}/daily_weather", schema, settings.by_period("obs_day"))
+    days = MergeTable(spark, f"{folder}/daily_weather", schema, station_day, by_day)
 
     def update(batch: DataFrame) -> None:
-        if touched := seen.merge(weather.timed_readings(use_idle_cores(batch)), DataFrame.distinct):
-            days.replace_partitions(weather_summaries.daily_summaries(seen.read(touched)))
+        arrived = seen.put(dated(use_idle_cores(batch)).distinct())
+        days.put(weather_summaries.daily_summaries(seen.rows_for(arrived.select(station_day))))
 
     run_stream(stream, update, folder, settings)
     return days.read()
@@ -117,8 +125,9 @@ def stream_next_hour_forecast(
     folder, by_station = output_folder(spark, output_dir), settings.by_bucket("station_id")
     stream = stream_table(spark, data_dir, "weather_readings", settings.files_per_batch)
     schema = weather.complete_readings(stream).schema
-    recent = MergeTable(spark, f"{folder}/recent_readings", schema, by_station)
-    forecasts = MergeTable(spark, f"{folder}/forecasts", StructType.fromDDL(_FORECASTS), by_station)
+    recent = MergeTable(spark, f"{folder}/recent_readings", schema, STATION, by_station)
+    predicted = StructType.fromDDL(_FORECASTS)
+    forecasts = MergeTable(spark, f"{folder}/forecasts", predicted, STATION, by_station)
 
     def tails(readings: DataFrame) -> DataFrame:
         return last_rows(readings, STATION, ["ts"], sequence_length)
@@ -127,13 +136,9 @@ def stream_next_hour_forecast(
         return tails(weather.current_readings(readings)).select(readings.columns)
 
     def update(batch: DataFrame) -> None:
-        if touched := recent.merge(weather.complete_readings(use_idle_cores(batch)), keep_recent):
-            changed = batch.select(*STATION).distinct()
-            windows = tails(recent.read(touched).join(changed, STATION, "left_semi"))
-            rolled = weather_features.rolled_forecast(model, windows, sequence_length, steps=1)
-            fresh = rolled.select(*STATION, "ts", *weather_features.predicted_readings(model))
-            unchanged = forecasts.read(touched).join(changed, STATION, "left_anti")
-            forecasts.replace_partitions(unchanged.unionByName(fresh))
+        changed = recent.merge(weather.complete_readings(use_idle_cores(batch)), keep_recent)
+        rolled = weather_features.rolled_forecast(model, tails(changed), sequence_length, steps=1)
+        forecasts.put(rolled.select(*STATION, "ts", *weather_features.predicted_readings(model)))
 
     run_stream(stream, update, folder, settings)
     return forecasts.read()

@@ -1,18 +1,17 @@
 """Jobs that are stopped halfway, started again or simply run twice."""
 
-from datetime import date
-from pathlib import Path
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roadcast.jobs import dashboard, pages, roads, weather
-from roadcast.sources import files
+from roadcast.sources import files, snapshots
 from roadcast.sources.scratch import materialize
 from roadcast.sources.snapshots import MergeTable, Partitioning, SnapshotTable
 from tests.awkward import START, awkward_tables
-from tests.support import assert_same_rows, csv_rows, expected, rows_of, write_table
+from tests.support import assert_same_rows, csv_rows, expected, rows_of, spark_setting, write_table
 
 
 def page(page_id, day, temperature):
@@ -69,20 +68,30 @@ def test_a_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
     assert rows_of(SnapshotTable(spark, str(tmp_path)).read()) == [(0,), (1,)]
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    rows, buckets = spark.range(40), Partitioning.by_bucket("id", 4)
-    table = MergeTable(spark, str(tmp_path), rows.schema, buckets)
-    table.merge(rows, lambda both: both.distinct())
+def test_a_merge_writes_only_its_keys_and_small_layers_are_compacted(spark, tmp_path, monkeypatch):
+    def newest(both):
+        return both.groupBy("id").agg(F.max("value").alias("value"))
+
+    monkeypatch.setattr(snapshots, "MAX_LAYERS", 3)
+    rows, buckets = (
+        spark.range(40_000).withColumn("value", F.lit(0)), Partitioning.by_bucket("id", 4)
+    )
+    table = MergeTable(spark, str(tmp_path), rows.schema, ["id"], buckets)
+    table.merge(rows, newest)
     outdated, before = SnapshotTable(spark, str(tmp_path)), set(table.read().inputFiles())
-    table.merge(spark.range(1), lambda both: both.distinct())
-    (replaced,) = before - set(table.read().inputFiles())
-    assert table.superseded_folders() == [str(Path(replaced.removeprefix("file:")).parent)]
-    assert table.read().count() == outdated.read().count() == 40
+    for value, kept in ((2, 2), (1, 2), (3, 3)):
+        assert rows_of(
+            table.merge(spark.range(1).withColumn("value", F.lit(value)), newest)
+        ) == [(0, kept)]
+    after = set(table.read().inputFiles())
+    assert before < after and len(after - before) == 1 and len(table.superseded_folders()) == 3
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (40_000, 3)
+    assert outdated.read().agg(F.count("*"), F.sum("value")).first() == (40_000, 0)
 
     with pytest.raises(FileExistsError):
         outdated.replace(rows)
     with pytest.raises(ValueError, match="partitioned by 4 buckets"):
-        MergeTable(spark, str(tmp_path), rows.schema, Partitioning.by_bucket("id", 5))
+        MergeTable(spark, str(tmp_path), rows.schema, ["id"], Partitioning.by_bucket("id", 5))
 
 
 def test_upsert_survives_a_stop_and_deliveries_out_of_order(
@@ -105,6 +114,26 @@ def test_upsert_survives_a_stop_and_deliveries_out_of_order(
     )
 
 
+def test_the_upsert_quarantine_accumulates(spark, tmp_path):
+    for delivery in (1, 2, 2):
+        untimed = (delivery, 1, "never", "noon", *[None] * 5, START)
+        folder = write_table(tmp_path / str(delivery), "weather_readings", [untimed])
+        weather.weather_upsert(spark, folder, str(tmp_path))
+    rejected = SnapshotTable(spark, f"{tmp_path}/quarantine/untimed_readings").read()
+    assert [row[0] for row in rows_of(rejected)] == [1, 2]
+
+
+def test_a_dominant_station_is_written_by_several_tasks_in_order(spark, tmp_path):
+    days = [page(n, date(2024, 1, 1) + timedelta(n), 100 + n) for n in range(180)]
+    data = write_table(tmp_path, "weather_pages", days)
+    with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        pages.weather_scrape_to_csv(spark, data, data)
+    assert max(len(path.read_text().splitlines()) for path in tmp_path.rglob("*.csv")) < 60
+    assert (
+        [int(row["temperature_F"]) for row in csv_rows(tmp_path / "lines")] == list(range(100, 280))
+    )
+
+
 def test_a_dashboard_refresh_replaces_every_panel(spark, small_data, awkward_data, tmp_path):
     for data in (small_data, awkward_data):
         dashboard.dashboard_refresh(spark, data, str(tmp_path))

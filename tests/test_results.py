@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -15,9 +16,11 @@ from tests.support import (
     assert_same_rows,
     expected,
     plan_of,
+    reading,
     rows_of,
     spark_setting,
     stored_rows,
+    write_table,
 )
 
 JOBS = find_jobs()
@@ -41,7 +44,10 @@ def test_job_matches_its_sql(spark, request, job, data):
         "accident_nearest_way",
         "accidents_in_provinces",
         "condition_label_codes",
+        "condition_one_hot",
+        "road_network_build",
         "weather_day_profile",
+        "weather_scrape_resume",
         "weather_scale_train_only",
     ],
 )
@@ -58,6 +64,37 @@ def test_road_filter_and_column_choice_reach_the_scan(spark, small_data):
     assert "struct<accident_date:string,road:string,vehicles:bigint>" in plan
 
 
+@pytest.mark.parametrize(
+    ("month", "period"), [("February", "Feb"), ("sep", "Sep"), ("All", "All"), ("Smarch", None)]
+)
+def test_vehicle_totals_of_one_month(spark, small_data, month, period):
+    wanted = [
+        row for row in rows_of(expected("vehicle_type_totals", small_data)) if row[0] == period
+    ]
+    assert rows_of(JOBS["vehicle_type_totals"](spark, small_data, month)) == wanted
+
+
+def test_a_stored_series_serves_as_a_data_folder(spark, awkward_data, tmp_path):
+    JOBS["weather_series_index"](spark, awkward_data, str(tmp_path))
+    for job in ("weather_sequences", "condition_lag_features"):
+        assert_same_rows(JOBS[job](spark, str(tmp_path)), expected(job, awkward_data))
+
+
+def test_a_day_of_empty_hours_is_bridged_but_no_more(spark, tmp_path):
+    start = datetime(2024, 3, 9, 12)
+    lines = [
+        reading(n, 1, start + timedelta(hours=n, minutes=9), n, 80, 30, f"c{n}")
+        for n in (0, 25, 51)
+    ]
+    rows = rows_of(
+        JOBS["weather_hourly_series"](spark, write_table(tmp_path, "weather_readings", lines))
+    )
+    assert rows == [
+        (1, start + timedelta(hours=n), int(n in (0, 25, 51)), n, 80, 30, f"c{n if n > 24 else 0}")
+        for n in (*range(26), 51)
+    ]
+
+
 def test_quantiles_are_observed_values_within_the_rank_error(spark, medium_data):
     values = defaultdict(list)
     for line in typed_readings(
@@ -107,7 +144,8 @@ def test_distinct_slots_keep_their_total_without_accidents(spark, empty_data):
             word in name for word in ("lstm", "sarima", "forest", "outlook", "model", "next_hour")
         )
     ]
-    + ["road_network_components", "road_junction_edges", "weather_quantiles_approx"],
+    + ["road_network_components", "road_junction_edges", "weather_quantiles_approx"]
+    + ["road_collection_export", "week_forecast_horizon_errors", "accident_ranking_quality"],
 )
 def test_job_without_input_gives_no_rows(spark, empty_data, job):
     assert JOBS[job](spark, empty_data).collect() == []

@@ -1,15 +1,18 @@
 """Streams must reach the batch answer whatever the arrival order, batch cuts and restarts."""
 
+from datetime import datetime, timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadcast.cli import find_jobs
 from roadcast.sources.snapshots import MergeTable
+from roadcast.sources.tables import SCHEMAS
 from roadcast.streaming.runner import StreamSettings
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, expected, write_table
+from tests.support import assert_same_rows, expected, reading, write_table
 
 JOBS = find_jobs()
 SETTINGS = StreamSettings(files_per_batch=1, period="month", buckets=2)
@@ -37,7 +40,7 @@ def test_stream_reaches_the_batch_answer_after_a_crash(
     def run():
         return JOBS[job](spark, str(tmp_path), str(tmp_path / "output"), SETTINGS, **options)
 
-    write = MergeTable.replace_partitions
+    write = MergeTable.put
 
     def write_then_crash(table, rows):
         write(table, rows)
@@ -47,8 +50,32 @@ def test_stream_reaches_the_batch_answer_after_a_crash(
     run()
     deliver(tmp_path, 1)
     with monkeypatch.context() as patch:
-        patch.setattr(MergeTable, "replace_partitions", write_then_crash)
+        patch.setattr(MergeTable, "put", write_then_crash)
         with pytest.raises(StreamingQueryException, match="stopped after"):
             run()
     deliver(tmp_path, 2)
     assert_same_rows(run(), wanted)
+
+
+@pytest.mark.parametrize("job", ["stream_daily_weather", "stream_accident_weather_match"])
+def test_a_late_line_writes_only_the_rows_that_it_changes(spark, tmp_path, job):
+    start, output = datetime(2024, 1, 1), tmp_path / "output"
+    week = [
+        reading(n, n % 7, start + timedelta(hours=n // 7), 70, 80, 30, "Fair")
+        for n in range(7 * 168)
+    ]
+    for name in SCHEMAS:
+        write_table(tmp_path, name, week if name == "weather_readings" else [])
+    write_table(
+        tmp_path, "accidents", [(n, "1/1/2024", "0:10", "4", *[None] * 7, n) for n in range(7)]
+    )
+    JOBS[job](spark, str(tmp_path), str(output))
+    before = set(output.rglob("*.parquet"))
+
+    folder = write_table(
+        tmp_path, "weather_readings", [reading(9999, 3, start, 99, 80, 30, "Rain")], "late"
+    )
+    assert_same_rows(JOBS[job](spark, folder, str(output)), expected(job, folder))
+    assert [
+        pq.read_metadata(path).num_rows for path in set(output.rglob("*.parquet")) - before
+    ] == [1, 1]
