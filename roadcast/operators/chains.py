@@ -7,11 +7,11 @@ third of the remaining partners together. Junctions are never keys, so a hub cau
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ from roadcast.sources.scratch import materialize
 NODES_PER_TASK = 500_000
 
 _PIECES = "path array<bigint>, is_open array<boolean>"
-_ARROW_PIECES = pa.schema({"path": pa.list_(pa.int64()), "is_open": pa.list_(pa.bool_())})
-_FIRST, _LAST = 0, -1
 
 
 def _single_link_pieces(links: DataFrame) -> DataFrame:
@@ -48,36 +46,55 @@ def _single_link_pieces(links: DataFrame) -> DataFrame:
     )
 
 
-def _partners(pieces: list[dict]) -> dict[tuple[int, int], tuple[int, int]]:
-    """Pair the ends, each a piece number and a side, that lie on the same open node."""
-    ends_at = defaultdict(list)
-    for number, piece in enumerate(pieces):
-        for side in (_FIRST, _LAST):
-            if piece["is_open"][side]:
-                ends_at[piece["path"][side]].append((number, side))
-    pairs = [ends for ends in ends_at.values() if len(ends) == 2]
-    return {one: other for one, other in pairs} | {other: one for one, other in pairs}
+def _onward_ends(end_nodes: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    """Give for each end by which a walk enters the one it enters next, or itself if none.
+
+    The two ends of piece p are numbered 2p and 2p + 1.
+    """
+    open_ends = np.flatnonzero(is_open)[np.argsort(end_nodes[is_open])]
+    meet = np.flatnonzero(end_nodes[open_ends[1:]] == end_nodes[open_ends[:-1]])
+    one, other, onward = open_ends[meet], open_ends[meet + 1], np.arange(len(end_nodes))
+    onward[one ^ 1], onward[other ^ 1] = other, one
+    return onward
+
+
+def _walks(onward: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """List each chain's entry ends in walking order, by pointer jumping, and mark the first.
+
+    A bare ring has no last piece and vanishes.
+    """
+    ends = np.arange(len(onward))
+    last, remaining = onward, (onward != ends).astype(np.int64)
+    for _ in range(len(onward).bit_length()):
+        last, remaining = last[last], remaining + remaining[last]
+    entries = np.flatnonzero((onward[last] == last) & (last < last[ends ^ 1]))
+    entries = entries[np.lexsort((-remaining[entries], last[entries]))]
+    return entries, np.diff(last[entries], prepend=-1) != 0
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk from each loose end through the pieces at hand. A bare ring has none and vanishes."""
-    pieces = [piece for batch in batches for piece in batch.to_pylist()]
-    partners = _partners(pieces)
-    loose = {(number, side) for number in range(len(pieces)) for side in (_FIRST, _LAST)}
-    loose -= partners.keys()
-    joined = []
-    while loose:
-        start = entry = loose.pop()
-        path = []
-        while entry:
-            number, side = entry
-            # The piece begins with the node that the path ends with.
-            path[-1:] = pieces[number]["path"][:: 1 if side == _FIRST else -1]
-            end = (number, _LAST if side == _FIRST else _FIRST)
-            entry = partners.get(end)
-        loose.remove(end)
-        joined.append({"path": path, "is_open": [pieces[n]["is_open"][s] for n, s in (start, end)]})
-    yield pa.RecordBatch.from_pylist(joined, _ARROW_PIECES)
+    """Join the pieces at hand that meet at open ends."""
+    if not (received := list(batches)):
+        return
+    paths, flags = pa.concat_batches(received).columns
+    nodes, bounds = paths.values.to_numpy(), paths.offsets.to_numpy()
+    end_places = np.column_stack([bounds[:-1], bounds[1:] - 1]).ravel()
+    is_open, end_nodes = flags.flatten().to_numpy(zero_copy_only=False), nodes[end_places]
+    entries, is_first = _walks(_onward_ends(end_nodes, is_open))
+
+    # Each later piece begins with the node that the one before it ends with.
+    direction, counts = 1 - 2 * (entries & 1), np.diff(bounds)[entries >> 1] - ~is_first
+    starts = np.cumsum(counts) - counts
+    steps = np.arange(counts.sum()) - np.repeat(starts - ~is_first, counts)
+    walked = nodes[np.repeat(end_places[entries], counts) + np.repeat(direction, counts) * steps]
+    outer_ends = np.column_stack([entries[is_first], entries[np.roll(is_first, -1)] ^ 1]).ravel()
+    joined = {
+        "path": pa.ListArray.from_arrays(np.append(starts[is_first], len(walked)), walked),
+        "is_open": pa.ListArray.from_arrays(
+            np.arange(0, len(outer_ends) + 1, 2), is_open[outer_ends]
+        ),
+    }
+    yield pa.record_batch(joined)
 
 
 def _meeting_place(seed: int) -> Column:

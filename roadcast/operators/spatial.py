@@ -13,6 +13,8 @@ from roadcast.sources.scratch import materialize
 # Cells for areas are wide and flat: only their height decides how many sides a point is tested on.
 AREA_CELL_WIDTH, AREA_CELL_HEIGHT = 2.0, 0.25
 TIE_DISTANCE_M = 0.001
+# A cell with more positions and also more segments than this is cut into SPLITS by SPLITS parts.
+DENSE_CELL, SPLITS = 64, 4
 
 _CELL = ["cell_x", "cell_y"]
 _POSITION = ["lon", "lat"]
@@ -92,13 +94,66 @@ def _segment_grid(lines: DataFrame, labels: Sequence[str], size: float, reach: f
     )
 
 
+def _parts_with_positions(positions: DataFrame) -> DataFrame:
+    """Give each `cell` its number of `positions` and the box around them."""
+    extremes = {
+        "west": F.min("lon"), "east": F.max("lon"), "south": F.min("lat"), "north": F.max("lat")
+    }
+    box = F.struct(*(extreme.alias(side) for side, extreme in extremes.items()))
+    keys = [name for name in positions.columns if name not in _POSITION]
+    return positions.groupBy(*keys).agg(F.count("*").alias("positions"), box.alias("box"))
+
+
+def _distance_bounds(box: Column, segment: Column) -> tuple[Column, Column]:
+    """Bound the distance to a segment from anywhere in a box, whatever latitude sets the scale."""
+    lon, lat = (box.west + box.east) / 2, (box.south + box.north) / 2
+    shrink, half_height = F.cos(F.radians(lat)), (box.north - box.south) / 2
+    radius = F.hypot((box.east - box.west) / 2 * shrink, half_height) * geo.METRES_PER_DEGREE
+    from_centre, distortion = (
+        geo.segment_distance_m(lon, lat, segment), F.radians(half_height) / shrink
+    )
+    nearest = F.greatest(from_centre - radius, F.lit(0.0))
+    return nearest * (1 - distortion), (from_centre + radius) * (1 + distortion)
+
+
+def _split_dense_cells(positions: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut up each `cell` with many positions and many segments until none is left.
+
+    A part keeps only the segments that could be the nearest, or tie with it, somewhere in its box.
+    """
+    lon, lat, box = F.col("lon"), F.col("lat"), F.col("box")
+    across = F.try_divide(lon - box.west, box.east - box.west), F.try_divide(
+        lat - box.south, box.north - box.south
+    )
+    part = F.xxhash64(
+        "cell", *(F.least(F.floor(share * SPLITS), F.lit(SPLITS - 1)) for share in across)
+    )
+    least, most = _distance_bounds(box, F.col("segment"))
+    while True:
+        crowded = segments.groupBy("cell").count().where(F.col("count") > DENSE_CELL)
+        busy = _parts_with_positions(positions).where(F.col("positions") > DENSE_CELL)
+        dense = materialize(busy.join(crowded, "cell").select("cell", "box"))
+        if dense.isEmpty():
+            return positions, segments
+        moved = lookup(positions, dense, ["cell"]).withColumn("part", F.when(box.isNotNull(), part))
+        moved = materialize(moved.drop("box"))
+        parts = materialize(_parts_with_positions(moved.where(F.col("part").isNotNull())))
+        offered = lookup(segments, parts, ["cell"], "inner").withColumn("cell", F.col("part"))
+        limits = materialize(offered.groupBy("cell").agg(F.min(most).alias("limit")))
+        kept = lookup(offered, limits, ["cell"]).where(least <= F.col("limit") + 2 * TIE_DISTANCE_M)
+        sparse = lookup(segments, dense, ["cell"], "left_anti")
+        segments = materialize(sparse.unionByName(kept.select(segments.columns)))
+        positions = moved.select(*_POSITION, F.coalesce("part", "cell").alias("cell"))
+
+
 def with_nearest_line(
     points: DataFrame, lines: DataFrame, labels: Sequence[str], radius_m: float
 ) -> DataFrame:
     """Add `distance_m` and the `labels` of the nearest line `path`; nulls beyond the radius.
 
     Lines within `TIE_DISTANCE_M` of the least distance tie, and the lowest labels win. Each
-    distinct position is measured once, and only against the segments that come near its cell.
+    distinct position is measured once, and only against the segments that may be nearest in its
+    cell.
     """
     lon, lat, distance = F.col("lon"), F.col("lat"), F.col("distance")
     reach = (radius_m + 2 * TIE_DISTANCE_M) / geo.METRES_PER_DEGREE
@@ -110,10 +165,17 @@ def with_nearest_line(
         .withColumn("cell_y", F.floor(lat / size))
         .withColumn("cell_x", F.floor(lon * _row_shrink(size) / size))
     )
+    cell = F.xxhash64(*_CELL).alias("cell")
+    segments = materialize(
+        _segment_grid(lines, labels, size, reach).select(cell, *labels, "segment")
+    )
+    positions, segments = _split_dense_cells(
+        materialize(positions.select(*_POSITION, cell)), segments
+    )
     # The window holds one row for each line that passes within the radius of a position.
     least = F.min(distance).over(Window.partitionBy(*_POSITION))
     nearest = (
-        lookup(positions, materialize(_segment_grid(lines, labels, size, reach)), _CELL, "inner")
+        lookup(positions, segments, ["cell"], "inner")
         .withColumn("distance", geo.segment_distance_m(lon, lat, F.col("segment")))
         .transform(compute_once, ["distance"])
         .where(distance <= radius_m + TIE_DISTANCE_M)

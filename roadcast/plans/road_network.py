@@ -57,7 +57,10 @@ def province_highways(
 ) -> DataFrame:
     """Pair the edges of the target roads with each province that holds every one of their nodes."""
     targets = highways(ways, classes).where(F.col("road_ref").isin(*roads))
-    drawn = materialize(edges(targets, nodes).drop("length_m"))
+    needed = materialize(targets.select(F.explode("node_ids").alias("node_id")).distinct())
+    drawn = materialize(
+        edges(targets, lookup(nodes, needed, ["node_id"], "left_semi")).drop("length_m")
+    )
     points = drawn.select("way_id", F.explode("path").alias("point")).select(
         "way_id", F.col("point")[0].alias("lon"), F.col("point")[1].alias("lat")
     )

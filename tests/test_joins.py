@@ -42,6 +42,16 @@ def test_lookup_broadcasts_a_small_table_and_otherwise_spreads_hot_keys(spark, f
     assert max(row["count"] for row in sizes) < 900
 
 
+def test_copies_of_one_row_are_spread_too(spark):
+    facts = spark.range(30_000).select(F.greatest(F.col("id") - 20_000, F.lit(0)).alias("key"))
+    with spark_setting(spark, BROADCAST_LIMIT, -1), spark_setting(
+        spark, "spark.sql.adaptive.enabled", False
+    ):
+        joined = joins.salted_join(facts, spark.range(10_000).toDF("key"), ["key"], "inner")
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 9500
+
+
 def test_asof_join_takes_the_latest_observation_within_the_tolerance(spark):
     random, tolerance = Random(2), timedelta(hours=3)
 
@@ -99,6 +109,29 @@ def test_nearest_line_is_found_at_any_latitude(spark, latitude):
         assert (row.line, row.distance_m) == nearest
 
 
+@pytest.mark.parametrize("latitude", [7.0, 89.9])
+def test_dense_cells_are_split_without_losing_the_nearest_line(spark, monkeypatch, latitude):
+    random, shrink = np.random.default_rng(0), math.cos(math.radians(latitude))
+    corners, places = (
+        random.uniform(0, (0.003 / shrink, 0.003), (n, 2)) + (0, latitude) for n in (1500, 3000)
+    )
+    paths = np.stack([corners, corners + random.normal(0, 2e-5, corners.shape)], axis=1).tolist()
+    split, pairs = spatial._split_dense_cells, []
+
+    def count_pairs(*cells):
+        positions, segments = split(*cells)
+        pairs.append(positions.join(segments, "cell").count())
+        return positions, segments
+
+    monkeypatch.setattr(spatial, "_split_dense_cells", count_pairs)
+    lines = spark.createDataFrame(list(enumerate(paths)), "line int, path array<array<double>>")
+    points = spark.createDataFrame(places.tolist(), "lon double, lat double")
+    found = spatial.with_nearest_line(points, lines, ["line"], 100)
+    monkeypatch.setattr(spatial, "DENSE_CELL", 10**9)
+    assert_same_rows(found, spatial.with_nearest_line(points, lines, ["line"], 100))
+    assert pairs[0] < pairs[1] / 5
+
+
 def test_points_are_placed_in_concave_and_overlapping_areas(spark):
     cup = [(-5, -5), (5, -5), (5, 5), (3, 5), (3, -3), (-3, -3), (-3, 5), (-5, 5), (-5, -5)]
     diamond = [(0, 4), (4, 0), (0, -4), (-4, 0), (0, 4)]
