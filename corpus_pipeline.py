@@ -22,8 +22,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents of which one language holds at least half the words.
 
-    The model is fitted on the documents that have a `lang`, and judges all by their text alone. Texts
-    without a letter go. If no document has a `lang`, all the others stay.
+    The model is fitted on the documents that have a `lang`, and judges all by their text alone.
+    Texts without a letter go. If no document has a `lang`, all the others stay.
     """
     model = fit_language_model(docs)
     if not model.languages:
