@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets are handled as one set from the start.
 2. A prefix in hash order, half as long again as the basic one, screens out the sets that share too
    few of its shingles with all others together. In most corpora few sets are left.
-3. Those are ordered by shingle frequency, and each gets the prefix that it is cheapest to search by.
+3. Those are ordered by shingle frequency, and each gets the prefix that is cheapest to search by.
 4. Each prefix shingle has a home, the lowest set that holds it, and a set travels once to each home
    of its shingles. Large homes are cut into blocks, and each pair of blocks is a separate tile.
 5. A tile counts prefix matches, verifies the candidates and emits a spanning forest, never pairs.
@@ -13,7 +13,6 @@ are between stored tables, in the form that Spark's adaptive execution splits.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -64,13 +63,11 @@ def _screening_length(size: Column, similarity: Similarity) -> Column:
     return F.least(size, similarity.slack(size) + F.shiftright(similarity.slack(size), 1) + 1)
 
 
-def _unshared_counts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _unshared_counts(members: DataFrame) -> DataFrame:
     """Count for each set the shingles of its screening prefix that are in no other set's."""
-    prefix = F.slice("shingles", 1, _screening_length(F.col("size"), similarity))
     return (
-        _with_sets(docs, similarity)
-        .select(F.xxhash64("set_key").alias("owner"), prefix.alias("prefix"))
-        .select("owner", F.explode("prefix").alias("shingle"))
+        members.select(F.xxhash64("set_key").alias("owner"), "shingles")
+        .select("owner", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
         .where(F.col("owner") == F.col("last_owner"))
@@ -88,38 +85,49 @@ def _linkable_sets(docs: DataFrame, members: DataFrame, similarity: Similarity)
     smallest = size - similarity.slack(size)
     needed = _screening_length(smallest, similarity) - similarity.slack(smallest)
     shared = _screening_length(size, similarity) - F.coalesce("unshared", F.lit(0))
-    passed = sets.join(_unshared_counts(docs, similarity), "owner", "left").where(shared >= needed)
+    passed = sets.join(_unshared_counts(members), "owner", "left").where(shared >= needed)
 
     wanted = materialize(passed.select("row_key"))
     chosen = filter_by_keys(docs.select("doc_id", "text"), _row_key(), wanted, "semi")
-    linkable = _with_sets(chosen, similarity).select("set_key", "shingles").dropDuplicates(["set_key"])
+    linkable = _with_sets(chosen, similarity).drop("doc_id", "row_key").dropDuplicates(["set_key"])
     return materialize(linkable.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _rarest_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Order each set's shingles by how many sets hold them, and choose its `prefix` length."""
-    postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
+def _rarest_first(linkable: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Order each set's shared shingles by frequency, and give its `basic` and chosen `prefix`.
+
+    A set whose basic prefix is used up by shingles of its own has no link and is left out.
+    """
+    postings = linkable.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
-    ranked = F.struct(F.coalesce("count", F.lit(1)).alias("frequency"), "shingle")
-    choose_prefix = batch_function(partial(prefix_lengths, similarity.percent), "int")
+    basic = similarity.slack(F.col("size")) + 1 - (F.col("size") - F.size("ranked"))
+    choose_prefix = batch_function(prefix_lengths, "int")
     return (
-        postings.join(frequencies, "shingle", "left")
+        postings.join(frequencies, "shingle")
+        .repartition("set_id")
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(ranked)).alias("ranked"))
+        .agg(F.collect_list(F.struct("count", "shingle")).alias("ranked"))
+        .join(sets, "set_id")
+        .where(basic > 0)
         .select(
-            "set_id",
-            F.size("ranked").alias("size"),
-            F.col("ranked.shingle").alias("shingles"),
-            choose_prefix(F.col("ranked.frequency")).alias("prefix"),
+            "set_id", "size", "copies", basic.alias("basic"), F.sort_array("ranked").alias("ranked")
         )
+        .withColumns(
+            {"shingles": F.col("ranked.shingle"), "prefix": choose_prefix("ranked.count", "basic")}
+        )
+        .drop("ranked")
     )
 
 
-def _visits(ordered: DataFrame, similarity: Similarity) -> DataFrame:
+def _visits(ordered: DataFrame) -> DataFrame:
     """Give each set's homes, with the `places` of its basic prefix that are at home there."""
-    basic_prefix = F.slice("shingles", 1, similarity.slack(F.col("size")) + 1)
-    postings = ordered.select("set_id", "size", F.posexplode(basic_prefix).alias("place", "shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("set_id").alias("home"), F.count("*").alias("n"))
+    basic_prefix = F.slice("shingles", 1, F.col("basic"))
+    postings = ordered.select(
+        "set_id", "size", F.posexplode(basic_prefix).alias("place", "shingle")
+    )
+    holders = postings.groupBy("shingle").agg(
+        F.min("set_id").alias("home"), F.count("*").alias("n")
+    )
     homes = materialize(holders.where(F.col("n") > 1).drop("n"))
     visits = postings.join(homes, "shingle").groupBy("home", "set_id", "size")
     return visits.agg(F.collect_list("place").alias("places"))
@@ -127,8 +135,10 @@ def _visits(ordered: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _forest(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     """Search all tiles, giving `set_id`, `root` and `links` for each linked set of each."""
-    visits = materialize(_visits(ordered, similarity))
-    needed = F.greatest(F.count("*") / similarity.block_sets, F.sum("size") / similarity.block_shingles)
+    visits = materialize(_visits(ordered))
+    needed = F.greatest(
+        F.count("*") / similarity.block_sets, F.sum("size") / similarity.block_shingles
+    )
     homes = visits.groupBy("home").agg(F.ceil(needed).alias("blocks"))
     large_homes = materialize(homes.where(F.col("blocks") > 1))
     block, blocks = F.col("block"), F.coalesce("blocks", F.lit(1))
@@ -144,7 +154,7 @@ def _forest(ordered: DataFrame, similarity: Similarity) -> DataFrame:
         visits.drop("size")
         .join(large_homes, "home", "left")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
-        .join(ordered.drop("size"), "set_id")
+        .join(ordered.drop("basic"), "set_id")
         .withColumn("tile", F.explode(tiles))
         .repartition(task_count(ordered.sparkSession), "home", "tile")
         .groupBy("home", "tile")
@@ -153,7 +163,7 @@ def _forest(ordered: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _linked_sets(forest: DataFrame, sets: DataFrame) -> DataFrame:
-    """Give each `set_key` with links to other sets its `component_id` and number of those `links`."""
+    """Give each `set_key` with `links` to other sets the `first_linked` row of its component."""
     edges = forest.where(F.col("set_id") != F.col("root")).select("set_id", "root").toDF("a", "b")
     components = connected_components(edges).withColumnRenamed("vertex", "set_id")
     degrees = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -163,15 +173,18 @@ def _linked_sets(forest: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each row's `row_key`, `doc_id`, set `size`, `n_links` and the `first` row of its group."""
-    members = materialize(_with_sets(docs, similarity).drop("shingles"))
+    """Give each row's `row_key`, `doc_id`, set `size`, `n_links` and its group's `first` row."""
+    screening_prefix = F.slice("shingles", 1, _screening_length(F.col("size"), similarity))
+    members = materialize(_with_sets(docs, similarity).withColumn("shingles", screening_prefix))
     row = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "row_key")
     equal_sets = members.where(F.col("size") > 0).groupBy("set_key")
-    equal_sets = materialize(equal_sets.agg(F.count("*").alias("copies"), F.min(row).alias("first_row")))
+    equal_sets = materialize(
+        equal_sets.agg(F.count("*").alias("copies"), F.min(row).alias("first_row"))
+    )
 
     linkable = _linkable_sets(docs, members, similarity)
     sets = linkable.drop("shingles").join(equal_sets, "set_key")
-    ordered = _rarest_first(linkable, similarity).join(sets.select("set_id", "copies"), "set_id")
+    ordered = _rarest_first(linkable, sets, similarity)
     linked = _linked_sets(materialize(_forest(materialize(ordered), similarity)), sets)
 
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
@@ -189,8 +202,8 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     `n_links` counts the other rows that are similar to it, and `component_id` is the smallest
     `doc_id` that links lead to, its own included. A pair exactly at the threshold links. Null texts
     and texts without words have no shingles and no links. Texts of any length are compared whole.
-    Repeated rows link to each other and each get a result. A null `doc_id` names a component only if
-    that has no other. Other columns are ignored, and no rows give no rows.
+    Repeated rows link to each other and each get a result. A null `doc_id` names a component only
+    if that has no other. Other columns are ignored, and no rows give no rows.
     """
     return _group_rows(docs, similarity).select(
         "doc_id",
@@ -203,13 +216,16 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, the one row with the smallest `doc_id` of each linked group.
 
-    Of rows equal in `doc_id` and `text`, any one stays. Rows without words link to nothing and all stay.
+    Of rows equal in `doc_id` and `text`, any one stays. Rows without words link to nothing and all
+    stay.
     """
     rows = _group_rows(docs, similarity).where(F.col("n_links") > 0)
     is_first = (F.col("row_key") == F.col("first.row_key")).alias("is_first")
     rows = materialize(rows.groupBy("row_key", is_first).count())
     is_sole_first = F.col("is_first") & (F.col("count") == 1)
-    untouched = filter_by_keys(docs, _row_key(), rows.where(~is_sole_first).select("row_key"), "anti")
+    untouched = filter_by_keys(
+        docs, _row_key(), rows.where(~is_sole_first).select("row_key"), "anti"
+    )
 
     key = unused_name(docs.columns, "row_key")
     repeated = rows.where(F.col("is_first") & ~is_sole_first).select("row_key")

@@ -1,8 +1,9 @@
 """Adaptive prefix filtering (Wang, Li and Feng, 2012) among a bounded number of shingle sets.
 
-All sets list their shingles in one order, rarest first. A set of n shingles that is at least t alike
-to another shares ceil(t * n) of them, so its basic prefix of n - ceil(t * n) + 1 holds a shared one.
-Each shingle added to the prefixes raises by one the matches that a candidate must show.
+All sets list their shingles in one order, rarest first. A set of n shingles that is at least t
+alike to another shares ceil(t * n) of them, so its basic prefix of n - ceil(t * n) + 1 holds a
+shared one. Each shingle added to the prefixes raises by one the matches that a candidate must show.
+Shingles that only one set holds would come first and match nothing, so the lists leave them out.
 """
 
 import numpy as np
@@ -14,28 +15,23 @@ from roadcast.llm.batches import flat_values, offsets_of, owners_of, ranges
 SHINGLES_PER_PROBE = 8
 
 
-def basic_prefix(size: int, percent: int) -> int:
-    """Give the length of the shortest prefix that holds a shingle of every similar set."""
-    return size * (100 - percent) // 100 + 1
-
-
-def cheapest_prefix(frequencies: np.ndarray, percent: int) -> int:
-    """Choose the prefix length with the lowest estimated cost of probing plus verifying.
+def cheapest_prefix(frequencies: np.ndarray, basic: int) -> int:
+    """Choose the prefix length, `basic` or more, with the lowest cost of probing plus verifying.
 
     A prefix meets as many list entries as its shingles have other holders. If candidates need m
-    matches, at most one in m of these entries becomes one, and never more than the basic prefix met.
+    matches, at most one in m of these entries becomes one, and never more than the basic prefix
+    met.
     """
-    basic = basic_prefix(len(frequencies), percent)
     probes = np.cumsum(frequencies - 1)[basic - 1 :]
     candidates = np.minimum(probes[0], probes / np.arange(1, len(probes) + 1))
     return basic + int(np.argmin(probes + candidates * len(frequencies) / SHINGLES_PER_PROBE))
 
 
-def prefix_lengths(percent: int, frequencies: pa.Array) -> pa.Array:
+def prefix_lengths(frequencies: pa.Array, basics: pa.Array) -> pa.Array:
     """Apply `cheapest_prefix` to the ascending shingle frequencies of each set."""
     values, offsets = flat_values(frequencies)
     sets = np.split(values.to_numpy(), offsets[1:-1])
-    return pa.array([cheapest_prefix(counts, percent) for counts in sets], pa.int32())
+    return pa.array(map(cheapest_prefix, sets, basics.to_pylist()), pa.int32())
 
 
 class Tile:
@@ -43,8 +39,8 @@ class Tile:
 
     def __init__(self, sets: pa.Table, percent: int) -> None:
         shingles, self.offsets = flat_values(sets["shingles"].combine_chunks())
-        self.percent, self.sizes = percent, np.diff(self.offsets)
-        self.prefixes = sets["prefix"].to_numpy()
+        self.percent, self.sizes = percent, sets["size"].to_numpy().astype(np.int64)
+        self.listed, self.prefixes = np.diff(self.offsets), sets["prefix"].to_numpy()
         _, self.tokens, holders = np.unique(shingles, return_inverse=True, return_counts=True)
 
         indexed = self.tokens[ranges(self.offsets[:-1], self.prefixes)]
@@ -56,7 +52,7 @@ class Tile:
         bit = (np.cumsum(holders > 1) - 1)[self.tokens[shared]]
         self.bitmaps = np.zeros((len(sets), bit.max(initial=0) // 64 + 1), np.uint64)
         flags = np.uint64(1) << (bit % 64).astype(np.uint64)
-        np.add.at(self.bitmaps, (owners_of(self.sizes)[shared], bit // 64), flags)
+        np.add.at(self.bitmaps, (owners_of(self.listed)[shared], bit // 64), flags)
 
     def similar_to(self, probe: int, first_other: int, places: np.ndarray) -> np.ndarray:
         """Find the similar sets from `first_other` on whose first match is at one of `places`."""
@@ -69,11 +65,11 @@ class Tile:
         is_wanted[places] = True
 
         overlap = -(-self.percent * (self.sizes + self.sizes[probe]) // (100 + self.percent))
-        unseen = self.sizes - self.prefixes
+        matches, unseen = np.bincount(met, minlength=len(overlap)), self.listed - self.prefixes
         promising = (
             is_wanted[first_match]
-            & (np.minimum(self.sizes, self.sizes[probe]) >= overlap)
-            & (np.bincount(met, minlength=len(overlap)) + np.maximum(unseen, unseen[probe]) >= overlap)
+            & (np.minimum(self.listed, self.listed[probe]) >= overlap)
+            & (matches >= overlap - np.maximum(unseen, unseen[probe]))
         )
         candidates = first_other + np.flatnonzero(promising[first_other:])
         common = np.bitwise_count(self.bitmaps[candidates] & self.bitmaps[probe]).sum(axis=1)
@@ -88,9 +84,10 @@ def link_tile(members: pa.Table, percent: int) -> pa.Table:
     one of the set's `places`, those at home in this tile, so no other tile counts it too.
     """
     members = members.sort_by("block")
-    tile, ids, copies = Tile(members, percent), members["set_id"].to_numpy(), members["copies"].to_numpy()
+    tile = Tile(members, percent)
+    ids, copies, blocks = (members[name].to_numpy() for name in ("set_id", "copies", "block"))
     places, place_offsets = flat_values(members["places"].combine_chunks())
-    in_first_block = np.count_nonzero(members["block"].to_numpy() == members["block"][0].as_py())
+    in_first_block = np.count_nonzero(blocks == blocks[0])
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
     for probe, own in enumerate(np.split(places.to_numpy(), place_offsets[1:-1])[:in_first_block]):
         first_other = probe + 1 if in_first_block == len(ids) else in_first_block

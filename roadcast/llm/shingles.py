@@ -17,11 +17,12 @@ from roadcast.llm.batches import (
     offsets_of,
     ranges,
     run_starts,
-    scramble,
     struct_of,
 )
 from roadcast.llm.columns import text_or_empty
 
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def _shingle_sets(width: int, texts: pa.Array) -> pa.Array:
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
@@ -31,12 +32,15 @@ def _shingle_sets(width: int, texts: pa.Array) -> pa.Array:
 
     n_words = np.diff(word_offsets)
     counts = np.maximum(n_words - width + 1, 1) * (pc.binary_length(trimmed).to_numpy() > 0)
-    starts, lengths = ranges(word_offsets[:-1], counts), np.repeat(n_words, counts)
-    hashes = np.zeros(len(starts), np.uint64)
-    for step in range(width):
-        hashes = scramble(hashes + codes.take(starts + step, mode="clip") * (step < lengths))
-
-    hashes, offsets = hashes.view(np.int64), offsets_of(counts)
+    # Zeros after each text fill up the one shingle of a short text.
+    codes = np.insert(codes, np.repeat(word_offsets[1:], width), 0)
+    rolling = codes[:-width].copy()
+    for step in range(1, width):
+        rolling *= _ODD_MULTIPLIER
+        rolling += codes[step : step - width]
+    starts = ranges(offsets_of(n_words + width)[:-1], counts)
+
+    hashes, offsets = rolling[starts].view(np.int64), offsets_of(counts)
     for start, end in pairwise(offsets.tolist()):
         hashes[start:end].sort()
     is_new = run_starts(hashes)
