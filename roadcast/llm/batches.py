@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Kernels need working memory of some dozen times their input.
 SLICE_BYTES = 5 << 20
+BATCH_BYTES = 9 << 20
 
 
 def _slices(arrays: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
@@ -21,7 +22,14 @@ def _slices(arrays: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
 
 
 def batch_function(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """Make a column function of a kernel, which gets whole rows a few megabytes at a time."""
+    """Make a column function of a kernel, which gets whole rows a few megabytes at a time.
+
+    Spark's own Arrow batches are buffered several times over outside the heap, so this also lowers
+    the session's limit on their size to `BATCH_BYTES`, if that is higher.
+    """
+    spark = SparkSession.active()
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def run_kernel(*arrays: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(*part) for part in _slices(arrays)])
@@ -85,10 +93,3 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Give the different values, and for each input its place among them."""
     encoded = values.dictionary_encode()
     return encoded.dictionary, encoded.indices.to_numpy()
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Map unsigned 64-bit integers one to one onto evenly spread ones (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
