@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.operators.joins import lookup
-from roadcast.sources.scratch import materialize
+from roadcast.sources.scratch import materialize, stores_only_result
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -39,6 +39,7 @@ def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+@stores_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `vertex` of the undirected edges `(a, b)` with a `component`, one of its members.
 
@@ -51,6 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
     labels = passes.pop()
-    for leaders in reversed(passes):
-        labels = materialize(_follow(leaders, "leader", labels))
+    while passes:
+        labels = _follow(passes.pop(), "leader", labels)
+        labels = materialize(labels) if passes else labels
     return labels.select("vertex", F.col("leader").alias("component"))

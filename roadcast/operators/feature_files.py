@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.operators.ordering import with_running_totals
-from roadcast.sources.scratch import materialize
+from roadcast.sources.scratch import materialize, stores_only_result
 
 _COLLECTION_MEMBERS = r'"type"\s*:\s*"FeatureCollection"', r'"features"\s*:\s*\['
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -49,6 +49,7 @@ def _nested_runs(runs: DataFrame) -> DataFrame:
     return _with_total(counted, "depth", opens - F.col("closes")).withColumn("depth", depth)
 
 
+@stores_only_result
 def _collected_features(runs: DataFrame) -> DataFrame:
     """Assemble the objects inside the collections, but for intact ones that are no features."""
     text, depth = F.col("text"), F.col("depth")

@@ -102,3 +102,9 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application made inside its own temporary folder."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

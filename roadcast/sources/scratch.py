@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import lru_cache
+from contextvars import ContextVar
+from functools import lru_cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.sources import files
 from roadcast.sources.tables import save_table
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -39,7 +42,27 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     The copy survives the loss of any executor, fixes values that depend on the partitioning, and
     has a measured size.
     """
-    return save_table(df, scratch_path(df.sparkSession), partition_by)
+    path = scratch_path(df.sparkSession)
+    _made_in_scope.get([]).append(path)
+    return save_table(df, path, partition_by)
+
+
+def stores_only_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function materialize its result and then free all else that it materialized."""
+
+    @wraps(build)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        scope = _made_in_scope.set(made := [])
+        try:
+            result = build(*args, **kwargs)
+        finally:
+            _made_in_scope.reset(scope)
+        stored = materialize(result)
+        for path in made:
+            files.remove_scratch(stored.sparkSession, path)
+        return stored
+
+    return run
 
 
 @contextmanager

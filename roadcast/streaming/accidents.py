@@ -9,7 +9,7 @@ from roadcast.operators.rows import latest_per_key
 from roadcast.plans import accident_weather, accidents, weather
 from roadcast.plans.accident_weather import SLOT
 from roadcast.sources.outputs import output_folder
-from roadcast.sources.scratch import materialize
+from roadcast.sources.scratch import materialize, stores_only_result
 from roadcast.sources.snapshots import MergeTable
 from roadcast.sources.tables import stream_table, use_idle_cores
 from roadcast.streaming.runner import StreamSettings, run_stream
@@ -54,8 +54,11 @@ def _reports_in(lines: DataFrame) -> DataFrame:
     return accident_weather.slotted_accidents(typed).select(_REPORT)
 
 
-def _match(reports: DataFrame, slot_weather: DataFrame) -> DataFrame:
-    return lookup(reports, slot_weather.select(*SLOT, *_MATCHED), SLOT).select(*_REPORT, *_MATCHED)
+@stores_only_result
+def _match(reports: DataFrame, slots: MergeTable) -> DataFrame:
+    reports = materialize(reports.distinct())
+    slot_weather = materialize(slots.rows_for(reports.select(SLOT)).select(*SLOT, *_MATCHED))
+    return lookup(reports, slot_weather, SLOT).select(*_REPORT, *_MATCHED)
 
 
 def stream_accident_weather_match(
@@ -84,8 +87,7 @@ def stream_accident_weather_match(
         observed = _readings_in(use_idle_cores(batch.select(readings.columns)))
         revised = slots.merge(observed, accident_weather.slot_weather)
         outdated = matches.rows_for(revised.select(SLOT)).select(_REPORT)
-        affected = materialize(outdated.union(_reports_in(batch)).distinct())
-        matches.put(_match(affected, materialize(slots.rows_for(affected.select(SLOT)))))
+        matches.put(_match(outdated.union(_reports_in(batch)), slots))
 
     run_stream(lines, update, folder, settings)
     return matches.read()

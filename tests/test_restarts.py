@@ -1,6 +1,7 @@
 """Jobs that are stopped halfway, started again or simply run twice."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadcast.jobs import dashboard, pages, roads, weather
 from roadcast.sources import files, snapshots
-from roadcast.sources.scratch import materialize
+from roadcast.sources.scratch import materialize, stores_only_result
 from roadcast.sources.snapshots import MergeTable, Partitioning, SnapshotTable
 from tests.awkward import START, awkward_tables
 from tests.support import assert_same_rows, csv_rows, expected, rows_of, spark_setting, write_table
@@ -146,3 +147,16 @@ def test_a_dashboard_refresh_replaces_every_panel(spark, small_data, awkward_dat
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_step_frees_its_own_intermediate_tables_and_no_others(spark):
+    outer, inner = materialize(spark.range(3)), []
+
+    @stores_only_result
+    def doubled(rows):
+        step = materialize(rows.select(F.col("id") * 2))
+        inner.extend(step.inputFiles())
+        return step
+
+    assert rows_of(doubled(outer)) == [(0,), (2,), (4,)] and outer.count() == 3
+    assert inner and not any(Path(path.removeprefix("file:")).exists() for path in inner)
