@@ -24,7 +24,7 @@ from roadcast.llm.prefix_search import link_tile, prefix_lengths
 from roadcast.llm.shingles import shingle_set
 from roadcast.operators.components import connected_components
 from roadcast.operators.rows import task_count, unused_name
-from roadcast.sources.scratch import materialize
+from roadcast.sources.scratch import materialize, stores_only_result
 
 
 @dataclass(frozen=True)
@@ -172,6 +172,7 @@ def _linked_sets(forest: DataFrame, sets: DataFrame) -> DataFrame:
     return linked.join(firsts, "component").select("set_key", "first_linked", "links")
 
 
+@stores_only_result
 def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each row's `row_key`, `doc_id`, set `size`, `n_links` and its group's `first` row."""
     screening_prefix = F.slice("shingles", 1, _screening_length(F.col("size"), similarity))
@@ -191,8 +192,12 @@ def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     first = F.coalesce("first_linked", "first_row").alias("first")
     grouped = equal_sets.join(linked, "set_key", "left").select("set_key", n_links, first)
     grouped = materialize(grouped.where(F.col("n_links") > 0))
-    return members.join(grouped, "set_key", "left").withColumns(
-        {"n_links": F.coalesce("n_links", F.lit(0)), "first": F.coalesce("first", row)}
+    return members.join(grouped, "set_key", "left").select(
+        "row_key",
+        "doc_id",
+        "size",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("first", row).alias("first"),
     )
 
 
