@@ -29,6 +29,7 @@ class QualityRules:
     max_repeat_percent: int = 30
     max_symbol_percent: int = 10
     max_duplicate_line_percent: int = 50
+    max_doubled_word_percent: int = 40
     min_mean_word_chars: int = 2
     max_mean_word_chars: int = 15
     max_host_failure_rate: float = 0.5
@@ -74,12 +75,14 @@ def _repeated_words(words: Column) -> Column:
 
 def _measures(text: Column) -> Column:
     def counts(words: Column, lines: Column) -> Column:
+        doubled = F.filter(words, lambda word, place: word == F.get(words, place - 1))
         fields = {
             "n_words": F.size(words),
             "word_chars": F.char_length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
+            "n_doubled_words": F.size(doubled),
             "n_lines": F.size(lines),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in fields.items()))
@@ -103,9 +106,10 @@ def check_documents(
     """Add each document's `host`, the measures of its `text`, `base_failed` and `rules_failed`.
 
     The measures are `n_words`, `word_chars`, `n_symbols`, `n_lines` (lines with a word),
-    `n_dup_lines` (those equal to an earlier one) and `n_repeat_words` (words in 8-word windows that
-    occur twice or more). Null and empty texts measure zero and fail. Texts of any length are
-    measured whole, every row is kept, and input columns with these names are replaced.
+    `n_dup_lines` (those equal to an earlier one), `n_doubled_words` (equal to the word before) and
+    `n_repeat_words` (words in 8-word windows that occur twice or more). Null and empty texts
+    measure zero and fail. Texts of any length are measured whole, every row is kept, and input
+    columns with these names are replaced.
     """
     words, chars = F.col("n_words"), F.col("word_chars")
     base_failed = (words < rules.min_words) | (
@@ -115,6 +119,7 @@ def check_documents(
         base_failed
         | (100 * F.col("n_symbols") > rules.max_symbol_percent * words)
         | (100 * F.col("n_dup_lines") > rules.max_duplicate_line_percent * F.col("n_lines"))
+        | (100 * F.col("n_doubled_words") > rules.max_doubled_word_percent * words)
         | ~chars.between(rules.min_mean_word_chars * words, rules.max_mean_word_chars * words)
     )
     located = docs.withColumn("host", host_name(F.col(origin)))

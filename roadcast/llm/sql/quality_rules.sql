@@ -23,11 +23,13 @@ WITH texts AS (
         length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        len(list_filter(range(1, len(words)), lambda i: words[i] = words[i + 1])) AS n_doubled,
         coalesce(repeat_words, 0) AS n_repeat_words
     FROM texts LEFT JOIN covered USING (doc_id)
 ), checked AS (
     SELECT *, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
         base_failed OR 10 * n_symbols > n_words OR 2 * n_dup_lines > n_lines
+            OR 100 * n_doubled > 40 * n_words
             OR word_chars NOT BETWEEN 2 * n_words AND 15 * n_words AS rules_failed
     FROM measured
 ), hosts AS (

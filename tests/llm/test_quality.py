@@ -76,6 +76,24 @@ def test_a_bad_host_loses_its_good_page_but_an_unlucky_small_one_does_not(spark)
     assert not symbols.base_failed and not symbols.kept
 
 
+def test_each_further_rule_rejects_its_own_kind_of_junk(spark):
+    stuttered = " ".join(word for word in prose(1, 20) for _ in range(3))
+    junk = [
+        stuttered, GOOD + "\nmenu" * 4, " ".join(GOOD), " ".join(word * 3 for word in prose(1, 30))
+    ]
+    rows = judged(spark, [(None, text) for text in [GOOD, *junk]])
+    assert [(row.base_failed, row.kept) for row in rows] == [(False, True)] + [(False, False)] * 4
+
+
+def test_verdicts_agree_with_quality_labels(spark, medium_data):
+    labelled = queries.quality_rules(spark, medium_data).join(
+        queries.read_corpus_table(spark, medium_data, "labels"), "doc_id"
+    )
+    assert np.mean(
+        [row.kept == row.quality for row in labelled.where("NOT base_failed").collect()]
+    ) > 0.99
+
+
 def test_the_only_host_is_not_rejected(spark):
     assert [
         row.kept for row in judged(spark, [("s", GOOD)] + [("s", None)] * 9)
