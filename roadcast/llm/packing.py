@@ -7,7 +7,7 @@ packed again with those of sibling groups, until the root has packed what is lef
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -15,18 +15,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.llm.bpe import PACKED_ID, ByteCodec, encode_documents
+from roadcast.llm.batches import (
+    batch_function, cut_bytes, cut_values, offsets_of, owners_of, struct_of
+)
+from roadcast.llm.bpe import PACKED_ID, ByteCodec
+from roadcast.llm.columns import text_or_empty
 from roadcast.operators.rows import unused_name
 from roadcast.sources.scratch import materialize
 
 GROUP_PIECES = 65_536
 FAN_IN = 16
 NEARLY_FULL = 0.99
+_PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 _PLACEMENT = (
     "item bigint, length bigint, node bigint, sequence_id bigint, offset bigint, moves boolean"
 )
 
 
+def _cut(codec: ByteCodec, capacity: int, end_id: int, texts: pa.Array) -> pa.Array:
+    ids, offsets = codec.encode(texts)
+    ended = np.insert(ids, offsets[1:], end_id).astype(PACKED_ID)
+    full_pieces, remainder = np.divmod(np.diff(offsets), capacity)
+    firsts, document = offsets_of(full_pieces + 1), owners_of(full_pieces + 1)
+    lengths = np.full(firsts[-1], capacity)
+    lengths[firsts[:-1]] = remainder + 1
+    cuts = offsets_of(lengths)
+    pieces = struct_of(
+        piece=(np.arange(len(lengths)) - firsts[document]).astype(np.int32),
+        start=cuts[:-1] - cuts[firsts[document]],
+        length=lengths,
+        ids=cut_bytes(ended, cuts * PACKED_ID.itemsize).cast(pa.binary()),
+    )
+    return cut_values(pieces, firsts)
+
+
 def cut_documents(docs: DataFrame, codec: ByteCodec, capacity: int, end_id: int) -> DataFrame:
     """Give `doc_id`, `piece`, `start`, `length` and packed `ids` for each piece of each `text`.
 
@@ -34,19 +56,8 @@ def cut_documents(docs: DataFrame, codec: ByteCodec, capacity: int, end_id: int)
     documents over `capacity` are cut, into full pieces after a first one that may be shorter. Each
     row is a document, even with a null or repeated `doc_id`. Other columns are ignored.
     """
-    end, width = F.lit(np.array(end_id, PACKED_ID).tobytes()), PACKED_ID.itemsize
-    ended = encode_documents(docs.select("doc_id", "text"), codec, packed=True).select(
-        "doc_id", "n_tokens", F.explode(F.array(F.concat("ids", end))).alias("ids")
-    )
-
-    def piece_before(stop, number):
-        length = F.least(stop, F.lit(capacity))
-        ids = F.substring("ids", (stop - length) * width + 1, length * width)
-        fields = {"piece": number, "start": stop - length, "length": length, "ids": ids}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    stops = F.sequence(F.col("n_tokens") % capacity + 1, F.col("n_tokens") + 1, F.lit(capacity))
-    return ended.select("doc_id", F.inline(F.transform(stops, piece_before)))
+    cut = batch_function(partial(_cut, codec, capacity, end_id), _PIECES)
+    return docs.select("doc_id", F.inline(cut(text_or_empty("text"))))
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
