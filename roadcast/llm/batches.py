@@ -8,8 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Kernels need working memory of some dozen times their input.
-SLICE_BYTES = 5 << 20
-BATCH_BYTES = 9 << 20
+SLICE_BYTES, BATCH_BYTES = 2_500_000, 4_000_000
 
 
 def _slices(arrays: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
@@ -32,7 +31,10 @@ def batch_function(kernel: Callable[..., pa.Array], return_type: str) -> Callabl
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def run_kernel(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*part) for part in _slices(arrays)])
+        result = pa.concat_arrays([kernel(*part) for part in _slices(arrays)])
+        # Workers outlive their tasks, and would hold on to this memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(run_kernel, return_type)
 
