@@ -135,9 +135,8 @@ class ByteCodec:
         specials = pa.array([[number] for number in self.special_ids.values()], merged.type)
         special = pc.index_in(words, pa.array(self.special_ids.keys(), words.type))
         entry = pc.coalesce(pc.add(special, len(words)), np.arange(len(words)))
-        ids, id_offsets = flat_values(
-            pa.concat_arrays([merged, specials]).take(entry.take(occurrences))
-        )
+        ids_by_word = pa.concat_arrays([merged, specials])
+        ids, id_offsets = flat_values(ids_by_word.take(entry.take(occurrences)))
         return ids.to_numpy(), id_offsets[np.searchsorted(cuts, offsets)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -55,9 +55,8 @@ def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     if overlong.isEmpty():
         return turns.withColumns(single)
     numbered = number_series(lookup(turns, overlong, ["key"], "inner"), ["key"], ["content"])
-    split = numbered.withColumn("segment", F.floor(F.col("idx") / segment_turns)).drop(
-        "idx", "series_rows"
-    )
+    segment = F.floor(F.col("idx") / segment_turns).alias("segment")
+    split = numbered.select(*turns.columns, segment, "n_segments")
     return lookup(turns, overlong, ["key"], "anti").withColumns(single).unionByName(split)
 
 

@@ -2,8 +2,8 @@
 
 A run of `k` code points is an anchor if, of all its runs of `s` code points, one with the lowest
 hash is its first or its last. The choice depends on nothing outside the anchor, so an edit disturbs
-only the anchors that it touches. Anchors start at most `k - s` apart, so texts that share `2k - s -
-1` code points share an anchor.
+only the anchors that it touches. Anchors start at most `k - s` apart, so texts that share
+`2k - s - 1` code points share an anchor.
 """
 
 from dataclasses import dataclass
