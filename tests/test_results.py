@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from roadcast.cli import find_jobs
+from roadcast.plans import road_network
 from roadcast.plans.weather import VARIABLES, typed_readings
 from roadcast.plans.weather_summaries import QUANTILES
 from roadcast.sources.tables import read_table
@@ -74,6 +75,19 @@ def test_vehicle_totals_of_one_month(spark, small_data, month, period):
     assert rows_of(JOBS["vehicle_type_totals"](spark, small_data, month)) == wanted
 
 
+def test_highways_are_drawn_from_only_the_nodes_that_they_use(spark, small_data, monkeypatch):
+    edges, unused = road_network.edges, []
+
+    def count_unused(ways, nodes):
+        unused.append(
+            nodes.select("node_id").subtract(ways.selectExpr("explode(node_ids)")).count()
+        )
+        return edges(ways, nodes)
+
+    monkeypatch.setattr(road_network, "edges", count_unused)
+    assert not JOBS["road_network_build"](spark, small_data).isEmpty() and unused == [0]
+
+
 def test_a_stored_series_serves_as_a_data_folder(spark, awkward_data, tmp_path):
     JOBS["weather_series_index"](spark, awkward_data, str(tmp_path))
     for job in ("weather_sequences", "condition_lag_features"):
