@@ -5,7 +5,7 @@ many tokens as it had symbols, less the merges.
 """
 
 import json
-from functools import lru_cache
+import re
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -18,8 +18,10 @@ from roadcast.llm.batches import batch_function, cut_bytes, distinct, flat_bytes
 from roadcast.llm.columns import text_or_empty, with_fields
 from roadcast.llm.vocabulary import byte_alphabet, read_vocabulary, special_spans
 
-CACHED_WORDS = 1 << 19
+CACHED_COUNTS = 1_300_000
 _NO_SYMBOL = -1
+# A word of Latin-1 letters with any closing punctuation, which needs no pre-tokeniser.
+_PLAIN_CHUNK = re.compile(r" ?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 # Bytes with which the UTF-8 form of a white-space character can begin.
 _WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
@@ -57,16 +59,14 @@ class TokenCounter:
     """Counts tokens for a byte-level BPE tokenizer whose words do not reach across a space.
 
     The tokenizer's own normaliser and pre-tokeniser form the words. Texts are first cut before each
-    space that precedes a word, so that each different chunk and word is counted once per task.
+    space that precedes a word, so that equal chunks and words are counted only once.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
         vocabulary = read_vocabulary(tokenizer_path)
         self.merges, self.n_ids = vocabulary.merges, max(vocabulary.ids.values()) + 1
-        self.inner_ids = {char: vocabulary.ids[char] for char in byte_alphabet()}
-        self.final_ids = {
-            char: vocabulary.ids[char + vocabulary.word_end] for char in self.inner_ids
-        }
+        self.inner_ids = [vocabulary.ids[char] for char in byte_alphabet()]
+        self.final_ids = [vocabulary.ids[char + vocabulary.word_end] for char in byte_alphabet()]
         self.specials = list(vocabulary.special_ids)
         self.word_forming = json.dumps(
             {
@@ -78,9 +78,9 @@ class TokenCounter:
         self._chunk_tokens = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_chunk_tokens": None}
+        return self.__dict__ | {"_chunk_tokens": None, "_known": None}
 
-    def _start_counting(self) -> None:
+    def _start_counting(self, known: dict[str | bytes, int]) -> None:
         steps = Tokenizer.from_str(self.word_forming)
         normalize = steps.normalizer.normalize_str if steps.normalizer else str
         split = steps.pre_tokenizer.pre_tokenize_str
@@ -88,27 +88,51 @@ class TokenCounter:
         ranks = [{} for _ in range(self.n_ids + 1)]
         for rank, (left, right) in enumerate(zip(lefts, rights)):
             ranks[left][right] = rank
-
-        @lru_cache(CACHED_WORDS)
-        def word_tokens(word: str) -> int:
-            symbols = [*map(self.inner_ids.get, word[:-1]), self.final_ids[word[-1]]]
-            return len(symbols) - count_merges(symbols, ranks, merged_ids)
-
-        @lru_cache(CACHED_WORDS)
-        def chunk_tokens(chunk: bytes) -> int:
-            if chunk in self.specials:
+        to_latin = {ord(char): byte for byte, char in enumerate(byte_alphabet())}
+        inner_id, final_ids = self.inner_ids.__getitem__, self.final_ids
+        lowers_and_drops_spaces = [word for word, _ in split(normalize(" Ab!"))] == ["ab", "!"]
+        keeps_accents = normalize("Éß") == "éß"
+
+        def word_tokens(word: bytes) -> int:
+            if (tokens := known.get(word)) is None:
+                symbols = [*map(inner_id, word)]
+                symbols[-1] = final_ids[word[-1]]
+                tokens = known[word] = len(word) - count_merges(symbols, ranks, merged_ids)
+            return tokens
+
+        def chunk_tokens(chunk: str) -> int:
+            if lowers_and_drops_spaces and keeps_accents and (
+                plain := _PLAIN_CHUNK.fullmatch(chunk)
+            ):
+                word, marks = plain.groups()
+                return word_tokens(word.lower().encode()) + (
+                    word_tokens(marks.encode()) if marks else 0
+                )
+            if chunk.encode() in self.specials:
                 return 1
-            return sum([word_tokens(word) for word, _ in split(normalize(chunk.decode()))])
-
+            if (tokens := known.get(chunk)) is None:
+                words = [
+                    word.translate(to_latin).encode("latin-1")
+                    for word, _ in split(normalize(chunk))
+                ]
+                tokens = known[chunk] = sum(map(word_tokens, words))
+            return tokens
+
+        self._separators = list(b" \n" if lowers_and_drops_spaces else b" ")
+        self._known = known
         self._chunk_tokens = chunk_tokens
 
-    def count(self, texts: pa.Array) -> pa.Array:
-        """Give the number of tokens of each text."""
+    def count(self, texts: pa.Array, known: dict | None = None) -> pa.Array:
+        """Give the number of tokens of each text. The first call may bring a cache to share."""
         if self._chunk_tokens is None:
-            self._start_counting()
+            self._start_counting({} if known is None else known)
+        if len(self._known) > CACHED_COUNTS:
+            self._known.clear()
         data, offsets = flat_bytes(texts)
         boundary = np.zeros(len(data) + 1, bool)
-        boundary[:-2] = (data[:-1] == ord(" ")) & ~np.isin(data[1:], _WHITE_SPACE_LEADS)
+        boundary[:-2] = (
+            np.isin(data[:-1], self._separators) & ~np.isin(data[1:], _WHITE_SPACE_LEADS)
+        )
         specials = special_spans(data, offsets, self.specials)
         for start, end in specials:
             boundary[start:end] = False
@@ -117,7 +141,7 @@ class TokenCounter:
         boundary[fences] = True
 
         cuts = np.flatnonzero(boundary)
-        chunks, occurrences = distinct(cut_bytes(data, cuts))
+        chunks, occurrences = distinct(cut_bytes(data, cuts).cast(pa.large_string()))
         tokens = np.fromiter(map(self._chunk_tokens, chunks.to_numpy(False)), np.int64, len(chunks))
         return pa.array(np.diff(offsets_of(tokens[occurrences])[np.searchsorted(cuts, offsets)]))
 
@@ -130,6 +154,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     replaced.
     """
     text = text_or_empty("text")
-    n_tokens = batch_function(counter.count, "bigint")(text)
+    # Each worker keeps its copy of a broadcast, so its tasks share this cache, which starts empty.
+    known = docs.sparkSession.sparkContext.broadcast({})
+    n_tokens = batch_function(lambda texts: counter.count(texts, known.value), "bigint")(text)
     n_bytes = F.octet_length(text).cast("long")
     return with_fields(docs, F.struct(n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens")))
