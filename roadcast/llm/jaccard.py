@@ -133,35 +133,44 @@ def _visits(ordered: DataFrame) -> DataFrame:
     return visits.agg(F.collect_list("place").alias("places"))
 
 
-def _forest(ordered: DataFrame, similarity: Similarity) -> DataFrame:
-    """Search all tiles, giving `set_id`, `root` and `links` for each linked set of each."""
-    visits = materialize(_visits(ordered))
-    needed = F.greatest(
-        F.count("*") / similarity.block_sets, F.sum("size") / similarity.block_shingles
-    )
-    homes = visits.groupBy("home").agg(F.ceil(needed).alias("blocks"))
-    large_homes = materialize(homes.where(F.col("blocks") > 1))
-    block, blocks = F.col("block"), F.coalesce("blocks", F.lit(1))
-    tiles = F.transform(
-        F.sequence(F.lit(0), blocks - 1),
-        lambda other: F.least(block, other) * blocks + F.greatest(block, other),
+def _blocks_needed(size: Column, similarity: Similarity) -> Column:
+    """Count the blocks that a group of sets fills. Null sizes are left out."""
+    return F.ceil(
+        F.greatest(F.count(size) / similarity.block_sets, F.sum(size) / similarity.block_shingles)
     )
 
+
+def _search_tiles(
+    visits: DataFrame, partners: Column, ordered: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Search each `block` against its partners, giving a tile's `set_id`, `root` and `links`."""
+
     def search(members: pa.Table) -> pa.Table:
         return link_tile(members, similarity.percent)
 
-    return (
+    tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
+    return materialize(
         visits.drop("size")
-        .join(large_homes, "home", "left")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
         .join(ordered.drop("basic"), "set_id")
-        .withColumn("tile", F.explode(tiles))
+        .withColumn("partner", F.explode(partners))
+        .withColumn("tile", tile)
         .repartition(task_count(ordered.sparkSession), "home", "tile")
         .groupBy("home", "tile")
         .applyInArrow(search, "set_id bigint, root bigint, links bigint")
     )
 
 
+def _forest(ordered: DataFrame, similarity: Similarity) -> DataFrame:
+    """Search all tiles, giving `set_id`, `root` and `links` for each linked set of each."""
+    visits = materialize(_visits(ordered))
+    homes = visits.groupBy("home").agg(_blocks_needed(F.col("size"), similarity).alias("blocks"))
+    large_homes = materialize(homes.where(F.col("blocks") > 1))
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = visits.join(large_homes, "home", "left")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
+    return _search_tiles(dealt, F.sequence(F.lit(0), blocks - 1), ordered, similarity)
+
+
 def _linked_sets(forest: DataFrame, sets: DataFrame) -> DataFrame:
     """Give each `set_key` with `links` to other sets the `first_linked` row of its component."""
     edges = forest.where(F.col("set_id") != F.col("root")).select("set_id", "root").toDF("a", "b")
@@ -186,7 +195,7 @@ def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     linkable = _linkable_sets(docs, members, similarity)
     sets = linkable.drop("shingles").join(equal_sets, "set_key")
     ordered = _rarest_first(linkable, sets, similarity)
-    linked = _linked_sets(materialize(_forest(materialize(ordered), similarity)), sets)
+    linked = _linked_sets(_forest(materialize(ordered), similarity), sets)
 
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     first = F.coalesce("first_linked", "first_row").alias("first")

@@ -79,18 +79,20 @@ class Tile:
 def link_tile(members: pa.Table, percent: int) -> pa.Table:
     """Find the links between two blocks of sets, or within one, and reduce them to a row per set.
 
-    Each linked set gets the lowest `set_id` that it reaches here as `root`, and the number of rows
-    with the sets that it links to as `links`. A pair counts only if its first common shingle is at
-    one of the set's `places`, those at home in this tile, so no other tile counts it too.
+    A set meets those of its `partner` block, which may be its own `block`, or empty. Each linked
+    set gets the lowest `set_id` that it reaches here as `root`, and the number of rows with the
+    sets that it links to as `links`. A pair counts only if its first common shingle is at one of
+    the set's `places`, those at home in this tile, so no other tile counts it too.
     """
     members = members.sort_by("block")
     tile = Tile(members, percent)
     ids, copies, blocks = (members[name].to_numpy() for name in ("set_id", "copies", "block"))
     places, place_offsets = flat_values(members["places"].combine_chunks())
     in_first_block = np.count_nonzero(blocks == blocks[0])
+    is_own_partner = members["partner"][0].as_py() == blocks[0]
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
     for probe, own in enumerate(np.split(places.to_numpy(), place_offsets[1:-1])[:in_first_block]):
-        first_other = probe + 1 if in_first_block == len(ids) else in_first_block
+        first_other = probe + 1 if is_own_partner else in_first_block
         partners = tile.similar_to(probe, first_other, own)
         links[probe] += copies[partners].sum()
         links[partners] += copies[probe]

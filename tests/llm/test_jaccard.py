@@ -79,6 +79,12 @@ def test_the_threshold_is_inclusive_and_long_texts_are_read_to_the_end(spark):
     assert [row.component_id for row in rows] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_links_count_once_when_some_blocks_stay_empty(spark):
+    texts = [" ".join([*prose(seed, 60), f"end{copy}"]) for seed in range(4) for copy in range(6)]
+    found = in_order(jaccard_groups(documents(spark, texts), Similarity(block_sets=1)))
+    assert found == all_pairs(texts, 5, 80)
+
+
 def test_prefixes_grow_only_while_that_saves_work():
     basic = 41
     assert cheapest_prefix(np.array([1] * 50 + [9] * 150), basic) == basic
