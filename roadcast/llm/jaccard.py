@@ -7,6 +7,7 @@
 4. Each prefix shingle has a home, the lowest set that holds it, and a set travels once to each home
    of its shingles. Large homes are cut into blocks, and each pair of blocks is a separate tile.
 5. A tile counts prefix matches, verifies the candidates and emits a spanning forest, never pairs.
+6. If only groups are wanted, sets of a crowded home that a first pass has joined are not compared.
 
 Shingles are compared by 64-bit hashes. Nothing is capped or sampled. Joins on a hot shingle or home
 are between stored tables, in the form that Spark's adaptive execution splits.
@@ -23,6 +24,7 @@ from roadcast.llm.columns import filter_by_keys, with_fields
 from roadcast.llm.prefix_search import link_tile, prefix_lengths
 from roadcast.llm.shingles import shingle_set
 from roadcast.operators.components import connected_components
+from roadcast.operators.joins import lookup
 from roadcast.operators.rows import task_count, unused_name
 from roadcast.sources.scratch import materialize, stores_only_result
 
@@ -32,13 +34,15 @@ class Similarity:
     """Documents link if their sets of `shingle_words`-word shingles are `percent` alike or more.
 
     A block of a large home has about `block_sets` sets and `block_shingles` shingles at most. These
-    two bound the memory of a task and do not change the result.
+    two bound the memory of a task. A home of over `crowd_blocks` blocks is crowded, and worth the
+    jobs of a second pass. None of the three changes the result.
     """
 
     shingle_words: int = 5
     percent: int = 80
     block_sets: int = 512
     block_shingles: int = 400_000
+    crowd_blocks: int = 16
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -160,30 +164,72 @@ def _search_tiles(
     )
 
 
-def _forest(ordered: DataFrame, similarity: Similarity) -> DataFrame:
-    """Search all tiles, giving `set_id`, `root` and `links` for each linked set of each."""
+def _components(forest: DataFrame) -> DataFrame:
+    edges = forest.where(F.col("set_id") != F.col("root")).select("set_id", "root").toDF("a", "b")
+    return connected_components(edges).withColumnRenamed("vertex", "set_id")
+
+
+def _links_beyond_cores(
+    visits: DataFrame, known: DataFrame, ordered: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Search all pairs of each home but those within its core, its largest `known` component.
+
+    The loose sets fill the first blocks and meet all blocks. The core's blocks meet only those.
+    """
+    labelled = visits.join(known, "set_id", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "set_id")))
+    sizes = labelled.groupBy("home", "component").count()
+    cores = materialize(sizes.groupBy("home").agg(F.max_by("component", "count").alias("core")))
+    is_loose, size = F.col("component") != F.col("core"), F.col("size")
+    homes = lookup(labelled, cores, ["home"]).groupBy("home", "core").agg(
+        _blocks_needed(F.when(is_loose, size), similarity).alias("loose_blocks"),
+        _blocks_needed(F.when(~is_loose, size), similarity).alias("core_blocks"),
+    )
+    loose, core, draw = F.col("loose_blocks"), F.col("core_blocks"), F.xxhash64("set_id")
+    block = F.when(is_loose, F.pmod(draw, loose)).otherwise(loose + F.pmod(draw, core))
+    dealt = labelled.join(materialize(homes.where(loose > 0)), "home").withColumn("block", block)
+    partners = F.sequence(F.lit(0), loose + F.when(is_loose, core).otherwise(0) - 1)
+    return _search_tiles(dealt, partners, ordered, similarity)
+
+
+def _forest(ordered: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Give `set_id`, `root` and `links` rows that connect all sets which links connect.
+
+    Counting links takes every tile. Without it, each block of a crowded home first meets only its
+    two neighbours, which already joins most of a group of near copies.
+    """
     visits = materialize(_visits(ordered))
     homes = visits.groupBy("home").agg(_blocks_needed(F.col("size"), similarity).alias("blocks"))
     large_homes = materialize(homes.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
     dealt = visits.join(large_homes, "home", "left")
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
-    return _search_tiles(dealt, F.sequence(F.lit(0), blocks - 1), ordered, similarity)
+    all_blocks, is_crowded = F.sequence(F.lit(0), blocks - 1), blocks > similarity.crowd_blocks
+    if count_links or large_homes.where(is_crowded).isEmpty():
+        return _search_tiles(dealt, all_blocks, ordered, similarity)
+
+    neighbours = F.array_distinct(F.array(*(F.pmod(dealt.block + by, blocks) for by in (-1, 1))))
+    partners = F.when(is_crowded, neighbours).otherwise(all_blocks)
+    known = _components(_search_tiles(dealt, partners, ordered, similarity))
+    crowd = visits.join(large_homes.where(is_crowded), "home", "semi")
+    stars = known.select("set_id", F.col("component").alias("root"), F.lit(1).alias("links"))
+    return stars.unionByName(_links_beyond_cores(crowd, known, ordered, similarity))
 
 
 def _linked_sets(forest: DataFrame, sets: DataFrame) -> DataFrame:
     """Give each `set_key` with `links` to other sets the `first_linked` row of its component."""
-    edges = forest.where(F.col("set_id") != F.col("root")).select("set_id", "root").toDF("a", "b")
-    components = connected_components(edges).withColumnRenamed("vertex", "set_id")
     degrees = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
-    linked = materialize(components.join(degrees, "set_id").join(sets, "set_id"))
+    linked = materialize(_components(forest).join(degrees, "set_id").join(sets, "set_id"))
     firsts = materialize(linked.groupBy("component").agg(F.min("first_row").alias("first_linked")))
     return linked.join(firsts, "component").select("set_key", "first_linked", "links")
 
 
 @stores_only_result
-def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each row's `row_key`, `doc_id`, set `size`, `n_links` and its group's `first` row."""
+def _group_rows(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Give each row's `row_key`, `doc_id`, set `size`, `n_links` and its group's `first` row.
+
+    Without `count_links` the groups are the same, but `n_links` tells only whether there are any.
+    """
     screening_prefix = F.slice("shingles", 1, _screening_length(F.col("size"), similarity))
     members = materialize(_with_sets(docs, similarity).withColumn("shingles", screening_prefix))
     row = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "row_key")
@@ -195,7 +241,7 @@ def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     linkable = _linkable_sets(docs, members, similarity)
     sets = linkable.drop("shingles").join(equal_sets, "set_key")
     ordered = _rarest_first(linkable, sets, similarity)
-    linked = _linked_sets(_forest(materialize(ordered), similarity), sets)
+    linked = _linked_sets(_forest(materialize(ordered), similarity, count_links), sets)
 
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     first = F.coalesce("first_linked", "first_row").alias("first")
@@ -219,7 +265,7 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     Repeated rows link to each other and each get a result. A null `doc_id` names a component only
     if that has no other. Other columns are ignored, and no rows give no rows.
     """
-    return _group_rows(docs, similarity).select(
+    return _group_rows(docs, similarity, count_links=True).select(
         "doc_id",
         F.col("size").cast("long").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
@@ -233,7 +279,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows equal in `doc_id` and `text`, any one stays. Rows without words link to nothing and all
     stay.
     """
-    rows = _group_rows(docs, similarity).where(F.col("n_links") > 0)
+    rows = _group_rows(docs, similarity, count_links=False).where(F.col("n_links") > 0)
     is_first = (F.col("row_key") == F.col("first.row_key")).alias("is_first")
     rows = materialize(rows.groupBy("row_key", is_first).count())
     is_sole_first = F.col("is_first") & (F.col("count") == 1)

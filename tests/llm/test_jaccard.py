@@ -8,7 +8,7 @@ import pytest
 
 from roadcast.llm import queries
 from roadcast.llm.jaccard import Similarity, drop_near_duplicates, jaccard_groups
-from roadcast.llm.prefix_search import cheapest_prefix
+from roadcast.llm.prefix_search import cheapest_prefix, link_tile
 from tests.llm.texts import (
     ODD_TEXTS, ascii_lower, documents, in_order, plain_words, prose, stored, with_clashes
 )
@@ -122,6 +122,28 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(jaccard_groups(docs).collect(), key=groups.index) == groups
 
 
+def test_crowded_homes_lose_no_link_between_groups(spark):
+    texts = tangled_corpus()
+    kept = drop_near_duplicates(documents(spark, texts), Similarity(block_sets=3, crowd_blocks=1))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(
+        {component for _, _, component, _ in all_pairs(texts, 5, 80)}
+    )
+
+
+def test_dropping_a_large_group_of_near_copies_takes_about_one_tile_per_block(spark, monkeypatch):
+    tiles, copies, block_sets = spark.sparkContext.accumulator(0), 2000, 20
+
+    def counted(members, percent):
+        tiles.add(1)
+        return link_tile(members, percent)
+
+    monkeypatch.setattr("roadcast.llm.jaccard.link_tile", counted)
+    docs = documents(spark, [" ".join([*prose(1, 60), f"end{copy}"]) for copy in range(copies)])
+    kept = drop_near_duplicates(docs, Similarity(block_sets=block_sets))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert copies / block_sets <= tiles.value <= 3 * copies / block_sets
+
+
 def test_no_rows(spark):
     assert jaccard_groups(documents(spark, [])).collect() == []
 
