@@ -10,7 +10,7 @@ from roadcast.functions.times import period_start
 from roadcast.jobs._inputs import STORED_SERIES, read_readings
 from roadcast.operators.samples import Sampling, last_window
 from roadcast.plans import weather, weather_summaries
-from roadcast.plans.weather import OBSERVED, STATION, VARIABLES
+from roadcast.plans.weather import OBSERVED, STATION, VARIABLES, VERSION
 from roadcast.sources.outputs import output_folder, quarantine, save_output
 from roadcast.sources.scratch import materialize
 from roadcast.sources.snapshots import MergeTable, Partitioning
@@ -34,9 +34,10 @@ def weather_upsert(
 ) -> DataFrame:
     """Merge each month's delivery of readings into the snapshot table `current_readings`.
 
-    A merge writes only the station times that its lines touch, reads only their partitions (a
-    'day', 'week' or 'month' each), and may be repeated. Lines without a readable time gather, over
-    all runs, in the snapshot table `quarantine/untimed_readings`.
+    A merge adds its winning lines to their partitions (a 'day', 'week' or 'month' each), where they
+    replace those fetched earlier. It reads stored rows only to compact them, and may be repeated.
+    Lines without a readable time gather, over all runs, in the snapshot table
+    `quarantine/untimed_readings`.
     """
     folder, raw = output_folder(spark, output_dir), read_readings(spark, data_dir)
     by_fetch = Partitioning.by_period("fetched_at", "month")
@@ -46,10 +47,12 @@ def weather_upsert(
     rejects.put(weather.untimed_lines(raw))
 
     timed, by_time = weather.timed_readings(raw), Partitioning.by_period("ts", period)
-    table = MergeTable(spark, f"{folder}/current_readings", timed.schema, [*STATION, "ts"], by_time)
+    table = MergeTable(
+        spark, f"{folder}/current_readings", timed.schema, [*STATION, "ts"], by_time, VERSION
+    )
     lines = materialize(timed.withColumn("month", period_start("fetched_at", "month")), "month")
     for (month,) in sorted(lines.select("month").distinct().collect()):
-        table.merge(lines.where(F.col("month") == month).drop("month"), weather.current_readings)
+        table.put(weather.current_readings(lines.where(F.col("month") == month).drop("month")))
     return table.read()
 
 

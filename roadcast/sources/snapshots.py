@@ -56,8 +56,9 @@ class SnapshotTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _newest(self, layers: DataFrame) -> DataFrame:
-        """Keep for each key the rows of the latest layer that has it."""
-        rank = F.rank().over(Window.partitionBy(*self._manifest["keys"]).orderBy(F.desc(_VERSION)))
+        """Keep for each key the rows of highest precedence, from the latest layer that has them."""
+        order = map(F.desc, [*self._manifest.get("precedence", ()), _VERSION])
+        rank = F.rank().over(Window.partitionBy(*self._manifest["keys"]).orderBy(*order))
         return layers.withColumn(_VERSION, rank).where(F.col(_VERSION) == 1).drop(_VERSION)
 
     def read(self) -> DataFrame:
@@ -99,6 +100,9 @@ class MergeTable(SnapshotTable):
     fall into. A partition with too many layers has its small top ones merged, so a stored row is
     rewritten only once about as much new data lies above it. A key's rows must all fall into one
     partition.
+
+    If columns such as a fetch time tell which rows of a key are current, name them as `precedence`.
+    The highest then win whenever they were put, so late data need no look at the stored rows.
     """
 
     def __init__(
@@ -108,13 +112,21 @@ class MergeTable(SnapshotTable):
         schema: StructType,
         keys: Sequence[str],
         partitioning: Partitioning,
+        precedence: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path)
         self.keys, self.partitioning = list(keys), partitioning
         if not self._manifest["version"]:
-            self._commit(schema=schema.jsonValue(), layout=partitioning.description, keys=self.keys)
+            self._commit(
+                schema=schema.jsonValue(),
+                layout=partitioning.description,
+                keys=self.keys,
+                precedence=list(precedence),
+            )
         if (layout := self._manifest["layout"]) != partitioning.description:
             raise ValueError(f"{path} is partitioned by {layout}, not {partitioning.description}")
+        if (ranked_by := self._manifest.get("precedence", [])) != list(precedence):
+            raise ValueError(f"{path} ranks its rows by {ranked_by}, not {list(precedence)}")
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """Read the rows that match a row of `wanted`, whose key columns must decide the partition.
@@ -160,7 +172,10 @@ class MergeTable(SnapshotTable):
         )
 
     def put(self, rows: DataFrame) -> DataFrame:
-        """Publish `rows` in place of all stored rows with their keys, and return them as stored."""
+        """Publish `rows` and return them as written.
+
+        They replace all stored rows with their keys, unless those have a higher precedence.
+        """
         layer, stacks = self._write_layer(rows), self._manifest["folders"]
         grown = {part: [*stacks.get(part, ()), folder] for part, folder in layer.items()}
         if grown:

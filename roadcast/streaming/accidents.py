@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadcast.operators.joins import lookup
-from roadcast.operators.rows import latest_per_key
 from roadcast.plans import accident_weather, accidents, weather
 from roadcast.plans.accident_weather import SLOT
 from roadcast.sources.outputs import output_folder
@@ -29,18 +28,15 @@ def stream_monthly_vehicles(
 
     The running totals are Spark's checkpointed aggregation state, so each report counts once.
     """
-
-    def newest(totals: DataFrame) -> DataFrame:
-        # A count only grows, so the larger one is the newer.
-        return latest_per_key(totals, _ROAD_MONTH, ["accidents"])
-
     folder = output_folder(spark, output_dir)
     reports = stream_table(spark, data_dir, "accidents", settings.files_per_batch)
     totals = accidents.by_calendar_month(accidents.typed_accidents(reports))
+    # A count only grows, so the larger one is the newer.
+    by_road, recency = settings.by_bucket("road"), ["accidents"]
     table = MergeTable(
-        spark, f"{folder}/monthly_vehicles", totals.schema, _ROAD_MONTH, settings.by_bucket("road")
+        spark, f"{folder}/monthly_vehicles", totals.schema, _ROAD_MONTH, by_road, recency
     )
-    run_stream(totals, lambda changed: table.merge(changed, newest), folder, settings)
+    run_stream(totals, table.put, folder, settings)
     return table.read()
 
 

@@ -13,7 +13,7 @@ class StreamSettings:
     """How a stream is paced and how its tables are partitioned.
 
     Without `poll_seconds`, a job handles the files that have arrived and returns. A batch writes
-    only the keys that it changes, and reads only their partitions: a `period` ('day', 'week' or
+    only the keys that it changes, and reads at most their partitions: a `period` ('day', 'week' or
     'month') of a table of history, or one of the `buckets` of a table of current state.
     """
 

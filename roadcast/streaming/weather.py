@@ -41,10 +41,12 @@ def stream_page_ingest(
     stream = pages.in_period(stream, first_day, last_day)
     schema = pages.typed_observations(stream).schema
     by_date = settings.by_period("page_date")
-    table = MergeTable(spark, f"{folder}/observations", schema, pages.STATION_DAY, by_date)
+    table = MergeTable(
+        spark, f"{folder}/observations", schema, pages.STATION_DAY, by_date, pages.PAGE_VERSION
+    )
 
     def ingest(batch: DataFrame) -> None:
-        table.merge(pages.typed_observations(use_idle_cores(batch)), pages.rows_of_latest_pages)
+        table.put(pages.rows_of_latest_pages(pages.typed_observations(use_idle_cores(batch))))
 
     run_stream(stream, ingest, folder, settings)
     return table.read().where(F.col("row_no").isNotNull()).drop("fetched_at")
@@ -57,18 +59,14 @@ def stream_latest_weather(
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep each station's newest complete reading in the table `latest_weather`."""
-
-    def newest(readings: DataFrame) -> DataFrame:
-        return latest_per_key(readings, STATION, ["ts", *VERSION])
-
     folder = output_folder(spark, output_dir)
     stream = stream_table(spark, data_dir, "weather_readings", settings.files_per_batch)
     schema = weather.complete_readings(stream).schema
-    by_station = settings.by_bucket("station_id")
-    table = MergeTable(spark, f"{folder}/latest_weather", schema, STATION, by_station)
+    by_station, recency = settings.by_bucket("station_id"), ["ts", *VERSION]
+    table = MergeTable(spark, f"{folder}/latest_weather", schema, STATION, by_station, recency)
 
     def upsert(batch: DataFrame) -> None:
-        table.merge(newest(weather.complete_readings(use_idle_cores(batch))), newest)
+        table.put(latest_per_key(weather.complete_readings(use_idle_cores(batch)), STATION, recency))
 
     run_stream(stream, upsert, folder, settings)
     return table.read().select(*STATION, "reading_id", "ts", *OBSERVED)

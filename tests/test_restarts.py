@@ -95,6 +95,23 @@ def test_a_merge_writes_only_its_keys_and_small_layers_are_compacted(spark, tmp_
         MergeTable(spark, str(tmp_path), rows.schema, ["id"], Partitioning.by_bucket("id", 5))
 
 
+def test_precedence_beats_arrival_before_and_after_compaction(spark, tmp_path, monkeypatch):
+    def delivery(keys, fetched):
+        return spark.range(keys).withColumn("fetched", F.lit(fetched))
+
+    monkeypatch.setattr(snapshots, "MAX_LAYERS", 3)
+    layout = (spark, str(tmp_path), delivery(1, 0).schema, ["id"], Partitioning.by_bucket("id", 1))
+    table = MergeTable(*layout, precedence=["fetched"])
+    table.put(delivery(10_000, 5))
+    for keys, fetched, wanted in ((2, 4, [5, 5]), (1, 6, [6, 5]), (2, 3, [6, 5]), (1, 6, [6, 5])):
+        table.put(delivery(keys, fetched))
+        stored = SnapshotTable(spark, str(tmp_path)).read()
+        assert rows_of(stored.where("id < 2")) == list(enumerate(wanted))
+    assert len(table.superseded_folders()) == 3
+    with pytest.raises(ValueError, match="ranks its rows by"):
+        MergeTable(*layout)
+
+
 def test_upsert_survives_a_stop_and_deliveries_out_of_order(
     spark, awkward_data, tmp_path, monkeypatch
 ):
