@@ -30,6 +30,7 @@ PACKED_ID = np.dtype("<u4")
 _PLAIN_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 # Follows each word in the flat array. No pair holds it, so no merge crosses it.
 _WORD_END = np.iinfo(np.int32).max
+_SIEVE_BITS, _ODD_MULTIPLIER = 19, 0x61C8864680B583EB
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,49 +39,69 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive places, as in `aaaa`, keep every other one from the left."""
-    run_start = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-    return places[(places - run_start) % 2 == 0]
+    run_start = np.maximum.accumulate(places * (np.diff(places, prepend=-2) > 1))
+    return places[(places - run_start) & 1 == 0]
+
+
+def _sieve_slots(keys: np.ndarray) -> np.ndarray:
+    return (keys * _ODD_MULTIPLIER >> (64 - _SIEVE_BITS)) & ((1 << _SIEVE_BITS) - 1)
 
 
 class MergeTable:
-    """Merge rules under sorted pair keys."""
+    """Merge rules under sorted pair keys.
+
+    Most searches are spared: the ranks of all pairs of bytes are found once, and a sieve of hashed
+    keys turns away most of the later pairs that have no rule.
+    """
 
-    def __init__(self, merges: np.ndarray) -> None:
-        left, right, self.merged = merges.T
-        self.no_rank = len(merges)
+    def __init__(self, merges: np.ndarray, byte_ids: np.ndarray) -> None:
+        left, right, self.merged = merges.T.copy()
+        self.byte_ids, self.no_rank = byte_ids, len(merges)
         keys = np.append(_pair_keys(left, right), np.iinfo(np.int64).max)
         self.ranks = np.argsort(keys).astype(np.int32)
         self.keys = keys[self.ranks]
-
-    def _ranks_at(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        keys = _pair_keys(symbols[places], symbols.take(places + 1, mode="clip"))
-        found = np.searchsorted(self.keys, keys)
-        return np.where(self.keys[found] == keys, self.ranks[found], self.no_rank)
-
-    def merge_words(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """Give the ids of each word. Words leave the flat array once they have no pair to merge."""
-        symbols = np.insert(symbols, offsets[1:], _WORD_END)
-        ranks = self._ranks_at(symbols, np.arange(len(symbols)))
+        self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self.sieve[_sieve_slots(keys)] = True
+        self.byte_pair_ranks = self._ranks_of(byte_ids.repeat(256), np.tile(byte_ids, 256))
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys, ranks = _pair_keys(left, right), np.full(len(left), self.no_rank, np.int32)
+        likely = np.flatnonzero(self.sieve[_sieve_slots(keys)])
+        found = np.searchsorted(self.keys, keys[likely])
+        ranks[likely] = np.where(self.keys[found] == keys[likely], self.ranks[found], self.no_rank)
+        return ranks
+
+    def _unmerged(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give the flat symbols of words of bytes, and the rank of the pair that each begins."""
+        ranks = self.byte_pair_ranks.take(data.astype(np.uint16) << 8 | np.roll(data, -1))
+        ranks[offsets[1:] - 1] = self.no_rank
+        symbols = np.insert(self.byte_ids.take(data), offsets[1:], _WORD_END)
+        return symbols, np.insert(ranks, offsets[1:], self.no_rank)
+
+    def merge_words(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Give each word's packed ids. Words leave the flat array once nothing in them merges."""
+        symbols, ranks = self._unmerged(data, offsets)
         words = np.arange(len(offsets) - 1)
-        done_words, done_ids = [words[:0]], [pa.array([], pa.list_(pa.int32()))]
+        done_words, done_ids = [words[:0]], [pa.array([], pa.large_binary())]
         while len(words):
             ends = np.flatnonzero(symbols == _WORD_END) + 1
             lengths = np.diff(ends, prepend=0)
             lowest = np.minimum.reduceat(ranks, ends - lengths)
             is_done, wanted = lowest == self.no_rank, np.repeat(lowest, lengths)
             stays = wanted != self.no_rank
-            final = symbols[~stays & (symbols != _WORD_END)]
-            done_ids.append(cut_values(final, offsets_of(lengths[is_done] - 1)))
+            final = symbols.compress(~stays & (symbols != _WORD_END)).astype(PACKED_ID)
+            done_ids.append(cut_bytes(final, offsets_of(lengths[is_done] - 1) * PACKED_ID.itemsize))
             done_words.append(words[is_done])
 
             places = _without_overlaps(np.flatnonzero(stays & (ranks == wanted)))
-            symbols[places] = self.merged[ranks[places]]
+            symbols[places] = self.merged.take(ranks[places])
             ranks[places], stays[places + 1] = -1, False
-            symbols, ranks, words = symbols[stays], ranks[stays], words[~is_done]
+            kept = np.flatnonzero(stays)
+            symbols, ranks, words = symbols[kept], ranks[kept], words[~is_done]
             merged = np.flatnonzero(ranks < 0)
             stale = np.concatenate([np.maximum(merged - 1, 0), merged])
-            ranks[stale] = self._ranks_at(symbols, stale)
-        return pa.concat_arrays(done_ids).take(np.argsort(np.concatenate(done_words)))
+            ranks[stale] = self._ranks_of(symbols[stale], symbols[stale + 1])
+        return pa.concat_arrays(done_ids).take(np.argsort(np.concatenate(done_words), stable=True))
 
 
 class ByteCodec:
@@ -93,8 +114,8 @@ class ByteCodec:
         if vocabulary.normalizer or vocabulary.word_end or not is_plain:
             raise ValueError(f"{tokenizer_path} is not a lossless byte-level tokenizer")
         alphabet = byte_alphabet()
-        self.byte_ids = np.array([vocabulary.ids[char] for char in alphabet], np.int32)
-        self.merges = MergeTable(vocabulary.merges)
+        byte_ids = np.array([vocabulary.ids[char] for char in alphabet], np.int32)
+        self.merges = MergeTable(vocabulary.merges, byte_ids)
         self.special_ids = vocabulary.special_ids
         self.kinds = character_kinds()
 
@@ -129,15 +150,15 @@ class ByteCodec:
         data, offsets = flat_bytes(texts)
         cuts = self._word_offsets(data, offsets)
         words, occurrences = distinct(cut_bytes(data, cuts))
-        word_bytes, word_offsets = flat_bytes(words)
-        merged = self.merges.merge_words(self.byte_ids[word_bytes], word_offsets)
+        merged = self.merges.merge_words(*flat_bytes(words))
 
-        specials = pa.array([[number] for number in self.special_ids.values()], merged.type)
+        specials = [np.array(number, PACKED_ID).tobytes() for number in self.special_ids.values()]
         special = pc.index_in(words, pa.array(self.special_ids.keys(), words.type))
         entry = pc.coalesce(pc.add(special, len(words)), np.arange(len(words)))
-        ids_by_word = pa.concat_arrays([merged, specials])
-        ids, id_offsets = flat_values(ids_by_word.take(entry.take(occurrences)))
-        return ids.to_numpy(), id_offsets[np.searchsorted(cuts, offsets)]
+        ids_by_word = pa.concat_arrays([merged, pa.array(specials, merged.type)])
+        packed, word_starts = flat_bytes(ids_by_word.take(entry.take(occurrences)))
+        text_starts = word_starts[np.searchsorted(cuts, offsets)]
+        return packed.view(PACKED_ID).astype(np.int32), text_starts // PACKED_ID.itemsize
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Give the text of each stretch of ids."""
