@@ -256,7 +256,9 @@ def _group_rows(docs: DataFrame, similarity: Similarity, count_links: bool) -> D
     )
 
 
-def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Give each row's `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
     `n_links` counts the other rows that are similar to it, and `component_id` is the smallest
@@ -264,13 +266,16 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     and texts without words have no shingles and no links. Texts of any length are compared whole.
     Repeated rows link to each other and each get a result. A null `doc_id` names a component only
     if that has no other. Other columns are ignored, and no rows give no rows.
+
+    Without `count_links` there is no `n_links`, and large groups of near copies cost far less.
     """
-    return _group_rows(docs, similarity, count_links=True).select(
+    groups = _group_rows(docs, similarity, count_links).select(
         "doc_id",
         F.col("size").cast("long").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
         "n_links",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -123,11 +123,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_crowded_homes_lose_no_link_between_groups(spark):
-    texts = tangled_corpus()
-    kept = drop_near_duplicates(documents(spark, texts), Similarity(block_sets=3, crowd_blocks=1))
-    assert sorted(row.doc_id for row in kept.collect()) == sorted(
-        {component for _, _, component, _ in all_pairs(texts, 5, 80)}
-    )
+    texts, similarity = tangled_corpus(), Similarity(block_sets=3, crowd_blocks=1)
+    found = in_order(jaccard_groups(documents(spark, texts), similarity, count_links=False))
+    assert found == [row[:3] for row in all_pairs(texts, 5, 80)]
 
 
 def test_dropping_a_large_group_of_near_copies_takes_about_one_tile_per_block(spark, monkeypatch):
