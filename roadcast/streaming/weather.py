@@ -66,7 +66,8 @@ def stream_latest_weather(
     table = MergeTable(spark, f"{folder}/latest_weather", schema, STATION, by_station, recency)
 
     def upsert(batch: DataFrame) -> None:
-        table.put(latest_per_key(weather.complete_readings(use_idle_cores(batch)), STATION, recency))
+        readings = weather.complete_readings(use_idle_cores(batch))
+        table.put(latest_per_key(readings, STATION, recency))
 
     run_stream(stream, upsert, folder, settings)
     return table.read().select(*STATION, "reading_id", "ts", *OBSERVED)
