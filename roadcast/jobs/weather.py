@@ -14,6 +14,7 @@ from roadcast.plans.weather import OBSERVED, STATION, VARIABLES, VERSION
 from roadcast.sources.outputs import output_folder, quarantine, save_output
 from roadcast.sources.scratch import materialize
 from roadcast.sources.snapshots import MergeTable, Partitioning
+from roadcast.sources.tables import tasks_sized_for
 
 
 def weather_strict_validation(
@@ -44,15 +45,15 @@ def weather_upsert(
     rejects = MergeTable(
         spark, f"{folder}/quarantine/untimed_readings", raw.schema, ["reading_id"], by_fetch
     )
-    rejects.put(weather.untimed_lines(raw))
-
     timed, by_time = weather.timed_readings(raw), Partitioning.by_period("ts", period)
     table = MergeTable(
         spark, f"{folder}/current_readings", timed.schema, [*STATION, "ts"], by_time, VERSION
     )
-    lines = materialize(timed.withColumn("month", period_start("fetched_at", "month")), "month")
-    for (month,) in sorted(lines.select("month").distinct().collect()):
-        table.put(weather.current_readings(lines.where(F.col("month") == month).drop("month")))
+    with tasks_sized_for(raw):
+        rejects.put(weather.untimed_lines(raw))
+        lines = materialize(timed.withColumn("month", period_start("fetched_at", "month")), "month")
+        for (month,) in sorted(lines.select("month").distinct().collect()):
+            table.put(weather.current_readings(lines.where(F.col("month") == month).drop("month")))
     return table.read()
 
 

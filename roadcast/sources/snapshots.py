@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from roadcast.functions.times import period_start
 from roadcast.sources import files
 from roadcast.sources.scratch import cached
+from roadcast.sources.tables import tasks_for
 
 MAX_LAYERS = 8
 _VERSION = "_version"
@@ -61,6 +62,14 @@ class SnapshotTable:
         rank = F.rank().over(Window.partitionBy(*self._manifest["keys"]).orderBy(*order))
         return layers.withColumn(_VERSION, rank).where(F.col(_VERSION) == 1).drop(_VERSION)
 
+    def _flattened(self, folders: Iterable[str]) -> DataFrame:
+        """Give the `_newest` rows of whole layers, in tasks that do not grow with the table."""
+        layers = self._scan(folders)
+        if (tasks := tasks_for(layers)) > 1:
+            cores = self.spark.sparkContext.defaultParallelism
+            layers = layers.repartition(max(tasks, cores), *self._manifest["keys"])
+        return self._newest(layers)
+
     def read(self) -> DataFrame:
         """Read the table. Partitions with a single layer need no shuffle."""
         if not self._manifest["version"]:
@@ -68,7 +77,7 @@ class SnapshotTable:
         stacks = self._manifest["folders"].values()
         plain = self._scan(stack[0] for stack in stacks if len(stack) == 1).drop(_VERSION)
         layered = [folder for stack in stacks if len(stack) > 1 for folder in stack]
-        return plain.union(self._newest(self._scan(layered))) if layered else plain
+        return plain.union(self._flattened(layered)) if layered else plain
 
     def replace(self, rows: DataFrame) -> None:
         """Publish `rows` as the whole table."""
@@ -165,8 +174,8 @@ class MergeTable(SnapshotTable):
     def _compact(self, partitions: Collection[str]) -> None:
         stacks = self._manifest["folders"]
         kept = {part: self._settled_layers(stacks[part]) for part in partitions}
-        tops = self._scan(folder for part in partitions for folder in stacks[part][kept[part] :])
-        merged = self._write_layer(self._newest(tops))
+        tops = [folder for part in partitions for folder in stacks[part][kept[part] :]]
+        merged = self._write_layer(self._flattened(tops))
         self._commit(
             folders=stacks | {part: [*stacks[part][: kept[part]], merged[part]] for part in kept}
         )
