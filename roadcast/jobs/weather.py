@@ -24,10 +24,12 @@ def weather_strict_validation(
 
     With `strict`, any malformed value fails the job before anything is written.
     """
-    checked = weather.with_faults(read_readings(spark, data_dir))
-    if strict and (malformed := weather.list_faults(checked).where("fault = 'malformed'").first()):
-        raise ValueError(f"Malformed weather value: {malformed.asDict()}")
-    return weather.list_faults(quarantine(checked, output_dir, "weather_readings"))
+    raw = read_readings(spark, data_dir)
+    checked, is_malformed = weather.with_faults(raw), F.col("fault") == "malformed"
+    with tasks_sized_for(raw):
+        if strict and (malformed := weather.list_faults(checked).where(is_malformed).first()):
+            raise ValueError(f"Malformed weather value: {malformed.asDict()}")
+        return weather.list_faults(quarantine(checked, output_dir, "weather_readings"))
 
 
 def weather_upsert(

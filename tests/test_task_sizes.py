@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +50,11 @@ def test_merged_readings_are_resolved_in_bounded_tasks(spark, many_readings):
     assert_same_rows(merged, expected("weather_upsert", many_readings))
     tasks = merged.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < 2 * TASK_ROWS
+
+
+def test_readings_are_validated_in_bounded_tasks(spark, many_readings, tmp_path):
+    faults = weather.weather_strict_validation(spark, many_readings, str(tmp_path))
+    assert_same_rows(faults, expected("weather_strict_validation", many_readings))
+    written = [pq.read_metadata(path).num_rows for path in (tmp_path / "clean").rglob("part-*")]
+    assert sum(written) == ROWS + 10 - faults.count()
+    assert max(written) < 2 * TASK_ROWS
