@@ -14,6 +14,7 @@ from roadcast.plans import accidents, traffic, weather
 from roadcast.sources import csv_files
 from roadcast.sources.csv_files import as_raw_table, read_csv
 from roadcast.sources.outputs import output_folder, save_output, save_raw_table
+from roadcast.sources.tables import tasks_sized_for
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +76,9 @@ def load_weather_files(
         .withColumn("obs_day", F.col("ts").cast("date"))
         .hint("rebalance", "obs_day")
     )
-    return save_output(by_day, output_dir, "typed_weather", partition_by="obs_day").drop("obs_day")
+    with tasks_sized_for(sound):
+        stored = save_output(by_day, output_dir, "typed_weather", partition_by="obs_day")
+    return stored.drop("obs_day")
 
 
 def traffic_file_totals(spark: SparkSession, csv_dir: str, multi_line: bool = False) -> DataFrame:
