@@ -1,6 +1,7 @@
 """Scoring against the textbook formulas, and the laws that training must keep."""
 
 import os
+import tracemalloc
 from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import groupby
@@ -106,6 +107,26 @@ def test_adam_moves_by_its_rate_under_a_steady_gradient():
     assert optimiser.weights == pytest.approx([-0.3, 0.3], rel=1e-5)
 
 
+@pytest.mark.parametrize("depth", [1, 2])
+def test_a_training_step_allocates_little_more_than_its_gradient(depth):
+    random, shape = np.random.default_rng(0), Network.initial(18, 64, depth, 4, seed=0)
+    optimiser = Adam.starting_from(shape)
+    network = shape.viewing(optimiser.weights)
+    windows, targets = random.random((32, 24, 18), np.float32), random.random((32, 4), np.float32)
+
+    def step():
+        optimiser.step(network.loss_and_gradient(windows, targets, 0.2, random)[1], rate=0.001)
+
+    step()
+    tracemalloc.start()
+    try:
+        step()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * optimiser.weights.nbytes
+
+
 def test_stored_weather_model_scores_all_history(spark, small_data):
     model = PlainLstm(small_data, "weather")
     wanted = [
