@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadcast.functions import geo, markup, text, times
 from roadcast.functions.times import DateOrder
 from tests.awkward import BAD_CLOCKS, BAD_DATES, BAD_NUMBERS
+from tests.support import plan_of
 
 
 @pytest.fixture
@@ -61,6 +62,22 @@ def test_every_hour_is_read_in_both_clock_forms(apply):
     assert apply(times.parse_clock, cases) == list(cases.values())
 
 
+def test_clocks_are_read_inside_any_white_space(apply):
+    clocks = {"12:05 aM": 300, "12:05:06 Pm": 43_506, "12:05": 43_500, "9:05:06": 32_706}
+    cases = {
+        f"{space}{clock}{space * 3}": seconds
+        for space in text.WHITE_SPACE
+        for clock, seconds in clocks.items()
+    }
+    assert apply(times.parse_clock, cases) == list(cases.values())
+
+
+@pytest.mark.parametrize("parse", [times.parse_clock, text.parse_number])
+def test_clocks_and_numbers_are_read_without_rewriting_their_text(spark, parse):
+    plan = plan_of(spark.range(1).select(parse(F.col("id").cast("string"))))
+    assert "regexp_" not in plan and "split(" not in plan
+
+
 def test_time_arithmetic_ignores_daylight_saving(apply):
     def facts(ts):
         later = times.add_hours(ts, 1)
