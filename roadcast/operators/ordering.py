@@ -40,15 +40,21 @@ def number_series(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     ranges = _sort_into_ranges(df, [*by, *order])
     series = Window.partitionBy(*by)
     rows_before = F.sum("rows").over(series.orderBy("_range")) - F.col("rows")
-    offsets = _stretches(ranges, by).select(
-        *by,
-        "_range",
+    # One long is a far cheaper join key than several columns. The places keep the match exact.
+    stretch, stretches = F.xxhash64(*by, "_range"), _stretches(ranges, by)
+    for name in by:
+        stretches = stretches.where(F.col(name).isNotNull())
+    offsets = stretches.select(
+        stretch.alias("_stretch"),
+        F.col("first_place").alias("_first"),
+        (F.col("first_place") + F.col("rows") - 1).alias("_last"),
         (rows_before - F.col("first_place")).alias("_offset"),
         F.sum("rows").over(series).alias("series_rows"),
     )
     idx = (F.col("_place") + F.col("_offset")).alias("idx")
+    within = F.col("_place").between(F.col("_first"), F.col("_last"))
     # Written offsets have a measured size, so Spark broadcasts them whenever they are small enough.
-    placed = ranges.join(materialize(offsets), [*by, "_range"], "left")
+    placed = ranges.join(materialize(offsets), (stretch == F.col("_stretch")) & within, "left")
     return placed.select(*df.columns, idx, "series_rows")
 
 

@@ -1,5 +1,6 @@
 """The blocked series operators must agree with plain windows, wherever the blocks are cut."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -125,3 +126,18 @@ def test_cumulative_sums_carry_over_ranges(spark):
         found = ordering.cumulative_sums(rows, ["station"], ["id"], {"total": F.col("id")})
     plain = F.sum("id").over(Window.partitionBy("station").orderBy("id"))
     assert_same_rows(found, rows.select("station", "id", plain.alias("total")))
+
+
+def test_rows_find_their_offsets_by_one_long_key(spark):
+    rows = spark.range(50).select((F.col("id") % 3).cast("string").alias("name"), "id")
+    numbered = ordering.number_series(rows, ["name"], ["id"])
+    assert re.search(r"BroadcastMode\(List\(input\[0, bigint, \w+\]\)", plan_of(numbered))
+
+
+def test_numbering_is_exact_when_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *names: F.pmod(F.hash(*names), F.lit(2)))
+    rows = spark.range(200).select(F.nullif(F.col("id") % 10, F.lit(0)).alias("series"), "id")
+    numbered = ordering.number_series(rows, ["series"], ["id"])
+    assert sorted(numbered.select("id", "idx", "series_rows").collect()) == [
+        (n, n // 10, 20) if n % 10 else (n, None, None) for n in range(200)
+    ]
