@@ -127,6 +127,19 @@ def test_a_training_step_allocates_little_more_than_its_gradient(depth):
     assert peak < 1.5 * optimiser.weights.nbytes
 
 
+def test_training_keeps_few_values_for_each_unit_and_step():
+    random, network = np.random.default_rng(0), Network.initial(3, 64, 1, 3, seed=0)
+    windows, targets = random.random((32, 96, 3), np.float32), random.random((32, 3), np.float32)
+    tracemalloc.start()
+    try:
+        network.loss_and_gradient(windows, targets, 0.0, random)
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # Four gates, their gradients, the cell, its tanh and the output make eleven.
+    assert kept < 12 * network.hidden_size * windows[:, :, 0].nbytes
+
+
 def test_stored_weather_model_scores_all_history(spark, small_data):
     model = PlainLstm(small_data, "weather")
     wanted = [
