@@ -83,6 +83,15 @@ def table(rows, names):
     return pa.table(list(map(list, zip(*rows))), names)
 
 
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_gradient_matches_finite_differences():
     random, shape = np.random.default_rng(0), Network.initial(3, 4, 2, 2, seed=1)
     weights = shape.flat().astype(float)
@@ -140,6 +149,14 @@ def test_training_keeps_few_values_for_each_unit_and_step():
     assert kept < 12 * network.hidden_size * windows[:, :, 0].nbytes
 
 
+def test_gate_gradients_need_no_memory_of_their_own():
+    random, network = np.random.default_rng(0), Network.initial(3, 64, 1, 3, seed=0)
+    windows, targets = random.random((32, 96, 3), np.float32), random.random((32, 3), np.float32)
+    peak = peak_bytes(lambda: network.loss_and_gradient(windows, targets, 0.0, random))
+    # Four gates, the cell, its tanh and the output make seven.
+    assert peak < 8 * network.hidden_size * windows[:, :, 0].nbytes
+
+
 def test_stored_weather_model_scores_all_history(spark, small_data):
     model = PlainLstm(small_data, "weather")
     wanted = [
