@@ -1,6 +1,7 @@
 """Scoring against the textbook formulas, and the laws that training must keep."""
 
 import os
+import threading
 import tracemalloc
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -19,6 +20,7 @@ from roadcast.models.checkpoints import Checkpoint
 from roadcast.models.lstm import Adam, Network
 from roadcast.models.sequence_model import SequenceModel
 from roadcast.models.settings import ForestSettings
+from roadcast.models.training import Trainer
 from roadcast.operators.metrics import ranking_metrics
 from roadcast.plans import road_risk, slots
 from roadcast.plans.slots import TARGETS
@@ -553,3 +555,16 @@ def test_the_road_outlook_trains_and_uses_its_own_model(spark, small_data, tmp_p
     assert list(rated.risk) == pytest.approx(
         list(1 + 9 * rated.expected_accidents / rated.expected_accidents.max())
     )
+
+
+def test_the_road_outlook_forecasts_the_weather_while_it_trains(spark, awkward_data, monkeypatch):
+    both_running = threading.Barrier(2, timeout=90)
+
+    def stop_once_both_run(*_):
+        both_running.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(Trainer, "fit", stop_once_both_run)
+    monkeypatch.setattr(accident_lstm, "save_outlook", stop_once_both_run)
+    with pytest.raises(InterruptedError):
+        accident_lstm.road_risk_week_outlook(spark, awkward_data)
