@@ -5,6 +5,7 @@ import threading
 import tracemalloc
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -159,6 +160,28 @@ def test_gate_gradients_need_no_memory_of_their_own():
     assert peak < 8 * network.hidden_size * windows[:, :, 0].nbytes
 
 
+def test_short_batches_work_in_the_memory_of_full_ones():
+    random, network = np.random.default_rng(0), Network.initial(18, 64, 2, 4, seed=0)
+    windows, targets = random.random((32, 24, 18), np.float32), random.random((32, 4), np.float32)
+
+    def gradient(of, size):
+        return of.loss_and_gradient(windows[:size], targets[:size], 0.0, random)[1]
+
+    gradient(network, 32)
+    for size in (7, 32, 1, 31):
+        assert peak_bytes(partial(gradient, network, size)) < 2 * network.flat().nbytes
+        unused = network.viewing(network.flat())
+        assert np.array_equal(gradient(network, size), gradient(unused, size))
+
+
+@pytest.mark.parametrize("share", [0.0, 0.2, 0.9])
+def test_dropout_keeps_the_inputs_whose_uniform_draw_reaches_the_share(share):
+    inputs, layer = np.ones((23, 31, 5), np.float32), Network.initial(3, 5, 2, 1, 0)._runners[1]
+    kept = np.random.default_rng(7).random(inputs.shape, np.float32) >= share
+    thinned = layer.thinned(inputs, share, np.random.default_rng(7))
+    assert thinned == pytest.approx(kept / (1 - share))
+
+
 def test_stored_weather_model_scores_all_history(spark, small_data):
     model = PlainLstm(small_data, "weather")
     wanted = [
