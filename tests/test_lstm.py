@@ -16,7 +16,7 @@ from pyspark import SparkContext, TaskContext
 
 from roadcast.jobs import accident_lstm, training_logs, weather_lstm
 from roadcast.jobs._inputs import read_series
-from roadcast.models import shards
+from roadcast.models import lstm, shards
 from roadcast.models.checkpoints import Checkpoint
 from roadcast.models.lstm import Adam, Network
 from roadcast.models.sequence_model import SequenceModel
@@ -182,6 +182,24 @@ def test_dropout_keeps_the_inputs_whose_uniform_draw_reaches_the_share(share):
     assert thinned == pytest.approx(kept / (1 - share))
 
 
+@pytest.mark.parametrize("samples", [16, 32, 48])
+def test_weight_gradients_add_up_from_small_products(samples, monkeypatch):
+    random, network = np.random.default_rng(0), Network.initial(3, 64, 1, 3, seed=0)
+    batch = random.random((samples, 24, 3), np.float32), random.random((samples, 3), np.float32)
+    multiply, multiplications = np.matmul, []
+
+    def count(left, right, out):
+        multiplications.append(left.shape[-2] * left.shape[-1] * right.shape[-1])
+        return multiply(left, right, out)
+
+    monkeypatch.setattr(np, "matmul", count)
+    _, tiled = network.loss_and_gradient(*batch, 0.0, random)
+    assert max(multiplications) <= 1_000_000
+    monkeypatch.setattr(lstm, "_TILE_UNITS", 0)
+    _, whole = network.loss_and_gradient(*batch, 0.0, random)
+    assert tiled == pytest.approx(whole, abs=1e-6)
+
+
 def test_stored_weather_model_scores_all_history(spark, small_data):
     model = PlainLstm(small_data, "weather")
     wanted = [
